@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shapes are anchored with \z (end of input), not $, which would also accept a
+# trailing line break.
 # Accepted date shapes: ISO with two-digit month and day, or month-first US with
 # one or two digit month and day and a four-digit year.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # An optional minus sign and digits.
-INT_SHAPE = r"^-?[0-9]+$"
+INT_SHAPE = r"^-?[0-9]+\z"
 # Decimal text with optional sign, fraction and exponent; spaces allowed at the edges.
-NUMBER_SHAPE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_SHAPE = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Characters removed from a price before it is read: the rupee sign and the comma.
 MONEY_STRIP = "₹,"
 
