@@ -6,6 +6,8 @@ how rows are partitioned or ordered.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,29 @@ def draw(seed: int, field: str, key, modulus: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), _c(key)), F.lit(modulus))
 
 
+# Modulus of the low-discrepancy draws: the Mersenne prime 2^31 - 1.
+SPREAD_MODULUS = 2147483647
+# Primes whose square roots give each field of a generator its own irrational step.
+SPREAD_PRIMES = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37, 41, 43, 47, 53)
+
+
+def spread(seed: int, field: str, index, modulus: int, slot: int) -> Column:
+    """A balanced draw in [0, modulus) for row number ``index``.
+
+    A Weyl sequence ``frac(index * sqrt(p) + offset)``, in exact integer
+    arithmetic: every value occurs in nearly the same share of rows (off by
+    O(log n / n)), which plain hash draws only reach on average.  Each field
+    uses its own prime (``slot``), so different fields are jointly
+    equidistributed rather than correlated.  The offset comes from the seed and
+    the field name; the result depends on nothing but (seed, field, index).
+    """
+    m = SPREAD_MODULUS
+    step = int((math.sqrt(SPREAD_PRIMES[slot]) % 1.0) * m)
+    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit(field)), F.lit(m))
+    pos = F.pmod(F.pmod(_c(index), F.lit(m)) * F.lit(step) + offset, F.lit(m))
+    return (pos * F.lit(modulus) / F.lit(m)).cast("long")
+
+
 def line_total(qty, price) -> Column:
     """Quantity times unit price, rounded half up to two decimals."""
     return F.round(_c(qty).cast("decimal(12,0)") * _c(price).cast("decimal(20,2)"), 2).cast("double")

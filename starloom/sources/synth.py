@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.synth import draw, messy_date, sometimes_null
+from starloom.functions.synth import draw, messy_date, sometimes_null, spread
 
 # Fixed value domains of generated files.
 CITIES = ["Bangalore", "Mumbai", "Delhi", "Chennai", "Hyderabad", "Pune", "Kolkata", "Ahmedabad"]
@@ -34,8 +34,15 @@ COMPANY_WORDS = ["Agarwal", "Sundaram", "Kumar", "Bhatt", "Chandra", "Lal", "Sax
 PLACE_SUFFIXES = ["pur", "abad", "nagar", " Hills", " Bay"]
 
 
+# Fields whose shares must hold closely get balanced draws, each with its own slot.
+BALANCED = {"city": 0, "login_null": 1, "login_fmt": 2, "category": 3, "rupee": 4, "date_fmt": 5,
+            "status": 6, "payment": 7, "ship_null": 8}
+
+
 def _drawer(seed: int, key):
     def d(field: str, modulus: int):
+        if field in BALANCED:
+            return spread(seed, field, key, modulus, BALANCED[field])
         return draw(seed, field, key, modulus)
     return d
 
@@ -48,13 +55,18 @@ def _id(prefix: str, width: int, n):
     return F.format_string(f"{prefix}%0{width}d", n)
 
 
+def _rows(spark: SparkSession, n: int, num_partitions: int | None) -> DataFrame:
+    return spark.range(0, n, 1, num_partitions)
+
+
 def generate_customers(spark: SparkSession, n: int, seed: int = 42,
-                       as_of: date = date(2025, 1, 2)) -> DataFrame:
+                       as_of: date = date(2025, 1, 2),
+                       num_partitions: int | None = None) -> DataFrame:
     i = F.col("id") + 1
     d = _drawer(seed, i)
     asof = F.lit(as_of)
     login = F.date_sub(asof, d("login_age", 366).cast("int"))
-    return spark.range(n).select(
+    return _rows(spark, n, num_partitions).select(
         _id("CUST_", 4, i).alias("CustomerID"),
         _pick(FIRST_NAMES, d("first", len(FIRST_NAMES))).alias("FirstName"),
         _pick(LAST_NAMES, d("last", len(LAST_NAMES))).alias("LastName"),
@@ -73,7 +85,8 @@ def _cents_text(cents):
     return F.format_string("%d.%02d", (cents / 100).cast("long"), F.pmod(cents, F.lit(100)))
 
 
-def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def generate_products(spark: SparkSession, n: int, seed: int = 42,
+                      num_partitions: int | None = None) -> DataFrame:
     i = F.col("id") + 1
     d = _drawer(seed, i)
     cents = F.lit(9900) + d("price", 999900 - 9900 + 1)
@@ -81,7 +94,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
     supplier = F.when(d("sup_kind", 3) == 0, F.format_string(
         "%s, %s and Sons", _pick(COMPANY_WORDS, d("sup_a", 8)), _pick(COMPANY_WORDS, d("sup_b", 8)))
     ).otherwise(F.format_string("%s Traders", _pick(COMPANY_WORDS, d("sup_a", 8))))
-    return spark.range(n).select(
+    return _rows(spark, n, num_partitions).select(
         _id("PROD_", 4, i).alias("ProductID"),
         F.format_string("%s %s %s%d", _pick(PRODUCT_WORDS, d("adj", 8)),
                         _pick(PRODUCT_NOUNS, d("noun", len(PRODUCT_NOUNS))),
@@ -96,7 +109,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
 
 def generate_orders(spark: SparkSession, n: int, n_customers: int, n_products: int,
                     start: date = date(2024, 1, 1), end: date = date(2024, 12, 31),
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, num_partitions: int | None = None) -> DataFrame:
     i = F.col("id") + 1
     d = _drawer(seed, i)
     span = (end - start).days + 1
@@ -105,7 +118,7 @@ def generate_orders(spark: SparkSession, n: int, n_customers: int, n_products: i
     cents = F.lit(9900) + d("unit", 999900 - 9900 + 1)
     city = F.format_string("%s%s", _pick(COMPANY_WORDS, d("city_a", 8)),
                            _pick(PLACE_SUFFIXES, d("city_b", len(PLACE_SUFFIXES))))
-    return spark.range(n).select(
+    return _rows(spark, n, num_partitions).select(
         _id("ORD_", 6, i).alias("OrderID"),
         _id("CUST_", 4, d("customer", n_customers) + 1).alias("CustomerID"),
         _id("PROD_", 4, d("product", n_products) + 1).alias("ProductID"),
