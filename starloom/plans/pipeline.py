@@ -101,20 +101,25 @@ def completed_batches(spark: SparkSession, layout: Layout, entity: str) -> set[s
 
 def backfill_silver(spark: SparkSession, bronze: DataFrame, entity: str, layout: Layout,
                     now=None) -> DataFrame:
-    """Cleans every batch into Silver, each batch as its own run.
+    """Cleans every batch into Silver, each batch into its own partition.
 
-    A ledger records each finished batch, so after a stop a re-run cleans only
-    the batches still missing, and a complete re-run writes nothing.  A batch
-    that stopped half-written is simply written again: its partition is replaced.
+    A ledger records finished batches.  The batches still missing are cleaned
+    in one distributed job (one scan of Bronze, dynamic partition overwrite), so
+    each partition holds exactly its batch's rows, the job commits all of them
+    at once, and a re-run after a stop cleans only what is still missing; a
+    complete re-run writes nothing.
     """
     done = completed_batches(spark, layout, entity)
-    for b in batch_ids(bronze):
-        if b in done:
-            continue
+    missing = [b for b in batch_ids(bronze) if b not in done]
+    if missing:
         ts = pinned_now(now)
-        rows = clean_batch(spark, bronze, entity, layout, b, ts)
-        spark.createDataFrame([(b, rows, ts)], LEDGER_SCHEMA).write.mode("append").parquet(
-            layout.ledger(entity))
+        todo = bronze.where(F.col("batch_id").isin(missing))
+        write_batch(clean(todo, entity, None, ts), layout.silver(entity))
+        counts = (read_silver(spark, layout, entity).where(F.col("batch_id").isin(missing))
+                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")))
+        present = {r["batch_id"]: r["rows"] for r in counts.collect()}
+        ledger = [(b, int(present.get(b, 0)), ts) for b in missing]
+        spark.createDataFrame(ledger, LEDGER_SCHEMA).write.mode("append").parquet(layout.ledger(entity))
     return read_silver(spark, layout, entity)
 
 
@@ -134,8 +139,11 @@ def load_raw(spark: SparkSession, layout: Layout, entity: str,
     """Loads Silver batches into the Raw table by column name, each replacing its batch."""
     table = ensure_raw_table(spark, layout, entity)
     silver = read_silver(spark, layout, entity)
-    for b in batches if batches is not None else batch_ids(silver):
-        load_by_name(spark, silver.where(F.col("batch_id") == b), table, b)
+    if batches is None:
+        load_by_name(spark, silver, table)
+    else:
+        for b in batches:
+            load_by_name(spark, silver.where(F.col("batch_id") == b), table, b)
     spark.catalog.refreshTable(table)
     return read_raw(spark, layout, entity)
 

@@ -63,15 +63,35 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def load_by_name(spark: SparkSession, df: DataFrame, table: str, batch_id: str,
-                 mode: str = "replace_batch") -> None:
-    """Loads one batch into a table partitioned by ``batch_id``, binding by name.
+def table_location(spark: SparkSession, name: str) -> str:
+    loc = _location(spark, name)
+    if loc is None:
+        raise ValueError(f"table {name} has no location")
+    return loc
+
 
-    ``replace_batch`` names the partition in ``INSERT OVERWRITE``, which replaces
-    exactly that batch (and empties it for an empty load), so re-loading changes
-    nothing.  ``append`` adds the rows, as a bulk copy does.
+def load_by_name(spark: SparkSession, df: DataFrame, table: str, batch_id: str | None = None,
+                 mode: str = "replace_batch") -> None:
+    """Loads rows into a table partitioned by ``batch_id``, binding columns by name.
+
+    With a batch id and ``replace_batch``, the partition is named in
+    ``INSERT OVERWRITE``, which replaces exactly that batch (and empties it for
+    an empty load), so re-loading changes nothing.  Without a batch id, every
+    batch in the frame replaces its own partition in one distributed write
+    (dynamic partition overwrite into the table's folder), after which the
+    catalog picks up the partitions.  ``append`` adds rows, as a bulk copy does.
     """
     target = spark.table(table).schema
+    if batch_id is None:
+        if mode != "replace_batch":
+            bind_by_name(df, target).write.insertInto(table)
+            return
+        bound = bind_by_name(df, target)
+        (bound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(table_location(spark, table)))
+        spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
+        return
     body = T.StructType([f for f in target.fields if f.name != "batch_id"])
     bound = bind_by_name(df, body)
     view = f"__load_{abs(hash((table, batch_id))) % 10**9}"
