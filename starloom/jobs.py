@@ -24,6 +24,7 @@ from starloom.plans.pipeline import (
     clean_batch,
     load_raw,
     pinned_now,
+    publish_star_schema,
     read_silver,
     run_batch as run_pipeline,
 )
@@ -348,8 +349,15 @@ def dim_products(spark, tables_dir):
     return _gold(spark, "dim_products", star_schema_latest(spark, tables_dir)["dim_products"])
 
 
+def _published_latest(spark, tables_dir, name):
+    now = pinned_now()
+    stg = staged_batch(spark, tables_dir, latest_order_batch(spark, tables_dir), now)
+    return publish_star_schema(stg, _layout(spark, name), now)
+
+
 def fact_orders(spark, tables_dir):
-    return _gold(spark, "fact_orders", star_schema_latest(spark, tables_dir)["fact_orders"])
+    """The order fact of the latest batch, built from the stored dimensions."""
+    return _published_latest(spark, tables_dir, "gold-fact-orders")["fact_orders"]
 
 
 def complete_orders(spark, tables_dir):
@@ -357,8 +365,9 @@ def complete_orders(spark, tables_dir):
 
 
 def quality_report(spark, tables_dir):
+    """The 16 checks on the star schema of the latest batch, run on the stored tables."""
     from starloom.operators.quality import quality_report as report
-    return report(star_schema_latest(spark, tables_dir))
+    return report(_published_latest(spark, tables_dir, "gold-checks"))
 
 
 def merge_order_history(spark, tables_dir):

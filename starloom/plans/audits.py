@@ -150,15 +150,32 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
             .select("batch_id", "order_id", "customer_id", "product_id", missing.alias("missing")))
 
 
-def late_orders(silver_orders: DataFrame) -> DataFrame:
-    """Orders first delivered in a batch later than the one covering their date.
+# Largest batch sequence that is broadcast to every task; beyond it a shuffle join is used.
+BROADCAST_BATCHES = 100_000
+
+
+def batch_sequence(df: DataFrame) -> DataFrame:
+    """Each batch id with the one before it, as a small frame of one row per delivery.
 
-    The batch sequence has one row per delivery; its lag window is tiny and
-    is joined back on batch_id.
+    The distinct ids are counted first (one row per delivery reaches the driver);
+    within the bound the sequence is built from them and marked for broadcast,
+    so joining it never shuffles the large side by batch id, which would put a
+    whole batch in one task.  Beyond the bound it stays a distributed frame.
     """
-    batches = silver_orders.select("batch_id").distinct()
-    seq = batches.select("batch_id", F.lag("batch_id").over(Window.orderBy("batch_id"))
-                         .alias("previous_batch_id"))
+    ids = df.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
+    n = ids.count()
+    if n <= BROADCAST_BATCHES:
+        rows = sorted(r[0] for r in ids.collect())
+        pairs = [(b, rows[i - 1] if i else None) for i, b in enumerate(rows)]
+        spark = df.sparkSession
+        return F.broadcast(spark.createDataFrame(pairs, "batch_id string, previous_batch_id string"))
+    return ids.select("batch_id", F.lag("batch_id").over(Window.orderBy("batch_id"))
+                      .alias("previous_batch_id"))
+
+
+def late_orders(silver_orders: DataFrame) -> DataFrame:
+    """Orders first delivered in a batch later than the one covering their date."""
+    seq = batch_sequence(silver_orders)
     first_seen = (silver_orders.groupBy("order_id")
                   .agg(F.min("batch_id").alias("__first")))
     rows = (silver_orders.where(F.col("order_date").isNotNull())

@@ -169,10 +169,21 @@ def run_batch(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFr
         load_raw(spark, layout, e, [bid])
         view = staging.STAGING_MODELS[e](read_raw(spark, layout, e).where(F.col("batch_id") == bid))
         stg[e] = materialize_view(view, f"stg_{e}")
+    return quality_report(publish_star_schema(stg, layout, ts), checks)
+
+
+def publish_star_schema(stg: dict[str, DataFrame], layout: Layout, now=None) -> dict[str, DataFrame]:
+    """Rebuilds the three Gold tables from staging rows and returns them as stored.
+
+    The dimensions are written first and the fact is built from the stored
+    dimensions, so neither the fact nor any later check re-derives them from
+    the deliveries; checks then read only the columns they test.
+    """
+    ts = pinned_now(now)
     dc = materialize_table(marts.dim_customers(stg["customers"], ts),
                            layout.gold_table("dim_customers"), layout.gold_location("dim_customers"))
     dp = materialize_table(marts.dim_products(stg["products"], ts),
                            layout.gold_table("dim_products"), layout.gold_location("dim_products"))
     fact = materialize_table(marts.fact_orders(stg["orders"], dc, dp),
                              layout.gold_table("fact_orders"), layout.gold_location("fact_orders"))
-    return quality_report({"dim_customers": dc, "dim_products": dp, "fact_orders": fact}, checks)
+    return {"dim_customers": dc, "dim_products": dp, "fact_orders": fact}
