@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.synth import draw, messy_date, messy_price
 from starloom.operators.quality import row_count_report
+from starloom.operators.rows import complete_orders as ops_complete_orders
 from starloom.plans import audits, history, marts, reports, staging
 from starloom.plans.pipeline import (
     Layout,
@@ -144,6 +145,10 @@ def status_spellings(spark, tables_dir):
     return audits.status_spellings(read_bronze(spark, tables_dir, "orders"))
 
 
+def category_spellings(spark, tables_dir):
+    return audits.category_spellings(read_bronze(spark, tables_dir, "products"))
+
+
 def unparsed_order_dates(spark, tables_dir):
     return audits.unparsed_order_dates(read_bronze(spark, tables_dir, "orders"))
 
@@ -222,6 +227,10 @@ def batch_manifest(spark, tables_dir):
     return lst.batch_manifest(read_listing(spark, tables_dir))
 
 
+def landing_delays(spark, tables_dir):
+    return lst.landing_delays(read_listing(spark, tables_dir))
+
+
 def latest_batch(spark, tables_dir):
     return lst.latest_batch(read_listing(spark, tables_dir))
 
@@ -361,7 +370,7 @@ def fact_orders(spark, tables_dir):
 
 
 def complete_orders(spark, tables_dir):
-    return marts.filter_complete(star_schema_latest(spark, tables_dir)["fact_orders"])
+    return ops_complete_orders(star_schema_latest(spark, tables_dir)["fact_orders"])
 
 
 def quality_report(spark, tables_dir):

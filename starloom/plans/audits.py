@@ -93,6 +93,17 @@ def status_spellings(orders: DataFrame) -> DataFrame:
             .select("raw_status", normalize_text("raw_status").alias("status"), "n_rows"))
 
 
+def category_spellings(products: DataFrame) -> DataFrame:
+    """Raw category texts with the normalised category they would merge into.
+
+    Reports keep categories as delivered, so case and spacing split groups;
+    this shows which spellings would merge and how many rows each holds.
+    """
+    return (products.groupBy(F.col("Category").alias("raw_category"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .select("raw_category", normalize_text("raw_category").alias("category"), "n_rows"))
+
+
 def unparsed_order_dates(orders: DataFrame) -> DataFrame:
     bad = F.col("OrderDate").isNotNull() & parse_date("OrderDate").isNull()
     return (orders.where(bad).groupBy(F.col("OrderDate").alias("order_date_text"))

@@ -70,6 +70,10 @@ STATUS_SPELLINGS_SQL = f"""
 SELECT Status AS raw_status, {sql_norm('Status')} AS status, count(*) AS n_rows
 FROM bronze_orders GROUP BY Status"""
 
+CATEGORY_SPELLINGS_SQL = f"""
+SELECT Category AS raw_category, {sql_norm('Category')} AS category, count(*) AS n_rows
+FROM bronze_products GROUP BY Category"""
+
 UNPARSED_ORDER_DATES_SQL = f"""
 SELECT OrderDate AS order_date_text, count(*) AS n_rows FROM bronze_orders
 WHERE OrderDate IS NOT NULL AND {sql_date('OrderDate')} IS NULL GROUP BY OrderDate"""

@@ -21,3 +21,11 @@ SELECT batch_id, entity, n_files, n_bytes,
 
 LATEST_BATCH_SQL = f"""
 SELECT max(batch_id) AS batch_id FROM ({_FILES}) WHERE entity = 'orders' AND batch_id IS NOT NULL"""
+
+LANDING_DELAYS_SQL = f"""
+SELECT batch_id, entity, count(*) AS n_files, min(modified_at) AS first_modified_at,
+       max(modified_at) AS last_modified_at,
+       floor(date_diff('second', CASE WHEN regexp_full_match(batch_id, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_[0-9]{{2}}-[0-9]{{2}}')
+                       THEN try_strptime(batch_id, '%Y-%m-%d_%H-%M')::TIMESTAMP END,
+                       max(modified_at)::TIMESTAMP) / 60)::BIGINT AS minutes_after_batch
+FROM ({BATCH_FILES_SQL}) WHERE is_data GROUP BY batch_id, entity"""

@@ -53,6 +53,8 @@ CASES = {
     "batch_files": (jobs.batch_files, listing_sql.BATCH_FILES_SQL),
     "batch_manifest": (jobs.batch_manifest, listing_sql.BATCH_MANIFEST_SQL),
     "latest_batch": (jobs.latest_batch, listing_sql.LATEST_BATCH_SQL),
+    "landing_delays": (jobs.landing_delays, listing_sql.LANDING_DELAYS_SQL),
+    "category_spellings": (jobs.category_spellings, audits_sql.CATEGORY_SPELLINGS_SQL),
 }
 
 # Jobs that write to storage are slower; they are checked on the odd tables only.
