@@ -12,6 +12,7 @@ def _quote(name: str) -> str:
 
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Creates the namespace when missing, in ``location`` when given (an existing one is kept)."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
 
@@ -42,7 +43,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
     """
     ns = name.rsplit(".", 1)[0] if "." in name else None
     if ns:
-        create_namespace(spark, ns)
+        create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
     if spark.catalog.tableExists(name):
         if not replace and _same_path(_location(spark, name), location):
             return
@@ -114,7 +115,7 @@ def materialize_table(df: DataFrame, name: str, location: str) -> DataFrame:
     spark = df.sparkSession
     ns = name.rsplit(".", 1)[0] if "." in name else None
     if ns:
-        create_namespace(spark, ns)
+        create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.read.schema(df.schema).parquet(location)
