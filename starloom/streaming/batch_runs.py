@@ -22,6 +22,14 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("modified_at", T.TimestampType()),
 ])
 
+# The fixed layout of Spark's binaryFile source; a file stream must declare it.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 RUN_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()),
     T.StructField("model", T.StringType()),
@@ -38,8 +46,8 @@ def listing_stream_from_landing(spark: SparkSession, landing_root: str) -> DataF
     The binaryFile source is read without its content column, so only file
     metadata is collected.
     """
-    return (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(landing_root)
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true").load(landing_root)
             .select(F.col("path").alias("file_path"), F.col("length").alias("n_bytes"),
                     F.col("modificationTime").alias("modified_at")))
 

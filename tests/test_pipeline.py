@@ -49,3 +49,22 @@ def test_latest_batch_fails_without_folders(spark):
                                     "file_path string, n_bytes bigint, modified_at timestamp")
     with pytest.raises(Exception):
         latest_batch(listing).collect()
+
+
+def test_run_from_landed_csv_equals_run_from_tables(spark, odd, tmp_path):
+    from starloom.schemas import ENTITIES
+    from starloom.sources.csv import land_batches, read_landed
+    from starloom.sources.listing import list_files
+
+    landing = str(tmp_path / "landing")
+    bronze = read_all_bronze(spark, odd)
+    for e in ENTITIES:
+        land_batches(spark, bronze[e], landing, e)
+    landed = {e: read_landed(spark, landing, e) for e in ENTITIES}
+    listing = list_files(spark, landing)
+    a = Layout(str(tmp_path / "a"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}", marts_ns=f"m_{uuid.uuid4().hex[:8]}")
+    b = Layout(str(tmp_path / "b"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}", marts_ns=f"m_{uuid.uuid4().hex[:8]}")
+    from_csv = sorted(map(tuple, run_batch(spark, landed, listing, a, None, NOW).collect()))
+    from_tables = sorted(map(tuple, run_batch(spark, bronze, read_listing(spark, odd), b, None, NOW).collect()))
+    assert from_csv == from_tables
+    assert _gold(spark, a, "fact_orders") == _gold(spark, b, "fact_orders")
