@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.synth import draw, messy_date, messy_price
+from starloom.operators.quality import quality_report as checks_report
 from starloom.operators.quality import row_count_report
 from starloom.operators.rows import complete_orders as ops_complete_orders
 from starloom.plans import audits, history, marts, reports, staging
@@ -26,6 +27,7 @@ from starloom.plans.pipeline import (
     load_raw,
     pinned_now,
     publish_star_schema,
+    read_raw,
     read_silver,
     run_batch as run_pipeline,
 )
@@ -302,30 +304,25 @@ def _raw_loaded(spark, tables_dir, entities, name):
 
 def load_raw_orders(spark, tables_dir):
     layout = _raw_loaded(spark, tables_dir, ["orders"], "load-orders")
-    from starloom.plans.pipeline import read_raw
     return read_raw(spark, layout, "orders")
 
 
 def load_raw_customers(spark, tables_dir):
     layout = _raw_loaded(spark, tables_dir, ["customers"], "load-customers")
-    from starloom.plans.pipeline import read_raw
     return read_raw(spark, layout, "customers")
 
 
 def load_raw_products(spark, tables_dir):
     layout = _raw_loaded(spark, tables_dir, ["products"], "load-products")
-    from starloom.plans.pipeline import read_raw
     return read_raw(spark, layout, "products")
 
 
 def raw_row_counts(spark, tables_dir):
-    from starloom.plans.pipeline import read_raw
     layout = _raw_loaded(spark, tables_dir, list(ENTITIES), "raw-counts")
     return row_count_report({e: read_raw(spark, layout, e) for e in ENTITIES})
 
 
 def _stg(spark, tables_dir, entity):
-    from starloom.plans.pipeline import read_raw
     layout = _raw_loaded(spark, tables_dir, [entity], f"stg-{entity}")
     return materialize_view(staging.STAGING_MODELS[entity](read_raw(spark, layout, entity)),
                             f"stg_{entity}_all")
@@ -365,8 +362,8 @@ def _published_latest(spark, tables_dir, name):
 
 
 def fact_orders(spark, tables_dir):
-    """The order fact of the latest batch, built from the stored dimensions."""
-    return _published_latest(spark, tables_dir, "gold-fact-orders")["fact_orders"]
+    """The order fact of the latest batch; its dimensions are derived in the same plan."""
+    return _gold(spark, "fact_orders", star_schema_latest(spark, tables_dir)["fact_orders"])
 
 
 def complete_orders(spark, tables_dir):
@@ -375,8 +372,7 @@ def complete_orders(spark, tables_dir):
 
 def quality_report(spark, tables_dir):
     """The 16 checks on the star schema of the latest batch, run on the stored tables."""
-    from starloom.operators.quality import quality_report as report
-    return report(_published_latest(spark, tables_dir, "gold-checks"))
+    return checks_report(_published_latest(spark, tables_dir, "gold-checks"))
 
 
 def merge_order_history(spark, tables_dir):
