@@ -45,8 +45,13 @@ def spread(seed: int, field: str, index, modulus: int, slot: int) -> Column:
 
 
 def line_total(qty, price) -> Column:
-    """Quantity times unit price, rounded half up to two decimals."""
-    return F.round(_c(qty).cast("decimal(12,0)") * _c(price).cast("decimal(20,2)"), 2).cast("double")
+    """Quantity times unit price, rounded half up to two decimals.
+
+    The price is taken as the exact decimal of its shortest text, so a price
+    delivered as 10.005 is 10.005, not the nearest binary double below it.
+    """
+    exact = _c(price).cast("string").try_cast("decimal(28,10)")
+    return F.round(_c(qty).cast("decimal(10,0)") * exact, 2).cast("double")
 
 
 def messy_date(col, pick: Column) -> Column:

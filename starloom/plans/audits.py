@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.batches import batch_date
 from starloom.functions.parsing import normalize_text, parse_date, parse_money, parse_number
+from starloom.functions.synth import line_total
 from starloom.operators.changes import consecutive_changes
 from starloom.schemas import BRONZE_COLUMNS, NATURAL_KEY
 
@@ -135,10 +136,8 @@ def total_mismatches(silver_orders: DataFrame) -> DataFrame:
     of the unit price, rounded half up to cents, so it matches the delivered
     decimal text exactly.
     """
-    price = F.col("unit_price").cast("string").try_cast("decimal(28,10)")
-    expected = F.round(F.col("quantity").cast("decimal(10,0)") * price, 2)
     rows = silver_orders.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
-    rows = rows.withColumn("expected_total", expected.cast("double"))
+    rows = rows.withColumn("expected_total", line_total("quantity", "unit_price"))
     off = F.col("total_amount").isNull() | (F.abs(F.col("total_amount") - F.col("expected_total")) > 0.005)
     return rows.where(off).select("batch_id", "order_id", "quantity", "unit_price",
                                   "total_amount", "expected_total")

@@ -18,21 +18,25 @@ def partition_dir(path: str, batch_id: str) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: str | None = None) -> int:
+def write_batch(df: DataFrame, path: str, batch_id: str | None = None,
+                overwrite: str = "dynamic") -> int:
     """Writes Silver partitioned by batch and returns the rows written.
 
     With a batch id, the frame is that batch and replaces exactly its partition
     folder, also when it is empty; other batches are untouched.  Without one,
-    every batch in the frame replaces its own partition (dynamic overwrite).
+    every batch in the frame replaces its own partition (``dynamic``), or, with
+    ``overwrite='static'``, the whole Silver folder is replaced by the frame.
     The row count is observed during the write, not by a second scan.
     """
+    if overwrite not in ("dynamic", "static"):
+        raise ValueError(f"overwrite must be 'dynamic' or 'static', not {overwrite!r}")
     obs = Observation("silver_write")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if batch_id is not None:
         body = counted.drop("batch_id")
         body.write.mode("overwrite").parquet(partition_dir(path, batch_id))
     else:
-        (counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (counted.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
          .partitionBy("batch_id").parquet(path))
     n = int(obs.get.get("rows", 0))
     log.info("wrote %d rows to %s (batch %s)", n, path, batch_id)

@@ -68,3 +68,24 @@ def test_run_from_landed_csv_equals_run_from_tables(spark, odd, tmp_path):
     from_tables = sorted(map(tuple, run_batch(spark, bronze, read_listing(spark, odd), b, None, NOW).collect()))
     assert from_csv == from_tables
     assert _gold(spark, a, "fact_orders") == _gold(spark, b, "fact_orders")
+
+
+def test_generated_delivery_passes_every_check(spark, tmp_path):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from starloom.sources import synth
+    from starloom.sources.csv import land_batch, read_landed
+    from starloom.sources.listing import list_files
+
+    landing, bid = str(tmp_path / "landing"), "2024-06-01_09-00"
+    land_batch(synth.generate_customers(spark, 500, 42, date(2025, 1, 2)), landing, "customers", bid)
+    land_batch(synth.generate_products(spark, 100, 42), landing, "products", bid)
+    land_batch(synth.generate_orders(spark, 5000, 500, 100, seed=42), landing, "orders", bid)
+    bronze = {e: read_landed(spark, landing, e) for e in ("customers", "products", "orders")}
+    layout = Layout(str(tmp_path / "root"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}",
+                    marts_ns=f"m_{uuid.uuid4().hex[:8]}")
+    report = run_batch(spark, bronze, list_files(spark, landing), layout, None, NOW)
+    assert report.count() == 16 and report.where(~F.col("passed")).count() == 0
+    assert spark.read.parquet(layout.gold_location("fact_orders")).count() == 5000

@@ -137,3 +137,25 @@ def test_strict_scan_fails_on_malformed_and_header(spark, tmp_path):
                + "\nCUST_1,ORD_1,PROD_1,2024-01-01,2,10.5,21.0,shipped,UPI,Pune\n")
     with pytest.raises(Exception):
         validate_full_width(csv_scan_strict(spark, swapped, ORDERS_TYPED_SCHEMA))
+
+
+def test_csv_binds_by_position_and_nulls_bad_fields(spark, tmp_path):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.IntegerType()),
+                           T.StructField("c", T.StringType())])
+    path = str(tmp_path / "x" / "f.csv")
+    # Made-up file: header in another order, bad integers, a short row, a long row, a quoted empty field.
+    _write_csv(path, 'c,n,a\nx,zz,1\ny,3.0,2\nz\nw,4,3,extra\n"",5,4\n')
+    rows = [tuple(r) for r in csv_scan(spark, path, schema).collect()]
+    assert rows == [("x", None, "1"), ("y", None, "2"), ("z", None, None), ("w", 4, "3"), (None, 5, "4")]
+
+
+def test_static_overwrite_replaces_every_batch(spark, odd, layout):
+    from starloom.plans.silver import clean
+    from starloom.sources.silver_store import write_batch
+    bronze = read_bronze(spark, odd, "products")
+    ids = batch_ids(bronze)
+    write_batch(clean(bronze, "products", None, NOW), layout.silver("products"))
+    one = clean(bronze.where(F.col("batch_id") == ids[0]), "products", None, NOW)
+    write_batch(one, layout.silver("products"), overwrite="static")
+    assert batch_ids(read_silver(spark, layout, "products")) == [ids[0]]
