@@ -24,6 +24,7 @@ from starloom.plans.pipeline import (
     Layout,
     backfill_silver,
     clean_batch,
+    in_parallel,
     load_raw,
     pinned_now,
     publish_star_schema,
@@ -296,9 +297,12 @@ def backfill_silver_products(spark, tables_dir):
 
 def _raw_loaded(spark, tables_dir, entities, name):
     layout = Layout(job_root(spark, name), raw_ns=f"raw_{name.replace('-', '_')}")
-    for e in entities:
+
+    def one(e):
         backfill_silver(spark, read_bronze(spark, tables_dir, e), e, layout)
         load_raw(spark, layout, e)
+
+    in_parallel(*[lambda e=e: one(e) for e in entities])
     return layout
 
 

@@ -8,6 +8,7 @@ and the published Gold tables; all tables are external and live under the root.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -70,6 +71,20 @@ def pinned_now(now=None) -> datetime:
     return now
 
 
+def in_parallel(*calls):
+    """Runs independent Spark jobs concurrently from the driver and returns their results.
+
+    Each call submits its own distributed job; running them side by side keeps
+    executors busy while one job waits on a small or single-file input.  Errors
+    propagate to the caller.
+    """
+    if len(calls) == 1:
+        return [calls[0]()]
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
 def batch_ids(df: DataFrame) -> list[str]:
     """The distinct batch ids of a frame, sorted; one row per delivery reaches the driver."""
     return sorted(r[0] for r in df.select("batch_id").where(F.col("batch_id").isNotNull())
@@ -162,11 +177,10 @@ def run_batch(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFr
     bid = batch_id or latest_batch_id(listing)
     require_complete(batch_manifest(listing), bid)
     ts = pinned_now(now)
-    for e in ENTITIES:
-        clean_batch(spark, bronze[e], e, layout, bid, ts)
+    in_parallel(*[lambda e=e: clean_batch(spark, bronze[e], e, layout, bid, ts) for e in ENTITIES])
+    in_parallel(*[lambda e=e: load_raw(spark, layout, e, [bid]) for e in ENTITIES])
     stg = {}
     for e in ENTITIES:
-        load_raw(spark, layout, e, [bid])
         view = staging.STAGING_MODELS[e](read_raw(spark, layout, e).where(F.col("batch_id") == bid))
         stg[e] = materialize_view(view, f"stg_{e}")
     return quality_report(publish_star_schema(stg, layout, ts), checks)
@@ -180,10 +194,11 @@ def publish_star_schema(stg: dict[str, DataFrame], layout: Layout, now=None) ->
     the deliveries; checks then read only the columns they test.
     """
     ts = pinned_now(now)
-    dc = materialize_table(marts.dim_customers(stg["customers"], ts),
-                           layout.gold_table("dim_customers"), layout.gold_location("dim_customers"))
-    dp = materialize_table(marts.dim_products(stg["products"], ts),
-                           layout.gold_table("dim_products"), layout.gold_location("dim_products"))
+    dc, dp = in_parallel(
+        lambda: materialize_table(marts.dim_customers(stg["customers"], ts),
+                                  layout.gold_table("dim_customers"), layout.gold_location("dim_customers")),
+        lambda: materialize_table(marts.dim_products(stg["products"], ts),
+                                  layout.gold_table("dim_products"), layout.gold_location("dim_products")))
     fact = materialize_table(marts.fact_orders(stg["orders"], dc, dp),
                              layout.gold_table("fact_orders"), layout.gold_location("fact_orders"))
     return {"dim_customers": dc, "dim_products": dp, "fact_orders": fact}

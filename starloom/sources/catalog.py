@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Catalog definitions (namespaces, table creation and replacement) are serialised
+# within the driver, so jobs submitted side by side never race on the same name;
+# the data writes themselves run concurrently.
+_DDL_LOCK = threading.RLock()
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -14,7 +22,8 @@ def _quote(name: str) -> str:
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Creates the namespace when missing, in ``location`` when given (an existing one is kept)."""
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
+    with _DDL_LOCK:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)}{loc}")
 
 
 def _location(spark: SparkSession, name: str) -> str | None:
@@ -42,15 +51,16 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType, location:
     external, so dropping one never deletes data.
     """
     ns = name.rsplit(".", 1)[0] if "." in name else None
-    if ns:
-        create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
-    if spark.catalog.tableExists(name):
-        if not replace and _same_path(_location(spark, name), location):
-            return
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{part} LOCATION '{location}'")
+    with _DDL_LOCK:
+        if ns:
+            create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
+        if spark.catalog.tableExists(name):
+            if not replace and _same_path(_location(spark, name), location):
+                return
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{part} LOCATION '{location}'")
 
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -114,8 +124,9 @@ def materialize_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Publishes a model as a table fully rebuilt on every run."""
     spark = df.sparkSession
     ns = name.rsplit(".", 1)[0] if "." in name else None
-    if ns:
-        create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    with _DDL_LOCK:
+        if ns:
+            create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return spark.read.schema(df.schema).parquet(location)
