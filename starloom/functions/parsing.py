@@ -62,7 +62,7 @@ def parse_money(col, strip: str = MONEY_STRIP) -> Column:
     return parse_number(F.translate(_c(col), strip, ""))
 
 
-def trim_spaces(col) -> Column:
+def trim_text(col) -> Column:
     """Removes leading and trailing space characters only; tabs and NBSP stay."""
     return F.trim(_c(col))
 

@@ -30,7 +30,7 @@ from starloom.plans.pipeline import (
     publish_star_schema,
     read_raw,
     read_silver,
-    run_batch as run_pipeline,
+    run_pipeline,
 )
 from starloom.plans.silver import clean, quarantine
 from starloom.schemas import ENTITIES

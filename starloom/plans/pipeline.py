@@ -163,9 +163,9 @@ def load_raw(spark: SparkSession, layout: Layout, entity: str,
     return read_raw(spark, layout, entity)
 
 
-def run_batch(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame,
-              layout: Layout, batch_id: str | None = None, now=None,
-              checks=STANDARD_CHECKS) -> DataFrame:
+def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame,
+                 layout: Layout, batch_id: str | None = None, now=None,
+                 checks=STANDARD_CHECKS) -> DataFrame:
     """Takes one batch from Bronze to Gold and returns its quality report.
 
     Picks the latest batch unless one is named, refuses an incomplete batch,

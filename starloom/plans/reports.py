@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.parsing import trim_spaces
+from starloom.functions.parsing import trim_text
 
 
 def _money_sum():
@@ -83,7 +83,7 @@ def top_products_by_quantity(history: DataFrame, products: DataFrame, k: int = 1
               F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
     top = g.orderBy(F.desc("units"), F.asc("product_id")).limit(k)
     names = products.select(F.col("product_id").alias("__pid"),
-                            trim_spaces("product_name").alias("product_name"))
+                            trim_text("product_name").alias("product_name"))
     joined = top.join(names, top["product_id"] == names["__pid"], "left")
     w = Window.orderBy(F.desc("units"), F.asc("product_id"))
     return joined.select(F.row_number().over(w).cast("int").alias("rank"),

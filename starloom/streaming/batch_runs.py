@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.pipeline import Layout, run_batch
+from starloom.plans.pipeline import Layout, run_pipeline
 from starloom.schemas import ENTITIES
 from starloom.sources.fs import path_exists
 from starloom.sources.listing import batch_files
@@ -82,7 +82,7 @@ def watch_and_run(spark: SparkSession, listing: DataFrame, bronze: dict[str, Dat
             if b in done:
                 continue
             layout = Layout(f"{root}/pipeline")
-            report = run_batch(s, bronze, seen, layout, b)
+            report = run_pipeline(s, bronze, seen, layout, b)
             (report.select(F.lit(b).alias("batch_id"), *report.columns)
              .write.mode("append").parquet(runs_dir))
             log.info("ran batch %s", b)

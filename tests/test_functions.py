@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.functions import normalize_text, parse_date, parse_int, parse_money, parse_number, surrogate_key, trim_spaces
+from starloom.functions import normalize_text, parse_date, parse_int, parse_money, parse_number, surrogate_key, trim_text
 from starloom.operators.columns import snake_case_columns, to_snake_case
 
 
@@ -57,7 +57,7 @@ def test_number(spark, text, value):
 
 
 def test_trim_keeps_tabs_and_nbsp(spark):
-    assert one(spark, "\tA  ", trim_spaces) == "\tA "
+    assert one(spark, "\tA  ", trim_text) == "\tA "
     assert one(spark, "  DeLiVeReD ", normalize_text) == "delivered"
 
 

@@ -5,7 +5,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans.pipeline import Layout, batch_ids, read_raw, read_silver, run_batch
+from starloom.plans.pipeline import Layout, batch_ids, read_raw, read_silver
+from starloom.plans.pipeline import run_pipeline as run_batch
 from starloom.sources.listing import IncompleteBatchError, latest_batch
 from starloom.sources.tables import read_all_bronze, read_listing
 
@@ -53,14 +54,14 @@ def test_latest_batch_fails_without_folders(spark):
 
 def test_run_from_landed_csv_equals_run_from_tables(spark, odd, tmp_path):
     from starloom.schemas import ENTITIES
-    from starloom.sources.csv import land_batches, read_landed
+    from starloom.sources.csv import land_batches, batch_scan
     from starloom.sources.listing import list_files
 
     landing = str(tmp_path / "landing")
     bronze = read_all_bronze(spark, odd)
     for e in ENTITIES:
         land_batches(spark, bronze[e], landing, e)
-    landed = {e: read_landed(spark, landing, e) for e in ENTITIES}
+    landed = {e: batch_scan(spark, landing, e) for e in ENTITIES}
     listing = list_files(spark, landing)
     a = Layout(str(tmp_path / "a"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}", marts_ns=f"m_{uuid.uuid4().hex[:8]}")
     b = Layout(str(tmp_path / "b"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}", marts_ns=f"m_{uuid.uuid4().hex[:8]}")
@@ -76,14 +77,14 @@ def test_generated_delivery_passes_every_check(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from starloom.sources import synth
-    from starloom.sources.csv import land_batch, read_landed
+    from starloom.sources.csv import land_batch, batch_scan
     from starloom.sources.listing import list_files
 
     landing, bid = str(tmp_path / "landing"), "2024-06-01_09-00"
     land_batch(synth.generate_customers(spark, 500, 42, date(2025, 1, 2)), landing, "customers", bid)
     land_batch(synth.generate_products(spark, 100, 42), landing, "products", bid)
     land_batch(synth.generate_orders(spark, 5000, 500, 100, seed=42), landing, "orders", bid)
-    bronze = {e: read_landed(spark, landing, e) for e in ("customers", "products", "orders")}
+    bronze = {e: batch_scan(spark, landing, e) for e in ("customers", "products", "orders")}
     layout = Layout(str(tmp_path / "root"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}",
                     marts_ns=f"m_{uuid.uuid4().hex[:8]}")
     report = run_batch(spark, bronze, list_files(spark, landing), layout, None, NOW)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.plans.pipeline import Layout, backfill_silver, batch_ids, clean_batch, load_raw, read_raw, read_silver
 from starloom.schemas import BRONZE_COLUMNS, BRONZE_SCHEMAS
 from starloom.sources.catalog import create_table, load_by_name
-from starloom.sources.csv import csv_scan, csv_scan_strict, land_batch, land_batches, read_landed, validate_full_width
+from starloom.sources.csv import csv_scan, csv_scan_strict, land_batch, land_batches, batch_scan, validate_full_width
 from starloom.sources.tables import read_bronze
 
 NOW = "2024-06-02 09:30:00"
@@ -106,7 +106,7 @@ def test_landing_keeps_spaces_quotes_and_unicode(spark, tmp_path):
     df = spark.createDataFrame(rows, BRONZE_SCHEMAS["products"])
     root = str(tmp_path / "landing")
     land_batch(df, root, "products", "2024-06-01_09-00")
-    back = read_landed(spark, root, "products", "2024-06-01_09-00")
+    back = batch_scan(spark, root, "products", "2024-06-01_09-00")
     got = sorted(tuple(r)[:-1] for r in back.collect())
     want = sorted(tuple(r) for r in rows)
     assert got[0] == want[0]
