@@ -379,6 +379,17 @@ def quality_report(spark, tables_dir):
     return checks_report(_published_latest(spark, tables_dir, "gold-checks"))
 
 
+def batch_quality_trend(spark, tables_dir):
+    """The 16 checks for every complete batch, evaluated together in one pass."""
+    from starloom.operators.quality import quality_report_by
+    now = pinned_now()
+    stg = {e: staging.STAGING_MODELS[e](staging.to_raw(silver_all(spark, tables_dir, e), e))
+           for e in ENTITIES}
+    complete = (lst.batch_manifest(read_listing(spark, tables_dir)).where(F.col("complete"))
+                .select("batch_id").distinct())
+    return quality_report_by(marts.star_schema_by_batch(stg, now), "batch_id", complete)
+
+
 def merge_order_history(spark, tables_dir):
     return _gold(spark, "order_history", order_history(spark, tables_dir))
 
