@@ -387,7 +387,13 @@ def batch_quality_trend(spark, tables_dir):
            for e in ENTITIES}
     complete = (lst.batch_manifest(read_listing(spark, tables_dir)).where(F.col("complete"))
                 .select("batch_id").distinct())
-    return quality_report_by(marts.star_schema_by_batch(stg, now), "batch_id", complete)
+    # Staged once as Parquet, so each check reads only its columns instead of re-parsing deliveries.
+    root = job_root(spark, "quality-trend")
+    star = {}
+    for name, df in marts.star_schema_by_batch(stg, now).items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        star[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+    return quality_report_by(star, "batch_id", complete)
 
 
 def merge_order_history(spark, tables_dir):
