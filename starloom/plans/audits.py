@@ -167,15 +167,16 @@ BROADCAST_BATCHES = 100_000
 def batch_sequence(df: DataFrame) -> DataFrame:
     """Each batch id with the one before it, as a small frame of one row per delivery.
 
-    The distinct ids are counted first (one row per delivery reaches the driver);
-    within the bound the sequence is built from them and marked for broadcast,
-    so joining it never shuffles the large side by batch id, which would put a
-    whole batch in one task.  Beyond the bound it stays a distributed frame.
+    At most ``BROADCAST_BATCHES + 1`` distinct ids are collected (one row per
+    delivery reaches the driver); within the bound the sequence is built from
+    them and marked for broadcast, so joining it never shuffles the large side
+    by batch id, which would put a whole batch in one task.  Beyond the bound it
+    stays a distributed frame.
     """
     ids = df.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
-    n = ids.count()
-    if n <= BROADCAST_BATCHES:
-        rows = sorted(r[0] for r in ids.collect())
+    few = [r[0] for r in ids.limit(BROADCAST_BATCHES + 1).collect()]
+    if len(few) <= BROADCAST_BATCHES:
+        rows = sorted(few)
         pairs = [(b, rows[i - 1] if i else None) for i, b in enumerate(rows)]
         spark = df.sparkSession
         return F.broadcast(spark.createDataFrame(pairs, "batch_id string, previous_batch_id string"))
@@ -184,13 +185,18 @@ def batch_sequence(df: DataFrame) -> DataFrame:
 
 
 def late_orders(silver_orders: DataFrame) -> DataFrame:
-    """Orders first delivered in a batch later than the one covering their date."""
+    """Orders first delivered in a batch later than the one covering their date.
+
+    Rows are first reduced to distinct (batch, order, date), which collapses
+    copies on the map side; the first delivering batch of each order is then a
+    window minimum over those few rows per order, so the orders are parsed once
+    and never joined to themselves.
+    """
     seq = batch_sequence(silver_orders)
-    first_seen = (silver_orders.groupBy("order_id")
-                  .agg(F.min("batch_id").alias("__first")))
-    rows = (silver_orders.where(F.col("order_date").isNotNull())
-            .select("batch_id", "order_id", "order_date").distinct())
-    rows = rows.join(first_seen, "order_id").where(F.col("batch_id") == F.col("__first"))
+    rows = silver_orders.select("batch_id", "order_id", "order_date").distinct()
+    first = F.min("batch_id").over(Window.partitionBy("order_id"))
+    rows = (rows.withColumn("__first", first)
+            .where((F.col("batch_id") == F.col("__first")) & F.col("order_date").isNotNull()))
     rows = rows.join(seq, "batch_id").where(F.col("previous_batch_id").isNotNull())
     prev_date = batch_date("previous_batch_id")
     return (rows.where(F.col("order_date") < prev_date)
