@@ -57,14 +57,17 @@ def silver_all(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
 
 
 def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered version of every order, computed in the plan."""
     return history.merge_order_history(silver_all(spark, tables_dir, "orders"))
 
 
 def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered row of every customer, computed in the plan."""
     return history.merge_customer_current(silver_all(spark, tables_dir, "customers"))
 
 
 def product_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered row of every product, computed in the plan."""
     return history.merge_product_current(silver_all(spark, tables_dir, "products"))
 
 
@@ -78,6 +81,7 @@ def staged_batch(spark: SparkSession, tables_dir: str, batch_id: str, now) -> di
 
 
 def star_schema_latest(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Dimensions and fact of the latest batch, built in memory from its staging rows."""
     now = pinned_now()
     return marts.star_schema(staged_batch(spark, tables_dir, latest_order_batch(spark, tables_dir), now), now)
 
@@ -89,115 +93,142 @@ def _layout(spark: SparkSession, name: str) -> Layout:
 # ---------------------------------------------------------------- reports
 
 def daily_revenue(spark, tables_dir):
+    """Orders and order value per order date, over the merged order history."""
     return reports.daily_revenue(order_history(spark, tables_dir))
 
 
 def monthly_revenue_by_category(spark, tables_dir):
+    """Orders, units and value per month and product category as delivered."""
     return reports.monthly_revenue_by_category(order_history(spark, tables_dir),
                                                product_current(spark, tables_dir))
 
 
 def revenue_by_payment_method(spark, tables_dir):
+    """Orders, value and share of value per payment method text."""
     return reports.revenue_by_payment_method(order_history(spark, tables_dir))
 
 
 def revenue_by_shipping_city(spark, tables_dir):
+    """Orders and value per shipping city text as delivered."""
     return reports.revenue_by_shipping_city(order_history(spark, tables_dir))
 
 
 def top_customers_by_revenue(spark, tables_dir):
+    """The ten customers with the greatest order value, ties by id."""
     return reports.top_customers_by_revenue(order_history(spark, tables_dir))
 
 
 def top_products_by_quantity(spark, tables_dir):
+    """The ten products with the most units ordered, with their current name."""
     return reports.top_products_by_quantity(order_history(spark, tables_dir),
                                             product_current(spark, tables_dir))
 
 
 def status_mix_by_month(spark, tables_dir):
+    """Orders and value per month and normalised status."""
     return reports.status_mix_by_month(order_history(spark, tables_dir))
 
 
 def customer_order_summary(spark, tables_dir):
+    """Per customer: orders, value, first and last order dates."""
     return reports.customer_order_summary(order_history(spark, tables_dir))
 
 
 def new_customers_by_month(spark, tables_dir):
+    """Current customers counted by signup month."""
     return reports.new_customers_by_month(customer_current(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- audits
 
 def batch_reconciliation(spark, tables_dir):
+    """Rows landed, kept by cleaning and dropped, per entity and batch."""
     return audits.batch_reconciliation(read_all_bronze(spark, tables_dir))
 
 
 def null_key_report(spark, tables_dir):
+    """NULL required keys per entity, batch and column, before cleaning drops them."""
     return audits.null_key_report(read_all_bronze(spark, tables_dir))
 
 
 def duplicate_rows(spark, tables_dir):
+    """Exact repeated rows per entity and delivered batch."""
     return audits.duplicate_rows(read_all_bronze(spark, tables_dir))
 
 
 def duplicate_keys(spark, tables_dir):
+    """Natural keys repeated within one batch of cleaned data, per entity."""
     return audits.duplicate_keys({e: silver_all(spark, tables_dir, e) for e in ENTITIES})
 
 
 def status_spellings(spark, tables_dir):
+    """Raw order status texts with the normalised status and row counts."""
     return audits.status_spellings(read_bronze(spark, tables_dir, "orders"))
 
 
 def category_spellings(spark, tables_dir):
+    """Raw product category texts with the category they would merge into."""
     return audits.category_spellings(read_bronze(spark, tables_dir, "products"))
 
 
 def unparsed_order_dates(spark, tables_dir):
+    """Order-date texts that neither accepted format reads, with counts."""
     return audits.unparsed_order_dates(read_bronze(spark, tables_dir, "orders"))
 
 
 def unparsed_prices(spark, tables_dir):
+    """Price texts unreadable after removing rupee signs and commas, with counts."""
     return audits.unparsed_prices(read_bronze(spark, tables_dir, "products"))
 
 
 def strict_scan_orders(spark, tables_dir):
+    """Per orders batch: rows a typed strict scan would reject, and a verdict."""
     return audits.strict_scan_report(read_bronze(spark, tables_dir, "orders"))
 
 
 def total_mismatches(spark, tables_dir):
+    """Cleaned orders whose total is missing or differs from quantity x unit price."""
     return audits.total_mismatches(silver_all(spark, tables_dir, "orders"))
 
 
 def orphan_orders(spark, tables_dir):
+    """Cleaned orders whose customer or product is absent from the same batch."""
     return audits.orphan_orders(*(silver_all(spark, tables_dir, e)
                                   for e in ("orders", "customers", "products")))
 
 
 def late_orders(spark, tables_dir):
+    """Orders first delivered in a batch after the one covering their order date."""
     return audits.late_orders(silver_all(spark, tables_dir, "orders"))
 
 
 def order_status_transitions(spark, tables_dir):
+    """Status changes of each order between the batches that delivered it."""
     return audits.order_status_transitions(silver_all(spark, tables_dir, "orders"))
 
 
 def customer_attribute_changes(spark, tables_dir):
+    """Email and city changes of each customer between consecutive snapshots."""
     return audits.customer_attribute_changes(silver_all(spark, tables_dir, "customers"))
 
 
 def product_price_changes(spark, tables_dir):
+    """Price changes of each product between the batches that priced it."""
     return audits.product_price_changes(silver_all(spark, tables_dir, "products"))
 
 
 def conflicting_customer_rows(spark, tables_dir):
+    """Customers delivered more than once in a batch with differing values."""
     return audits.conflicting_customer_rows(silver_all(spark, tables_dir, "customers"))
 
 
 def shared_emails(spark, tables_dir):
+    """Normalised emails held by more than one current customer, with their ids."""
     return audits.shared_emails(customer_current(spark, tables_dir))
 
 
 def login_before_signup(spark, tables_dir):
+    """Current customers whose last login precedes their signup."""
     return audits.login_before_signup(customer_current(spark, tables_dir))
 
 
@@ -209,32 +240,39 @@ def _quarantine(spark, tables_dir, entity):
 
 
 def quarantine_orders(spark, tables_dir):
+    """Writes and returns every orders row cleaning drops or cannot parse, with reasons."""
     return _quarantine(spark, tables_dir, "orders")
 
 
 def quarantine_customers(spark, tables_dir):
+    """Writes and returns customers rows without an id or with unreadable dates."""
     return _quarantine(spark, tables_dir, "customers")
 
 
 def quarantine_products(spark, tables_dir):
+    """Writes and returns products rows without an id or with unreadable price or stock."""
     return _quarantine(spark, tables_dir, "products")
 
 
 # ---------------------------------------------------------------- listing
 
 def batch_files(spark, tables_dir):
+    """Every listed object with its entity, batch id and whether it is batch data."""
     return lst.batch_files(read_listing(spark, tables_dir))
 
 
 def batch_manifest(spark, tables_dir):
+    """Files and bytes per batch and entity, and whether all three entities arrived."""
     return lst.batch_manifest(read_listing(spark, tables_dir))
 
 
 def landing_delays(spark, tables_dir):
+    """Per batch and entity: data files and upload times against the batch time."""
     return lst.landing_delays(read_listing(spark, tables_dir))
 
 
 def latest_batch(spark, tables_dir):
+    """The batch to process: the greatest batch id among order folders."""
     return lst.latest_batch(read_listing(spark, tables_dir))
 
 
@@ -259,18 +297,22 @@ def _silver_latest(spark, tables_dir, entity):
 
 
 def silver_orders(spark, tables_dir):
+    """Cleans the latest orders batch into its Silver partition and returns it."""
     return _silver_latest(spark, tables_dir, "orders")
 
 
 def silver_customers(spark, tables_dir):
+    """Cleans the latest batch's customers into their Silver partition and returns them."""
     return _silver_latest(spark, tables_dir, "customers")
 
 
 def silver_products(spark, tables_dir):
+    """Cleans the latest batch's products into their Silver partition and returns them."""
     return _silver_latest(spark, tables_dir, "products")
 
 
 def replay_silver_orders(spark, tables_dir, batch_id: str = REPLAY_BATCH):
+    """Re-cleans one named orders batch, replacing only its Silver partition."""
     layout = _layout(spark, "replay-silver-orders")
     clean_batch(spark, read_bronze(spark, tables_dir, "orders"), "orders", layout, batch_id)
     return read_silver(spark, layout, "orders", batch_id)
@@ -282,14 +324,17 @@ def _backfill(spark, tables_dir, entity):
 
 
 def backfill_silver_orders(spark, tables_dir):
+    """Cleans every orders batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "orders")
 
 
 def backfill_silver_customers(spark, tables_dir):
+    """Cleans every customers batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "customers")
 
 
 def backfill_silver_products(spark, tables_dir):
+    """Cleans every products batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "products")
 
 
@@ -307,21 +352,25 @@ def _raw_loaded(spark, tables_dir, entities, name):
 
 
 def load_raw_orders(spark, tables_dir):
+    """Backfills and loads every orders batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["orders"], "load-orders")
     return read_raw(spark, layout, "orders")
 
 
 def load_raw_customers(spark, tables_dir):
+    """Backfills and loads every customers batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["customers"], "load-customers")
     return read_raw(spark, layout, "customers")
 
 
 def load_raw_products(spark, tables_dir):
+    """Backfills and loads every products batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["products"], "load-products")
     return read_raw(spark, layout, "products")
 
 
 def raw_row_counts(spark, tables_dir):
+    """One labelled row count per Raw table after loading every batch."""
     layout = _raw_loaded(spark, tables_dir, list(ENTITIES), "raw-counts")
     return row_count_report({e: read_raw(spark, layout, e) for e in ENTITIES})
 
@@ -333,14 +382,17 @@ def _stg(spark, tables_dir, entity):
 
 
 def stg_customers(spark, tables_dir):
+    """Standardised Raw customers of every batch, published as a view."""
     return _stg(spark, tables_dir, "customers")
 
 
 def stg_products(spark, tables_dir):
+    """Standardised Raw products of every batch, published as a view."""
     return _stg(spark, tables_dir, "products")
 
 
 def stg_orders(spark, tables_dir):
+    """Standardised Raw orders of every batch, published as a view."""
     return _stg(spark, tables_dir, "orders")
 
 
@@ -352,10 +404,12 @@ def _gold(spark, name, df):
 
 
 def dim_customers(spark, tables_dir):
+    """Writes and returns the customer dimension of the latest batch."""
     return _gold(spark, "dim_customers", star_schema_latest(spark, tables_dir)["dim_customers"])
 
 
 def dim_products(spark, tables_dir):
+    """Writes and returns the product dimension of the latest batch."""
     return _gold(spark, "dim_products", star_schema_latest(spark, tables_dir)["dim_products"])
 
 
@@ -371,6 +425,7 @@ def fact_orders(spark, tables_dir):
 
 
 def complete_orders(spark, tables_dir):
+    """The latest order fact limited to rows with a shipping city and a payment method."""
     return ops_complete_orders(star_schema_latest(spark, tables_dir)["fact_orders"])
 
 
@@ -397,18 +452,22 @@ def batch_quality_trend(spark, tables_dir):
 
 
 def merge_order_history(spark, tables_dir):
+    """Writes and returns the latest delivered version of every order."""
     return _gold(spark, "order_history", order_history(spark, tables_dir))
 
 
 def merge_customer_current(spark, tables_dir):
+    """Writes and returns the latest delivered row of every customer."""
     return _gold(spark, "customer_current", customer_current(spark, tables_dir))
 
 
 def merge_product_current(spark, tables_dir):
+    """Writes and returns the latest delivered row of every product."""
     return _gold(spark, "product_current", product_current(spark, tables_dir))
 
 
 def fact_orders_history(spark, tables_dir):
+    """Writes and returns an order fact over the history and current dimensions."""
     f = marts.fact_orders_history(order_history(spark, tables_dir),
                                   customer_current(spark, tables_dir),
                                   product_current(spark, tables_dir))
@@ -416,12 +475,14 @@ def fact_orders_history(spark, tables_dir):
 
 
 def run_batch(spark, tables_dir, batch_id: str | None = None):
+    """Takes one batch (default: the latest) from Bronze to Gold and returns its checks."""
     layout = _layout(spark, "run-batch")
     return run_pipeline(spark, read_all_bronze(spark, tables_dir), read_listing(spark, tables_dir),
                         layout, batch_id)
 
 
 def replay_batch(spark, tables_dir, batch_id: str = REPLAY_BATCH):
+    """Reprocesses one named batch end to end and returns its quality report."""
     return run_batch(spark, tables_dir, batch_id)
 
 
@@ -432,16 +493,19 @@ def _distinct_ids(spark, tables_dir, entity, col):
 
 
 def generate_customers(spark, tables_dir):
+    """Generates as many customers as the deliveries hold, with messy login dates."""
     n = _distinct_ids(spark, tables_dir, "customers", "CustomerID")
     return synth.generate_customers(spark, n, SEED, date(2025, 1, 2))
 
 
 def generate_products(spark, tables_dir):
+    """Generates as many products as the deliveries hold, with rupee-marked prices."""
     n = _distinct_ids(spark, tables_dir, "products", "ProductID")
     return synth.generate_products(spark, n, SEED)
 
 
 def generate_orders(spark, tables_dir):
+    """Generates as many orders as the deliveries hold, keyed to generated ids."""
     n = _distinct_ids(spark, tables_dir, "orders", "OrderID")
     nc = _distinct_ids(spark, tables_dir, "customers", "CustomerID")
     np_ = _distinct_ids(spark, tables_dir, "products", "ProductID")
@@ -449,6 +513,7 @@ def generate_orders(spark, tables_dir):
 
 
 def render_messy_dates(spark, tables_dir):
+    """Writes each history order date as mixed delivered date text."""
     h = order_history(spark, tables_dir)
     return h.select("order_id", "order_date",
                     messy_date("order_date", draw(SEED, "order_date_format", F.col("order_id"), 2))
@@ -456,6 +521,7 @@ def render_messy_dates(spark, tables_dir):
 
 
 def render_messy_prices(spark, tables_dir):
+    """Writes each current product price as rupee-marked delivered text."""
     p = product_current(spark, tables_dir)
     return p.select("product_id", "price",
                     messy_price("price", draw(SEED, "price_rupee", F.col("product_id"), 2))

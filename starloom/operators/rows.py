@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,16 @@ def require_keys(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def run_timestamp(now: datetime | str | None = None) -> Column:
-    """One timestamp for a whole run: a pinned value or the query's current time."""
+    """One timestamp for a whole run: a pinned value or the query's current time.
+
+    A pinned text or naive time is read as UTC.
+    """
     if now is None:
         return F.current_timestamp()
+    if isinstance(now, str):
+        now = datetime.fromisoformat(now)
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=timezone.utc)
     return F.lit(now).cast("timestamp")
 
 

@@ -63,12 +63,16 @@ class Layout:
 
 
 def pinned_now(now=None) -> datetime:
-    """One run timestamp shared by every table a run writes."""
+    """One run timestamp shared by every table a run writes, as a UTC instant.
+
+    A text or a naive time is read as UTC, so the stored instant does not depend
+    on the session's time zone.
+    """
     if now is None:
-        return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+        return datetime.now(timezone.utc).replace(microsecond=0)
     if isinstance(now, str):
-        return datetime.fromisoformat(now)
-    return now
+        now = datetime.fromisoformat(now)
+    return now if now.tzinfo else now.replace(tzinfo=timezone.utc)
 
 
 def in_parallel(*calls):
