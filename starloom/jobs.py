@@ -134,6 +134,11 @@ def customer_order_summary(spark, tables_dir):
     return reports.customer_order_summary(order_history(spark, tables_dir))
 
 
+def customer_cohorts(spark, tables_dir):
+    """Customers by first-order month, with their activity in each later month."""
+    return reports.customer_cohorts(order_history(spark, tables_dir))
+
+
 def new_customers_by_month(spark, tables_dir):
     """Current customers counted by signup month."""
     return reports.new_customers_by_month(customer_current(spark, tables_dir))

@@ -93,3 +93,26 @@ def top_products_by_quantity(history: DataFrame, products: DataFrame, k: int = 1
 def new_customers_by_month(customers: DataFrame) -> DataFrame:
     return (customers.where(F.col("signup_date").isNotNull()).groupBy(_month("signup_date"))
             .agg(F.count(F.lit(1)).alias("n_customers")))
+
+
+def customer_cohorts(history: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per cohort month and order month: active customers, their orders and
+    order value, and ``months_since_first``.  Orders with a NULL date are left
+    out.  The history is first aggregated to one row per customer and month
+    (partial aggregation collapses a very active customer on the map side); the
+    first month is then a window minimum over at most one row per month of each
+    customer, so no window partition grows with the number of orders.
+    """
+    monthly = (history.where(F.col("order_date").isNotNull())
+               .groupBy("customer_id", _month("order_date"))
+               .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").alias("total_amount")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    tagged = monthly.withColumn("cohort_month", first)
+    return (tagged.groupBy("cohort_month", F.col("month").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("n_customers"), F.sum("n_orders").alias("n_orders"),
+                 F.sum("total_amount").alias("total_amount"))
+            .select("cohort_month", "order_month",
+                    F.months_between("order_month", "cohort_month").cast("int").alias("months_since_first"),
+                    "n_customers", "n_orders", "total_amount"))

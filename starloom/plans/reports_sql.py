@@ -49,3 +49,13 @@ FROM order_history GROUP BY customer_id"""
 NEW_CUSTOMERS_BY_MONTH_SQL = f"""{WITH_ALL}
 SELECT date_trunc('month', signup_date)::DATE AS month, count(*) AS n_customers
 FROM customer_current WHERE signup_date IS NOT NULL GROUP BY 1"""
+
+CUSTOMER_COHORTS_SQL = f"""{WITH_HISTORY},
+monthly AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS month, count(*) AS n_orders,
+                   sum(total_amount) AS total_amount
+            FROM order_history WHERE order_date IS NOT NULL GROUP BY ALL),
+tagged AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM monthly)
+SELECT cohort_month, month AS order_month,
+       (date_diff('month', cohort_month, month))::INTEGER AS months_since_first,
+       count(*) AS n_customers, sum(n_orders)::BIGINT AS n_orders, sum(total_amount) AS total_amount
+FROM tagged GROUP BY cohort_month, month"""

@@ -13,7 +13,7 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
 
 LAZY_JOBS = [
     "daily_revenue", "monthly_revenue_by_category", "revenue_by_payment_method",
-    "top_customers_by_revenue", "top_products_by_quantity", "customer_order_summary",
+    "top_customers_by_revenue", "top_products_by_quantity", "customer_order_summary", "customer_cohorts",
     "batch_reconciliation", "null_key_report", "duplicate_rows", "duplicate_keys",
     "status_spellings", "total_mismatches", "orphan_orders", "late_orders",
     "order_status_transitions", "customer_attribute_changes", "product_price_changes",

@@ -22,6 +22,7 @@ CASES = {
     "status_mix_by_month": (jobs.status_mix_by_month, reports_sql.STATUS_MIX_BY_MONTH_SQL),
     "customer_order_summary": (jobs.customer_order_summary, reports_sql.CUSTOMER_ORDER_SUMMARY_SQL),
     "new_customers_by_month": (jobs.new_customers_by_month, reports_sql.NEW_CUSTOMERS_BY_MONTH_SQL),
+    "customer_cohorts": (jobs.customer_cohorts, reports_sql.CUSTOMER_COHORTS_SQL),
     "quarantine_orders": (jobs.quarantine_orders, silver_sql.QUARANTINE_ORDERS_SQL),
     "quarantine_customers": (jobs.quarantine_customers, silver_sql.QUARANTINE_CUSTOMERS_SQL),
     "quarantine_products": (jobs.quarantine_products, silver_sql.QUARANTINE_PRODUCTS_SQL),
