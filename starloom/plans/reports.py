@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.parsing import trim_text
+from starloom.operators.joins import lookup_key
 
 
 def _money_sum():
@@ -23,11 +24,14 @@ def _month(col: str):
 
 
 def monthly_revenue_by_category(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Orders, units and value per month and product category as delivered."""
-    cats = products.select(F.col("product_id").alias("__pid"), "category")
+    """Orders, units and value per month and product category as delivered.
+
+    ``products`` is a current table, unique by id, so the category lookup
+    never multiplies orders; a popular product is handled by ``lookup_key``.
+    """
     rows = (history.where(F.col("order_date").isNotNull())
             .select("product_id", _month("order_date"), "quantity", "total_amount"))
-    joined = rows.join(cats, rows["product_id"] == cats["__pid"], "left")
+    joined = lookup_key(rows, products, "product_id", "category")
     return (joined.groupBy("month", "category")
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.sum("quantity").cast("bigint").alias("units"), _money_sum()))
@@ -82,9 +86,8 @@ def top_products_by_quantity(history: DataFrame, products: DataFrame, k: int = 1
          .agg(F.count(F.lit(1)).alias("n_orders"),
               F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
     top = g.orderBy(F.desc("units"), F.asc("product_id")).limit(k)
-    names = products.select(F.col("product_id").alias("__pid"),
-                            trim_text("product_name").alias("product_name"))
-    joined = top.join(names, top["product_id"] == names["__pid"], "left")
+    names = products.select("product_id", trim_text("product_name").alias("product_name"))
+    joined = lookup_key(top, names, "product_id", "product_name")
     w = Window.orderBy(F.desc("units"), F.asc("product_id"))
     return joined.select(F.row_number().over(w).cast("int").alias("rank"),
                          "product_id", "product_name", "n_orders", "units")
