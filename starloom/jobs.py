@@ -28,16 +28,18 @@ from starloom.plans.pipeline import (
     load_raw,
     pinned_now,
     publish_star_schema,
+    quarantine_and_clean,
     read_raw,
     read_silver,
     run_pipeline,
 )
-from starloom.plans.silver import clean, quarantine
-from starloom.schemas import ENTITIES
+from starloom.plans.silver import clean
+from starloom.schemas import ENTITIES, NATURAL_KEY, SILVER_SCHEMAS
 from starloom.sources import listing as lst
 from starloom.sources import synth
 from starloom.sources.catalog import materialize_table, materialize_view
 from starloom.sources.csv import land_batches
+from starloom.sources.current_store import read_current, upsert_into
 from starloom.sources.tables import job_root, read_all_bronze, read_bronze, read_listing
 
 SEED = 42
@@ -238,10 +240,8 @@ def login_before_signup(spark, tables_dir):
 
 
 def _quarantine(spark, tables_dir, entity):
-    path = _layout(spark, f"quarantine-{entity}").quarantine(entity)
-    rows = quarantine(read_bronze(spark, tables_dir, entity), entity)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    layout = _layout(spark, f"quarantine-{entity}")
+    return quarantine_and_clean(spark, read_bronze(spark, tables_dir, entity), entity, layout)
 
 
 def quarantine_orders(spark, tables_dir):
@@ -456,19 +456,25 @@ def batch_quality_trend(spark, tables_dir):
     return quality_report_by(star, "batch_id", complete)
 
 
+def _upsert_current(spark, tables_dir, entity):
+    path = f"{job_root(spark, f'current-{entity}')}/{entity}"
+    upsert_into(spark, silver_all(spark, tables_dir, entity), path, NATURAL_KEY[entity])
+    return read_current(spark, path, SILVER_SCHEMAS[entity])
+
+
 def merge_order_history(spark, tables_dir):
-    """Writes and returns the latest delivered version of every order."""
-    return _gold(spark, "order_history", order_history(spark, tables_dir))
+    """Upserts every orders batch into the stored order history and returns it."""
+    return _upsert_current(spark, tables_dir, "orders")
 
 
 def merge_customer_current(spark, tables_dir):
-    """Writes and returns the latest delivered row of every customer."""
-    return _gold(spark, "customer_current", customer_current(spark, tables_dir))
+    """Upserts every customers snapshot into the stored current table and returns it."""
+    return _upsert_current(spark, tables_dir, "customers")
 
 
 def merge_product_current(spark, tables_dir):
-    """Writes and returns the latest delivered row of every product."""
-    return _gold(spark, "product_current", product_current(spark, tables_dir))
+    """Upserts every products snapshot into the stored current table and returns it."""
+    return _upsert_current(spark, tables_dir, "products")
 
 
 def fact_orders_history(spark, tables_dir):

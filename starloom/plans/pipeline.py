@@ -142,6 +142,27 @@ def backfill_silver(spark: SparkSession, bronze: DataFrame, entity: str, layout:
     return read_silver(spark, layout, entity)
 
 
+def quarantine_and_clean(spark: SparkSession, bronze: DataFrame, entity: str, layout: Layout,
+                         now=None) -> DataFrame:
+    """Sets aside problem rows in a quarantine table while clean rows flow on to Silver.
+
+    The quarantine (delivered text unchanged, with reasons) is written partitioned
+    by batch, replacing only the batches it holds; the Silver backfill runs side
+    by side, so a quarantined row never holds back the clean ones.
+    """
+    from starloom.plans.silver import quarantine
+
+    rows = quarantine(bronze, entity)
+    path = layout.quarantine(entity)
+
+    def write_quarantine():
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+
+    in_parallel(write_quarantine, lambda: backfill_silver(spark, bronze, entity, layout, now))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def ensure_raw_table(spark: SparkSession, layout: Layout, entity: str) -> str:
     name = layout.raw_table(entity)
     create_table(spark, name, RAW_SCHEMAS[entity], layout.raw_location(entity), ("batch_id",))

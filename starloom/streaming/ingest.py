@@ -10,17 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.latest import latest_per_key, upsert_latest
 from starloom.plans.silver import clean
 from starloom.schemas import BRONZE_BATCH_SCHEMAS, SILVER_SCHEMAS
 from starloom.sources.csv import READ_OPTIONS, entity_root
-from starloom.sources.fs import path_exists
-
-# The order history as stored: Silver orders plus the hash bucket of the order id.
-HISTORY_SCHEMA = T.StructType(list(SILVER_SCHEMAS["orders"].fields) + [T.StructField("bucket", T.IntegerType())])
+from starloom.sources.current_store import read_current, upsert_into
 
 # Poll interval when a stream runs continuously.
 DEFAULT_POLL = "30 seconds"
@@ -78,34 +73,15 @@ def stream_batch_counts(spark: SparkSession, landing_root: str, out_dir: str, ch
     return _trigger(w, trigger).start()
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64(F.col("order_id")), F.lit(n_buckets)).cast("int")
-
-
 def merge_into_history(spark: SparkSession, incoming: DataFrame, history_dir: str,
                        n_buckets: int) -> None:
-    """Upserts cleaned orders into a history table hash-partitioned by order id.
-
-    Only the buckets the micro-batch touches are read, merged and replaced
-    (dynamic partition overwrite).  The merge keeps, per order, the row of the
-    greatest batch (then the greatest row), so replaying a micro-batch or a late
-    file of an older batch never overwrites newer rows.  The merged rows are
-    checkpointed before the overwrite so the write does not read the files it
-    replaces.
+    """Upserts cleaned orders into the history, keyed by order id (see ``upsert_into``).
+
+    Replaying a micro-batch, or a late file of an older batch, never overwrites
+    newer rows: per order the row of the greatest batch (then the greatest row) wins.
     """
-    batch = latest_per_key(incoming, "order_id").withColumn("bucket", _bucket(n_buckets))
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    cols = list(SILVER_SCHEMAS["orders"].fieldNames())
-    current = None
-    if path_exists(spark, history_dir):
-        current = (spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
-                   .where(F.col("bucket").isin(touched)).select(*cols))
-    merged = upsert_latest(current, batch.select(*cols), "order_id").withColumn("bucket", _bucket(n_buckets))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(history_dir))
+    upsert_into(spark, incoming.select(*SILVER_SCHEMAS["orders"].fieldNames()), history_dir,
+                "order_id", n_buckets)
 
 
 def stream_order_history(spark: SparkSession, landing_root: str, history_dir: str,
@@ -123,5 +99,4 @@ def stream_order_history(spark: SparkSession, landing_root: str, history_dir: st
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    return (spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
-            .select(*SILVER_SCHEMAS["orders"].fieldNames()))
+    return read_current(spark, history_dir, SILVER_SCHEMAS["orders"])

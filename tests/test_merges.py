@@ -74,3 +74,18 @@ def test_fact_history_keys(spark, odd):
         h = hist[r["order_id"]]
         want = hashlib.md5(h["customer_id"].encode()).hexdigest() if h["customer_id"] in cust else None
         assert r["customer_key"] == want
+
+
+def test_stored_upserts_one_batch_at_a_time(spark, odd, tmp_path):
+    """Upserting stored batches one by one, out of order and again, equals one merge."""
+    from starloom.schemas import SILVER_SCHEMAS
+    from starloom.sources.current_store import read_current, upsert_into
+
+    silver = clean(read_bronze(spark, odd, "customers"), "customers", None, "2024-06-02 09:30:00")
+    ids = sorted(r[0] for r in silver.select("batch_id").distinct().collect())
+    path = str(tmp_path / "current")
+    for b in ids[3:] + ids[:3] + ids[5:6]:
+        upsert_into(spark, silver.where(F.col("batch_id") == b), path, "customer_id", n_buckets=4)
+    got = read_current(spark, path, SILVER_SCHEMAS["customers"])
+    once = upsert_latest(None, silver, "customer_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
