@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from starloom.operators.latest import latest_per_key, upsert_latest
 from starloom.sources.fs import path_exists
 
-# Default number of hash buckets; more buckets narrow the rewrite of each upsert.
+# Default number of hash buckets.  Size it to the table (about 1 GB per bucket):
+# more buckets narrow the rewrite of each upsert and spread the write over more tasks.
 DEFAULT_BUCKETS = 64
 
 
@@ -48,8 +49,9 @@ def upsert_into(spark: SparkSession, incoming: DataFrame, path: str, key: str,
                    .where(F.col("bucket").isin(touched)).select(*cols))
         merged = (upsert_latest(current, batch.select(*cols), key)
                   .withColumn("bucket", bucket_of(key, n_buckets)).checkpoint(eager=True))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    # One writer per bucket: without it every task would write a file into every bucket.
+    (merged.repartition(n_buckets, "bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
