@@ -1,4 +1,4 @@
-"""Every query that SQL can state, compared with its DuckDB reference statement."""
+"""Every query that SQL can state, compared with its DuckDB statement."""
 
 import pytest
 
@@ -63,7 +63,7 @@ WRITERS = {"run_batch", "replay_batch", "land_batch", "raw_row_counts"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_sf001(spark, sf001, name):
+def test_matches_sql_sf001(spark, sf001, name):
     if name in WRITERS:
         pytest.skip("checked on the odd tables")
     job, sql = CASES[name]
@@ -71,6 +71,6 @@ def test_matches_reference_sql_sf001(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_odd(spark, odd, name):
+def test_matches_sql_odd(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), odd, sql)
