@@ -129,6 +129,19 @@ def strict_scan_report(orders: DataFrame) -> DataFrame:
             .withColumn("passed", F.col("n_malformed") == 0))
 
 
+class MalformedBatchError(ValueError):
+    pass
+
+
+def require_well_formed(orders: DataFrame, batch_id: str | None = None) -> None:
+    """Fails when any orders row (of one batch, if named) would be rejected by a strict scan."""
+    rows = orders if batch_id is None else orders.where(F.col("batch_id") == batch_id)
+    bad = [r for r in strict_scan_report(rows).collect() if not r["passed"]]
+    if bad:
+        detail = ", ".join(f"{r['batch_id']}: {r['n_malformed']} of {r['n_rows']}" for r in bad)
+        raise MalformedBatchError(f"malformed orders rows: {detail}")
+
+
 def total_mismatches(silver_orders: DataFrame) -> DataFrame:
     """Cleaned orders whose total is missing or differs from quantity x unit price.
 

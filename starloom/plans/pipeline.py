@@ -190,10 +190,11 @@ def load_raw(spark: SparkSession, layout: Layout, entity: str,
 
 def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame,
                  layout: Layout, batch_id: str | None = None, now=None,
-                 checks=STANDARD_CHECKS) -> DataFrame:
+                 checks=STANDARD_CHECKS, strict: bool = False) -> DataFrame:
     """Takes one batch from Bronze to Gold and returns its quality report.
 
-    Picks the latest batch unless one is named, refuses an incomplete batch,
+    Picks the latest batch unless one is named, refuses an incomplete batch
+    (and, with ``strict``, one whose orders hold malformed integer or money text),
     writes the batch's Silver partitions, replaces its Raw partitions, publishes
     the staging views over that batch and rebuilds the three Gold tables.  Every
     other batch in Silver and Raw is left as it was, and a re-run gives the same
@@ -201,6 +202,9 @@ def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: Dat
     """
     bid = batch_id or latest_batch_id(listing)
     require_complete(batch_manifest(listing), bid)
+    if strict:
+        from starloom.plans.audits import require_well_formed
+        require_well_formed(bronze["orders"], bid)
     ts = pinned_now(now)
     in_parallel(*[lambda e=e: clean_batch(spark, bronze[e], e, layout, bid, ts) for e in ENTITIES])
     in_parallel(*[lambda e=e: load_raw(spark, layout, e, [bid]) for e in ENTITIES])

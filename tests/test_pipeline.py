@@ -90,3 +90,11 @@ def test_generated_delivery_passes_every_check(spark, tmp_path):
     report = run_batch(spark, bronze, list_files(spark, landing), layout, None, NOW)
     assert report.count() == 16 and report.where(~F.col("passed")).count() == 0
     assert spark.read.parquet(layout.gold_location("fact_orders")).count() == 5000
+
+
+def test_strict_run_refuses_malformed_orders(spark, odd, tmp_path):
+    from starloom.plans.audits import MalformedBatchError
+    layout = Layout(str(tmp_path / "root"), raw_ns=f"raw_{uuid.uuid4().hex[:8]}")
+    with pytest.raises(MalformedBatchError):
+        run_batch(spark, read_all_bronze(spark, odd), read_listing(spark, odd), layout, None, NOW,
+                  strict=True)
