@@ -55,11 +55,11 @@ def line_total(qty, price) -> Column:
 
 
 def messy_date(col, pick: Column) -> Column:
-    """Writes a date as yyyy-MM-dd when pick is 0, else as month-first M/d/yyyy."""
+    """Writes a date as yyyy-MM-dd when pick is 0, else as month-first M/d/yyyy; NULL stays NULL."""
     d = _c(col)
-    return F.when(
-        pick == 0, F.date_format(d, "yyyy-MM-dd")
-    ).otherwise(F.format_string("%d/%d/%d", F.month(d), F.dayofmonth(d), F.year(d)))
+    return (F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(pick == 0, F.date_format(d, "yyyy-MM-dd"))
+            .otherwise(F.format_string("%d/%d/%d", F.month(d), F.dayofmonth(d), F.year(d))))
 
 
 def price_text(col) -> Column:
@@ -69,7 +69,7 @@ def price_text(col) -> Column:
 
 
 def messy_price(col, pick: Column) -> Column:
-    """Prefixes the price text with a rupee sign when pick is 0."""
+    """Prefixes the price text with a rupee sign when pick is 0; NULL stays NULL."""
     t = price_text(col)
     return F.when(pick == 0, F.concat(F.lit("₹"), t)).otherwise(t)
 
