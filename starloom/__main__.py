@@ -37,6 +37,7 @@ def available() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parses the command line and runs one job."""
     registry = available()
     p = argparse.ArgumentParser(prog="starloom", description="Run a starloom job.")
     p.add_argument("job", nargs="?", help="job name, see --list")

@@ -89,6 +89,7 @@ def duplicate_keys(silver: dict[str, DataFrame]) -> DataFrame:
 
 
 def status_spellings(orders: DataFrame) -> DataFrame:
+    """Each raw status text, compared exactly, with its normalised status and rows."""
     return (orders.groupBy(F.col("Status").alias("raw_status"))
             .agg(F.count(F.lit(1)).alias("n_rows"))
             .select("raw_status", normalize_text("raw_status").alias("status"), "n_rows"))
@@ -106,12 +107,14 @@ def category_spellings(products: DataFrame) -> DataFrame:
 
 
 def unparsed_order_dates(orders: DataFrame) -> DataFrame:
+    """Order-date texts that are present but read as no date, with their rows."""
     bad = F.col("OrderDate").isNotNull() & parse_date("OrderDate").isNull()
     return (orders.where(bad).groupBy(F.col("OrderDate").alias("order_date_text"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def unparsed_prices(products: DataFrame) -> DataFrame:
+    """Price texts that are present but unreadable after removing rupee signs and commas."""
     bad = F.col("Price").isNotNull() & parse_money("Price").isNull()
     return (products.where(bad).groupBy(F.col("Price").alias("price_text"))
             .agg(F.count(F.lit(1)).alias("n_rows")))
@@ -218,6 +221,7 @@ def late_orders(silver_orders: DataFrame) -> DataFrame:
 
 
 def order_status_transitions(silver_orders: DataFrame) -> DataFrame:
+    """Per order, consecutive delivering batches whose (greatest) status differs."""
     per_batch = (silver_orders.groupBy("order_id", "batch_id")
                  .agg(F.max("status").alias("status")))
     ch = consecutive_changes(per_batch, "order_id", "batch_id", "status")
@@ -241,6 +245,7 @@ def customer_attribute_changes(silver_customers: DataFrame) -> DataFrame:
 
 
 def product_price_changes(silver_products: DataFrame) -> DataFrame:
+    """Per product, consecutive pricing batches whose (greatest) price differs."""
     per_batch = (silver_products.where(F.col("product_id").isNotNull())
                  .groupBy("product_id", "batch_id").agg(F.max("price").alias("price"))
                  .where(F.col("price").isNotNull()))
@@ -280,6 +285,7 @@ def shared_emails(customers: DataFrame) -> DataFrame:
 
 
 def login_before_signup(customers: DataFrame) -> DataFrame:
+    """Customers whose last login date is earlier than their signup date."""
     rows = customers.where(F.col("signup_date").isNotNull() & F.col("last_login_date").isNotNull()
                            & (F.col("last_login_date") < F.col("signup_date")))
     return rows.select("customer_id", "signup_date", "last_login_date",

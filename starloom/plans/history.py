@@ -14,12 +14,15 @@ def merge_current(silver_all: DataFrame, entity: str) -> DataFrame:
 
 
 def merge_order_history(silver_orders_all: DataFrame) -> DataFrame:
+    """The latest delivered version of every order."""
     return merge_current(silver_orders_all, "orders")
 
 
 def merge_customer_current(silver_customers_all: DataFrame) -> DataFrame:
+    """The latest delivered row of every customer."""
     return merge_current(silver_customers_all, "customers")
 
 
 def merge_product_current(silver_products_all: DataFrame) -> DataFrame:
+    """The latest delivered row of every product."""
     return merge_current(silver_products_all, "products")

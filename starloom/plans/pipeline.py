@@ -97,6 +97,7 @@ def batch_ids(df: DataFrame) -> list[str]:
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str,
                 batch_id: str | None = None) -> DataFrame:
+    """Silver rows of an entity, or of one batch (pruned to its partition folder)."""
     df = parquet_scan(spark, layout.silver(entity), SILVER_SCHEMAS[entity])
     if batch_id is not None:
         df = df.where(F.col("batch_id") == batch_id)
@@ -112,6 +113,7 @@ def clean_batch(spark: SparkSession, bronze: DataFrame, entity: str, layout: Lay
 
 
 def completed_batches(spark: SparkSession, layout: Layout, entity: str) -> set[str]:
+    """Batch ids the backfill ledger records as finished."""
     if not path_exists(spark, layout.ledger(entity)):
         return set()
     return {r[0] for r in spark.read.schema(LEDGER_SCHEMA).parquet(layout.ledger(entity))
@@ -164,12 +166,14 @@ def quarantine_and_clean(spark: SparkSession, bronze: DataFrame, entity: str, la
 
 
 def ensure_raw_table(spark: SparkSession, layout: Layout, entity: str) -> str:
+    """Creates the entity's Raw table (partitioned by batch) when missing."""
     name = layout.raw_table(entity)
     create_table(spark, name, RAW_SCHEMAS[entity], layout.raw_location(entity), ("batch_id",))
     return name
 
 
 def read_raw(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
+    """The Raw table of an entity in its declared column order."""
     cols = RAW_SCHEMAS[entity].fieldNames()
     return spark.table(layout.raw_table(entity)).select(*cols)
 

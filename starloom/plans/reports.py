@@ -15,6 +15,7 @@ def _money_sum():
 
 
 def daily_revenue(history: DataFrame) -> DataFrame:
+    """Orders and value per order date; orders without a date are left out."""
     return (history.where(F.col("order_date").isNotNull()).groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("n_orders"), _money_sum()))
 
@@ -50,16 +51,19 @@ def revenue_by_payment_method(history: DataFrame) -> DataFrame:
 
 
 def revenue_by_shipping_city(history: DataFrame) -> DataFrame:
+    """Orders and value per shipping city text (NULL is one group)."""
     return history.groupBy("shipping_city").agg(F.count(F.lit(1)).alias("n_orders"), _money_sum())
 
 
 def status_mix_by_month(history: DataFrame) -> DataFrame:
+    """Orders and value per month and normalised status."""
     return (history.where(F.col("order_date").isNotNull())
             .groupBy(_month("order_date"), "status")
             .agg(F.count(F.lit(1)).alias("n_orders"), _money_sum()))
 
 
 def customer_order_summary(history: DataFrame) -> DataFrame:
+    """Per customer: orders, value, and first and last order dates."""
     return history.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_orders"), _money_sum(),
         F.min("order_date").alias("first_order_date"),
@@ -82,6 +86,7 @@ def top_customers_by_revenue(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_products_by_quantity(history: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The k products with the most units, ties by id, with their trimmed name."""
     g = (history.where(F.col("product_id").isNotNull()).groupBy("product_id")
          .agg(F.count(F.lit(1)).alias("n_orders"),
               F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")))
@@ -94,6 +99,7 @@ def top_products_by_quantity(history: DataFrame, products: DataFrame, k: int = 1
 
 
 def new_customers_by_month(customers: DataFrame) -> DataFrame:
+    """Customers counted by the month of their signup date."""
     return (customers.where(F.col("signup_date").isNotNull()).groupBy(_month("signup_date"))
             .agg(F.count(F.lit(1)).alias("n_customers")))
 

@@ -32,6 +32,7 @@ def recommended_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PA
 
 
 def configure(builder: SparkSession.Builder, input_bytes: int, cores: int) -> SparkSession.Builder:
+    """Applies ``recommended_conf`` to a session builder."""
     for k, v in recommended_conf(input_bytes, cores).items():
         builder = builder.config(k, v)
     return builder

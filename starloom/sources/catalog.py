@@ -75,6 +75,7 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """The storage folder of a catalog table."""
     loc = _location(spark, name)
     if loc is None:
         raise ValueError(f"table {name} has no location")

@@ -21,10 +21,12 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_of(key: str, n_buckets: int):
+    """The hash bucket of a key value."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
 def stored_schema(schema: T.StructType) -> T.StructType:
+    """A current table's schema plus its bucket column."""
     return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
 
 

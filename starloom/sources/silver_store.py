@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def partition_dir(path: str, batch_id: str) -> str:
+    """The folder of one batch's Silver partition."""
     if not batch_id or "/" in batch_id:
         raise ValueError(f"not a batch id: {batch_id!r}")
     return f"{path.rstrip('/')}/batch_id={batch_id}"

@@ -62,6 +62,7 @@ def _rows(spark: SparkSession, n: int, num_partitions: int | None) -> DataFrame:
 def generate_customers(spark: SparkSession, n: int, seed: int = 42,
                        as_of: date = date(2025, 1, 2),
                        num_partitions: int | None = None) -> DataFrame:
+    """n customers with the delivered layout; about half have no last login."""
     i = F.col("id") + 1
     d = _drawer(seed, i)
     asof = F.lit(as_of)
@@ -87,6 +88,7 @@ def _cents_text(cents):
 
 def generate_products(spark: SparkSession, n: int, seed: int = 42,
                       num_partitions: int | None = None) -> DataFrame:
+    """n products with the delivered layout; half the prices carry a rupee sign."""
     i = F.col("id") + 1
     d = _drawer(seed, i)
     cents = F.lit(9900) + d("price", 999900 - 9900 + 1)
@@ -110,6 +112,7 @@ def generate_products(spark: SparkSession, n: int, seed: int = 42,
 def generate_orders(spark: SparkSession, n: int, n_customers: int, n_products: int,
                     start: date = date(2024, 1, 1), end: date = date(2024, 12, 31),
                     seed: int = 42, num_partitions: int | None = None) -> DataFrame:
+    """n orders whose customer and product ids point into the generated files."""
     i = F.col("id") + 1
     d = _drawer(seed, i)
     span = (end - start).days + 1

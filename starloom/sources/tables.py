@@ -12,10 +12,12 @@ from starloom.schemas import BRONZE_BATCH_SCHEMAS, ENTITIES
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a named table in the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A named table of the tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -26,6 +28,7 @@ def read_bronze(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
 
 
 def read_all_bronze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """All three delivered entities, keyed by entity name."""
     return {e: read_bronze(spark, tables_dir, e) for e in ENTITIES}
 
 

@@ -93,4 +93,5 @@ def watch_and_run(spark: SparkSession, listing: DataFrame, bronze: dict[str, Dat
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Quality reports of every batch the watcher has run, tagged with the batch id."""
     return spark.read.schema(RUN_SCHEMA).parquet(f"{root}/watch/runs")

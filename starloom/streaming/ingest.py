@@ -30,6 +30,7 @@ def _trigger(writer, trigger: str | None):
 
 def read_bronze_stream(spark: SparkSession, landing_root: str, entity: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving CSV files of an entity, with batch_id from each file's folder."""
     r = (spark.readStream.schema(BRONZE_BATCH_SCHEMAS[entity]).options(**READ_OPTIONS)
          .option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
@@ -99,4 +100,5 @@ def stream_order_history(spark: SparkSession, landing_root: str, history_dir: st
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The stored order history without its bucket column."""
     return read_current(spark, history_dir, SILVER_SCHEMAS["orders"])

@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session and the folders of test tables."""
+
 import os
 
 import pytest

@@ -1,3 +1,5 @@
+"""The command-line entry lists and runs jobs."""
+
 from starloom.__main__ import available, main
 
 

@@ -1,3 +1,5 @@
+"""Session sizing grows with the input."""
+
 from starloom.session import MIB, recommended_conf
 
 
