@@ -55,12 +55,20 @@ def ingest_new_files(spark: SparkSession, landing_root: str, entity: str, silver
 
 def stream_batch_counts(spark: SparkSession, landing_root: str, out_dir: str, checkpoint: str,
                         trigger: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running per-batch counts of orders rows read and kept.
 
     The counts are streaming aggregate state kept in the checkpoint.  The
-    result has one row per batch, so each trigger rewrites it whole.
+    result has one row per batch, so each trigger rewrites it whole.  The state
+    is split into ``spark.sql.shuffle.partitions`` parts, fixed by the checkpoint
+    at the first start; since it holds one row per delivery, ``state_partitions``
+    can set a smaller number for this stream alone, in a child session that
+    shares the cluster but not the caller's settings.
     """
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     src = read_bronze_stream(spark, landing_root, "orders", max_files_per_trigger)
     kept = F.col("OrderID").isNotNull() & F.col("CustomerID").isNotNull()
     counts = src.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_read"),
