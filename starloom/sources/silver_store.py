@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str | None = None,
     """
     if overwrite not in ("dynamic", "static"):
         raise ValueError(f"overwrite must be 'dynamic' or 'static', not {overwrite!r}")
-    obs = Observation("silver_write")
+    obs = Observation(f"silver_write_{uuid.uuid4().hex}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if batch_id is not None:
         body = counted.drop("batch_id")
