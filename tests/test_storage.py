@@ -159,3 +159,15 @@ def test_static_overwrite_replaces_every_batch(spark, odd, layout):
     one = clean(bronze.where(F.col("batch_id") == ids[0]), "products", None, NOW)
     write_batch(one, layout.silver("products"), overwrite="static")
     assert batch_ids(read_silver(spark, layout, "products")) == [ids[0]]
+
+
+def test_land_delivery_mints_id_and_refuses_a_second_upload(spark, odd, tmp_path):
+    from starloom.schemas import ENTITIES
+    from starloom.sources.csv import land_delivery
+    bronze = {e: read_bronze(spark, odd, e).where(F.col("batch_id") == "2024-02-01_06-00") for e in ENTITIES}
+    root = str(tmp_path / "landing")
+    bid = land_delivery(spark, bronze, root, "2024-06-01_09-00")
+    assert bid == "2024-06-01_09-00"
+    assert batch_scan(spark, root, "orders", bid).count() == bronze["orders"].count()
+    with pytest.raises(FileExistsError):
+        land_delivery(spark, {"orders": bronze["orders"]}, root, bid)
