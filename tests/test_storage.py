@@ -171,3 +171,14 @@ def test_land_delivery_mints_id_and_refuses_a_second_upload(spark, odd, tmp_path
     assert batch_scan(spark, root, "orders", bid).count() == bronze["orders"].count()
     with pytest.raises(FileExistsError):
         land_delivery(spark, {"orders": bronze["orders"]}, root, bid)
+
+
+def test_backfill_recovers_a_half_written_batch(spark, odd, layout):
+    bronze = read_bronze(spark, odd, "orders")
+    ids = batch_ids(bronze)
+    # A crashed run wrote this batch's partition but never recorded it in the ledger.
+    clean_batch(spark, bronze, "orders", layout, ids[2], NOW)
+    out = backfill_silver(spark, bronze, "orders", layout, NOW)
+    want = bronze.where(F.col("OrderID").isNotNull() & F.col("CustomerID").isNotNull())
+    assert out.count() == want.count()
+    assert out.where(F.col("batch_id") == ids[2]).count() == want.where(F.col("batch_id") == ids[2]).count()

@@ -53,3 +53,13 @@ def test_listing_stream_reads_metadata_only(spark, tmp_path):
     data = [r for r in rows if r["file_path"].endswith(".csv")]
     assert len(data) >= 2 and all(r["n_bytes"] > 0 and isinstance(r["modified_at"], dt.datetime) for r in data)
     assert {r["file_path"].split("batch_id=")[1].split("/")[0] for r in data} == {"2024-02-01_06-00", "2024-03-15_06-00"}
+
+
+def test_restart_without_new_files_adds_nothing(spark, tmp_path):
+    bronze = spark.createDataFrame(ORDERS, BRONZE_BATCH_SCHEMAS["orders"])
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    land_batches(spark, bronze, landing, "orders")
+    for _ in range(3):
+        ingest.ingest_new_files(spark, landing, "orders", f"{out}/silver", f"{out}/ck").awaitTermination()
+    silver = spark.read.schema(SILVER_SCHEMAS["orders"]).parquet(f"{out}/silver")
+    assert silver.count() == clean(bronze, "orders", None, None).count() == 4
