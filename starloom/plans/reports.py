@@ -42,7 +42,9 @@ def revenue_by_payment_method(history: DataFrame) -> DataFrame:
     """Order count, value and value share per payment method text (NULL is a group).
 
     The share divides by the total over all groups with an unpartitioned window
-    over the grouped result, which holds one row per distinct method.
+    over the grouped result, which holds one row per distinct method text, so
+    the single task it runs in sees a handful of rows.  (A scalar subquery for
+    the total would recompute the history merge's reduce side a second time.)
     """
     g = history.groupBy("payment_method").agg(F.count(F.lit(1)).alias("n_orders"), _money_sum())
     total = F.sum("total_amount").over(Window.partitionBy())
