@@ -9,12 +9,12 @@ from starloom.functions.parsing import (
     parse_number,
     trim_text,
 )
-from starloom.functions.keys import surrogate_key
+from starloom.functions.keys import composite_key, surrogate_key
 from starloom.functions.batches import batch_date, extract_batch_id, format_batch_id
 from starloom.functions.synth import draw, line_total, messy_date, messy_price, sometimes_null
 
 __all__ = [
     "is_real_date_text", "normalize_text", "parse_date", "parse_int", "parse_money",
-    "parse_number", "trim_text", "surrogate_key", "batch_date", "extract_batch_id",
+    "parse_number", "trim_text", "surrogate_key", "composite_key", "batch_date", "extract_batch_id",
     "format_batch_id", "draw", "line_total", "messy_date", "messy_price", "sometimes_null",
 ]

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.batches import batch_date
+from starloom.functions.keys import composite_key
 from starloom.functions.parsing import normalize_text, parse_date, parse_money, parse_number
 from starloom.functions.synth import line_total
 from starloom.operators.changes import consecutive_changes
+from starloom.operators.joins import lookup_key
 from starloom.schemas import BRONZE_COLUMNS, NATURAL_KEY
 
 # Required keys of each delivered entity before snake-casing.
@@ -162,15 +164,19 @@ def total_mismatches(silver_orders: DataFrame) -> DataFrame:
 def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Cleaned orders whose customer or product is absent from the same batch.
 
-    Both checks are left joins on (batch_id, id) against the distinct ids of
-    that batch, so a repeated dimension id never multiplies order rows.
+    Both checks are lookups of (batch_id, id) in the distinct ids of that
+    batch, so a repeated dimension id never multiplies order rows, and a hot
+    customer is split across tasks by ``lookup_key``.
     """
-    c = customers.select(F.col("batch_id").alias("__cb"), F.col("customer_id").alias("__cid")).distinct()
-    p = products.select(F.col("batch_id").alias("__pb"), F.col("product_id").alias("__pid")).distinct()
-    j = orders.join(c, (orders["batch_id"] == c["__cb"]) & (orders["customer_id"] == c["__cid"]), "left")
-    j = j.join(p, (j["batch_id"] == p["__pb"]) & (j["product_id"] == p["__pid"]), "left")
-    no_c = F.col("__cid").isNull()
-    no_p = F.col("product_id").isNotNull() & F.col("__pid").isNull()
+    c = (customers.select(composite_key("batch_id", "customer_id").alias("__ck")).distinct()
+         .withColumn("__has_c", F.lit(True)))
+    p = (products.select(composite_key("batch_id", "product_id").alias("__pk")).distinct()
+         .withColumn("__has_p", F.lit(True)))
+    o = orders.withColumns({"__ck": composite_key("batch_id", "customer_id"),
+                            "__pk": composite_key("batch_id", "product_id")})
+    j = lookup_key(lookup_key(o, c, "__ck", "__has_c"), p, "__pk", "__has_p")
+    no_c = F.col("__has_c").isNull()
+    no_p = F.col("product_id").isNotNull() & F.col("__has_p").isNull()
     missing = F.when(no_c & no_p, "both").when(no_c, "customer").when(no_p, "product")
     return (j.where(no_c | no_p)
             .select("batch_id", "order_id", "customer_id", "product_id", missing.alias("missing")))
