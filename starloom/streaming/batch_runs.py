@@ -95,3 +95,17 @@ def watch_and_run(spark: SparkSession, listing: DataFrame, bronze: dict[str, Dat
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """Quality reports of every batch the watcher has run, tagged with the batch id."""
     return spark.read.schema(RUN_SCHEMA).parquet(f"{root}/watch/runs")
+
+
+def watch_landing(spark: SparkSession, landing_root: str, root: str, checkpoint: str,
+                  trigger: str | None = None) -> StreamingQuery:
+    """Watches a landing folder and runs the batch job once per complete batch.
+
+    Arrivals come from the binaryFile listing of the folder (metadata only) and
+    each run reads its batch's CSV files, pruned to the batch folder.
+    """
+    from starloom.sources.csv import batch_scan
+
+    bronze = {e: batch_scan(spark, landing_root, e) for e in ENTITIES}
+    return watch_and_run(spark, listing_stream_from_landing(spark, landing_root), bronze, root,
+                         checkpoint, trigger)

@@ -63,3 +63,28 @@ def test_restart_without_new_files_adds_nothing(spark, tmp_path):
         ingest.ingest_new_files(spark, landing, "orders", f"{out}/silver", f"{out}/ck").awaitTermination()
     silver = spark.read.schema(SILVER_SCHEMAS["orders"]).parquet(f"{out}/silver")
     assert silver.count() == clean(bronze, "orders", None, None).count() == 4
+
+
+def test_watch_landing_runs_each_complete_batch_once(spark, odd, tmp_path):
+    from starloom.sources.csv import land_batch
+    from starloom.sources.tables import read_bronze
+
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "root")
+    first, second = "2024-02-01_06-00", "2024-03-15_06-00"
+    frames = {e: read_bronze(spark, odd, e) for e in ("customers", "products", "orders")}
+
+    def land(entity, bid):
+        land_batch(frames[entity].where(F.col("batch_id") == bid), landing, entity, bid)
+
+    # Wave one: the first batch complete, the second missing its products.
+    for e in ("customers", "products", "orders"):
+        land(e, first)
+    land("customers", second)
+    land("orders", second)
+    batch_runs.watch_landing(spark, landing, root, f"{root}/ck").awaitTermination()
+    assert {r["batch_id"] for r in batch_runs.read_runs(spark, root).collect()} == {first}
+    # Wave two: the products arrive; a restart runs the second batch only.
+    land("products", second)
+    batch_runs.watch_landing(spark, landing, root, f"{root}/ck").awaitTermination()
+    runs = batch_runs.read_runs(spark, root)
+    assert {r["batch_id"]: r["count"] for r in runs.groupBy("batch_id").count().collect()} == {first: 16, second: 16}
