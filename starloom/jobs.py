@@ -94,194 +94,194 @@ def _layout(spark: SparkSession, name: str) -> Layout:
 
 # ---------------------------------------------------------------- reports
 
-def daily_revenue(spark, tables_dir):
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and order value per order date, over the merged order history."""
     return reports.daily_revenue(order_history(spark, tables_dir))
 
 
-def monthly_revenue_by_category(spark, tables_dir):
+def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, units and value per month and product category as delivered."""
     return reports.monthly_revenue_by_category(order_history(spark, tables_dir),
                                                product_current(spark, tables_dir))
 
 
-def revenue_by_payment_method(spark, tables_dir):
+def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, value and share of value per payment method text."""
     return reports.revenue_by_payment_method(order_history(spark, tables_dir))
 
 
-def revenue_by_shipping_city(spark, tables_dir):
+def revenue_by_shipping_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and value per shipping city text as delivered."""
     return reports.revenue_by_shipping_city(order_history(spark, tables_dir))
 
 
-def top_customers_by_revenue(spark, tables_dir):
+def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten customers with the greatest order value, ties by id."""
     return reports.top_customers_by_revenue(order_history(spark, tables_dir))
 
 
-def top_products_by_quantity(spark, tables_dir):
+def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products with the most units ordered, with their current name."""
     return reports.top_products_by_quantity(order_history(spark, tables_dir),
                                             product_current(spark, tables_dir))
 
 
-def status_mix_by_month(spark, tables_dir):
+def status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and value per month and normalised status."""
     return reports.status_mix_by_month(order_history(spark, tables_dir))
 
 
-def customer_order_summary(spark, tables_dir):
+def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: orders, value, first and last order dates."""
     return reports.customer_order_summary(order_history(spark, tables_dir))
 
 
-def customer_cohorts(spark, tables_dir):
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by first-order month, with their activity in each later month."""
     return reports.customer_cohorts(order_history(spark, tables_dir))
 
 
-def new_customers_by_month(spark, tables_dir):
+def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customers counted by signup month."""
     return reports.new_customers_by_month(customer_current(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- audits
 
-def batch_reconciliation(spark, tables_dir):
+def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed, kept by cleaning and dropped, per entity and batch."""
     return audits.batch_reconciliation(read_all_bronze(spark, tables_dir))
 
 
-def null_key_report(spark, tables_dir):
+def null_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL required keys per entity, batch and column, before cleaning drops them."""
     return audits.null_key_report(read_all_bronze(spark, tables_dir))
 
 
-def duplicate_rows(spark, tables_dir):
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows per entity and delivered batch."""
     return audits.duplicate_rows(read_all_bronze(spark, tables_dir))
 
 
-def duplicate_keys(spark, tables_dir):
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Natural keys repeated within one batch of cleaned data, per entity."""
     return audits.duplicate_keys({e: silver_all(spark, tables_dir, e) for e in ENTITIES})
 
 
-def status_spellings(spark, tables_dir):
+def status_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order status texts with the normalised status and row counts."""
     return audits.status_spellings(read_bronze(spark, tables_dir, "orders"))
 
 
-def category_spellings(spark, tables_dir):
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw product category texts with the category they would merge into."""
     return audits.category_spellings(read_bronze(spark, tables_dir, "products"))
 
 
-def unparsed_order_dates(spark, tables_dir):
+def unparsed_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-date texts that neither accepted format reads, with counts."""
     return audits.unparsed_order_dates(read_bronze(spark, tables_dir, "orders"))
 
 
-def unparsed_prices(spark, tables_dir):
+def unparsed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price texts unreadable after removing rupee signs and commas, with counts."""
     return audits.unparsed_prices(read_bronze(spark, tables_dir, "products"))
 
 
-def strict_scan_orders(spark, tables_dir):
+def strict_scan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per orders batch: rows a typed strict scan would reject, and a verdict."""
     return audits.strict_scan_report(read_bronze(spark, tables_dir, "orders"))
 
 
-def total_mismatches(spark, tables_dir):
+def total_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned orders whose total is missing or differs from quantity x unit price."""
     return audits.total_mismatches(silver_all(spark, tables_dir, "orders"))
 
 
-def orphan_orders(spark, tables_dir):
+def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned orders whose customer or product is absent from the same batch."""
     return audits.orphan_orders(*(silver_all(spark, tables_dir, e)
                                   for e in ("orders", "customers", "products")))
 
 
-def late_orders(spark, tables_dir):
+def late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders first delivered in a batch after the one covering their order date."""
     return audits.late_orders(silver_all(spark, tables_dir, "orders"))
 
 
-def order_status_transitions(spark, tables_dir):
+def order_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes of each order between the batches that delivered it."""
     return audits.order_status_transitions(silver_all(spark, tables_dir, "orders"))
 
 
-def customer_attribute_changes(spark, tables_dir):
+def customer_attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Email and city changes of each customer between consecutive snapshots."""
     return audits.customer_attribute_changes(silver_all(spark, tables_dir, "customers"))
 
 
-def product_price_changes(spark, tables_dir):
+def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes of each product between the batches that priced it."""
     return audits.product_price_changes(silver_all(spark, tables_dir, "products"))
 
 
-def conflicting_customer_rows(spark, tables_dir):
+def conflicting_customer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers delivered more than once in a batch with differing values."""
     return audits.conflicting_customer_rows(silver_all(spark, tables_dir, "customers"))
 
 
-def shared_emails(spark, tables_dir):
+def shared_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised emails held by more than one current customer, with their ids."""
     return audits.shared_emails(customer_current(spark, tables_dir))
 
 
-def login_before_signup(spark, tables_dir):
+def login_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customers whose last login precedes their signup."""
     return audits.login_before_signup(customer_current(spark, tables_dir))
 
 
-def _quarantine(spark, tables_dir, entity):
+def _quarantine(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     layout = _layout(spark, f"quarantine-{entity}")
     return quarantine_and_clean(spark, read_bronze(spark, tables_dir, entity), entity, layout)
 
 
-def quarantine_orders(spark, tables_dir):
+def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns every orders row cleaning drops or cannot parse, with reasons."""
     return _quarantine(spark, tables_dir, "orders")
 
 
-def quarantine_customers(spark, tables_dir):
+def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns customers rows without an id or with unreadable dates."""
     return _quarantine(spark, tables_dir, "customers")
 
 
-def quarantine_products(spark, tables_dir):
+def quarantine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns products rows without an id or with unreadable price or stock."""
     return _quarantine(spark, tables_dir, "products")
 
 
 # ---------------------------------------------------------------- listing
 
-def batch_files(spark, tables_dir):
+def batch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed object with its entity, batch id and whether it is batch data."""
     return lst.batch_files(read_listing(spark, tables_dir))
 
 
-def batch_manifest(spark, tables_dir):
+def batch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes per batch and entity, and whether all three entities arrived."""
     return lst.batch_manifest(read_listing(spark, tables_dir))
 
 
-def landing_delays(spark, tables_dir):
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch and entity: data files and upload times against the batch time."""
     return lst.landing_delays(read_listing(spark, tables_dir))
 
 
-def latest_batch(spark, tables_dir):
+def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch to process: the greatest batch id among order folders."""
     return lst.latest_batch(read_listing(spark, tables_dir))
 
 
-def land_batch(spark, tables_dir):
+def land_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands every delivered batch as header CSV and reports rows per entity and batch."""
     root = job_root(spark, "landing")
     parts = []
@@ -294,58 +294,58 @@ def land_batch(spark, tables_dir):
 
 # ---------------------------------------------------------------- Silver
 
-def _silver_latest(spark, tables_dir, entity):
+def _silver_latest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     layout = _layout(spark, f"silver-{entity}")
     bid = latest_order_batch(spark, tables_dir)
     clean_batch(spark, read_bronze(spark, tables_dir, entity), entity, layout, bid)
     return read_silver(spark, layout, entity, bid)
 
 
-def silver_orders(spark, tables_dir):
+def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans the latest orders batch into its Silver partition and returns it."""
     return _silver_latest(spark, tables_dir, "orders")
 
 
-def silver_customers(spark, tables_dir):
+def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans the latest batch's customers into their Silver partition and returns them."""
     return _silver_latest(spark, tables_dir, "customers")
 
 
-def silver_products(spark, tables_dir):
+def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans the latest batch's products into their Silver partition and returns them."""
     return _silver_latest(spark, tables_dir, "products")
 
 
-def replay_silver_orders(spark, tables_dir, batch_id: str = REPLAY_BATCH):
+def replay_silver_orders(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH) -> DataFrame:
     """Re-cleans one named orders batch, replacing only its Silver partition."""
     layout = _layout(spark, "replay-silver-orders")
     clean_batch(spark, read_bronze(spark, tables_dir, "orders"), "orders", layout, batch_id)
     return read_silver(spark, layout, "orders", batch_id)
 
 
-def _backfill(spark, tables_dir, entity):
+def _backfill(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     layout = _layout(spark, f"backfill-{entity}")
     return backfill_silver(spark, read_bronze(spark, tables_dir, entity), entity, layout)
 
 
-def backfill_silver_orders(spark, tables_dir):
+def backfill_silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans every orders batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "orders")
 
 
-def backfill_silver_customers(spark, tables_dir):
+def backfill_silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans every customers batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "customers")
 
 
-def backfill_silver_products(spark, tables_dir):
+def backfill_silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleans every products batch into Silver, resuming where a stopped run left off."""
     return _backfill(spark, tables_dir, "products")
 
 
 # ---------------------------------------------------------------- Raw and staging
 
-def _raw_loaded(spark, tables_dir, entities, name):
+def _raw_loaded(spark: SparkSession, tables_dir: str, entities: list[str], name: str) -> Layout:
     layout = Layout(job_root(spark, name), raw_ns=f"raw_{name.replace('-', '_')}")
 
     def one(e):
@@ -356,90 +356,90 @@ def _raw_loaded(spark, tables_dir, entities, name):
     return layout
 
 
-def load_raw_orders(spark, tables_dir):
+def load_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfills and loads every orders batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["orders"], "load-orders")
     return read_raw(spark, layout, "orders")
 
 
-def load_raw_customers(spark, tables_dir):
+def load_raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfills and loads every customers batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["customers"], "load-customers")
     return read_raw(spark, layout, "customers")
 
 
-def load_raw_products(spark, tables_dir):
+def load_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfills and loads every products batch into the Raw table by column name."""
     layout = _raw_loaded(spark, tables_dir, ["products"], "load-products")
     return read_raw(spark, layout, "products")
 
 
-def raw_row_counts(spark, tables_dir):
+def raw_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One labelled row count per Raw table after loading every batch."""
     layout = _raw_loaded(spark, tables_dir, list(ENTITIES), "raw-counts")
     return row_count_report({e: read_raw(spark, layout, e) for e in ENTITIES})
 
 
-def _stg(spark, tables_dir, entity):
+def _stg(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     layout = _raw_loaded(spark, tables_dir, [entity], f"stg-{entity}")
     return materialize_view(staging.STAGING_MODELS[entity](read_raw(spark, layout, entity)),
                             f"stg_{entity}_all")
 
 
-def stg_customers(spark, tables_dir):
+def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised Raw customers of every batch, published as a view."""
     return _stg(spark, tables_dir, "customers")
 
 
-def stg_products(spark, tables_dir):
+def stg_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised Raw products of every batch, published as a view."""
     return _stg(spark, tables_dir, "products")
 
 
-def stg_orders(spark, tables_dir):
+def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardised Raw orders of every batch, published as a view."""
     return _stg(spark, tables_dir, "orders")
 
 
 # ---------------------------------------------------------------- Gold
 
-def _gold(spark, name, df):
+def _gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     layout = _layout(spark, f"gold-{name}")
     return materialize_table(df, f"{layout.marts_ns}.{name}", layout.gold_location(name))
 
 
-def dim_customers(spark, tables_dir):
+def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the customer dimension of the latest batch."""
     return _gold(spark, "dim_customers", star_schema_latest(spark, tables_dir)["dim_customers"])
 
 
-def dim_products(spark, tables_dir):
+def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the product dimension of the latest batch."""
     return _gold(spark, "dim_products", star_schema_latest(spark, tables_dir)["dim_products"])
 
 
-def _published_latest(spark, tables_dir, name):
+def _published_latest(spark: SparkSession, tables_dir: str, name: str) -> dict[str, DataFrame]:
     now = pinned_now()
     stg = staged_batch(spark, tables_dir, latest_order_batch(spark, tables_dir), now)
     return publish_star_schema(stg, _layout(spark, name), now)
 
 
-def fact_orders(spark, tables_dir):
+def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order fact of the latest batch; its dimensions are derived in the same plan."""
     return _gold(spark, "fact_orders", star_schema_latest(spark, tables_dir)["fact_orders"])
 
 
-def complete_orders(spark, tables_dir):
+def complete_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest order fact limited to rows with a shipping city and a payment method."""
     return ops_complete_orders(star_schema_latest(spark, tables_dir)["fact_orders"])
 
 
-def quality_report(spark, tables_dir):
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 checks on the star schema of the latest batch, run on the stored tables."""
     return checks_report(_published_latest(spark, tables_dir, "gold-checks"))
 
 
-def batch_quality_trend(spark, tables_dir):
+def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 checks for every complete batch, evaluated together in one pass."""
     from starloom.operators.quality import quality_report_by
     now = pinned_now()
@@ -456,28 +456,28 @@ def batch_quality_trend(spark, tables_dir):
     return quality_report_by(star, "batch_id", complete)
 
 
-def _upsert_current(spark, tables_dir, entity):
+def _upsert_current(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     path = f"{job_root(spark, f'current-{entity}')}/{entity}"
     upsert_into(spark, silver_all(spark, tables_dir, entity), path, NATURAL_KEY[entity])
     return read_current(spark, path, SILVER_SCHEMAS[entity])
 
 
-def merge_order_history(spark, tables_dir):
+def merge_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts every orders batch into the stored order history and returns it."""
     return _upsert_current(spark, tables_dir, "orders")
 
 
-def merge_customer_current(spark, tables_dir):
+def merge_customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts every customers snapshot into the stored current table and returns it."""
     return _upsert_current(spark, tables_dir, "customers")
 
 
-def merge_product_current(spark, tables_dir):
+def merge_product_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts every products snapshot into the stored current table and returns it."""
     return _upsert_current(spark, tables_dir, "products")
 
 
-def fact_orders_history(spark, tables_dir):
+def fact_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns an order fact over the history and current dimensions."""
     f = marts.fact_orders_history(order_history(spark, tables_dir),
                                   customer_current(spark, tables_dir),
@@ -485,37 +485,37 @@ def fact_orders_history(spark, tables_dir):
     return _gold(spark, "fact_orders_history", f)
 
 
-def run_batch(spark, tables_dir, batch_id: str | None = None):
+def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
     """Takes one batch (default: the latest) from Bronze to Gold and returns its checks."""
     layout = _layout(spark, "run-batch")
     return run_pipeline(spark, read_all_bronze(spark, tables_dir), read_listing(spark, tables_dir),
                         layout, batch_id)
 
 
-def replay_batch(spark, tables_dir, batch_id: str = REPLAY_BATCH):
+def replay_batch(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH) -> DataFrame:
     """Reprocesses one named batch end to end and returns its quality report."""
     return run_batch(spark, tables_dir, batch_id)
 
 
 # ---------------------------------------------------------------- generated data
 
-def _distinct_ids(spark, tables_dir, entity, col):
+def _distinct_ids(spark: SparkSession, tables_dir: str, entity: str, col: str) -> int:
     return read_bronze(spark, tables_dir, entity).agg(F.count_distinct(col)).first()[0]
 
 
-def generate_customers(spark, tables_dir):
+def generate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generates as many customers as the deliveries hold, with messy login dates."""
     n = _distinct_ids(spark, tables_dir, "customers", "CustomerID")
     return synth.generate_customers(spark, n, SEED, date(2025, 1, 2))
 
 
-def generate_products(spark, tables_dir):
+def generate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generates as many products as the deliveries hold, with rupee-marked prices."""
     n = _distinct_ids(spark, tables_dir, "products", "ProductID")
     return synth.generate_products(spark, n, SEED)
 
 
-def generate_orders(spark, tables_dir):
+def generate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generates as many orders as the deliveries hold, keyed to generated ids."""
     n = _distinct_ids(spark, tables_dir, "orders", "OrderID")
     nc = _distinct_ids(spark, tables_dir, "customers", "CustomerID")
@@ -523,7 +523,7 @@ def generate_orders(spark, tables_dir):
     return synth.generate_orders(spark, n, nc, np_, date(2024, 1, 1), date(2024, 12, 31), SEED)
 
 
-def render_messy_dates(spark, tables_dir):
+def render_messy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each history order date as mixed delivered date text."""
     h = order_history(spark, tables_dir)
     return h.select("order_id", "order_date",
@@ -531,7 +531,7 @@ def render_messy_dates(spark, tables_dir):
                     .alias("OrderDate"))
 
 
-def render_messy_prices(spark, tables_dir):
+def render_messy_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each current product price as rupee-marked delivered text."""
     p = product_current(spark, tables_dir)
     return p.select("product_id", "price",
