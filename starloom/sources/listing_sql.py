@@ -1,7 +1,7 @@
 """DuckDB statements of the listing reports, used to test the Spark plans."""
 
 _FILES = """SELECT file_path,
-       NULLIF(regexp_extract(file_path, '(?:^|/)raw/([^/]+)/', 1), '') AS entity,
+       NULLIF(regexp_extract(file_path, '(?:^|/)raw/([^/]+)', 1), '') AS entity,
        NULLIF(regexp_extract(file_path, 'batch_id=([^/]*)', 1), '') AS batch_id,
        n_bytes, modified_at FROM landed_files"""
 

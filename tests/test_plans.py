@@ -57,3 +57,20 @@ def test_relationship_check_finds_orphans(spark, sf001):
     _, want = duckdb_rows(sf001, "SELECT count(*) FROM orders WHERE o_orderkey NOT IN "
                                  "(SELECT l_orderkey FROM lineitem)")
     assert got == want[0][0] > 0
+
+
+def test_listing_edge_paths(spark):
+    from starloom.sources.listing import batch_files
+    # Made-up object keys covering the odd shapes a listing can hold.
+    paths = ["raw/orders/_SUCCESS", "raw/x.csv", "raw/orders/batch_id=/o.csv",
+             "s3a://b/raw/products/batch_id=2024-9-1_6-0/p.csv", "raw/customers/batch_id=b1/c.csv.bak"]
+    listing = spark.createDataFrame([(p, 1, None) for p in paths],
+                                    "file_path string, n_bytes bigint, modified_at timestamp")
+    got = {r["file_path"]: (r["entity"], r["batch_id"], r["is_data"]) for r in batch_files(listing).collect()}
+    assert got == {
+        "raw/orders/_SUCCESS": ("orders", None, False),
+        "raw/x.csv": ("x.csv", None, False),
+        "raw/orders/batch_id=/o.csv": ("orders", None, False),
+        "s3a://b/raw/products/batch_id=2024-9-1_6-0/p.csv": ("products", "2024-9-1_6-0", True),
+        "raw/customers/batch_id=b1/c.csv.bak": ("customers", "b1", False),
+    }
