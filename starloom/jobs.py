@@ -178,6 +178,11 @@ def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.category_spellings(read_bronze(spark, tables_dir, "products"))
 
 
+def payment_method_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw payment method texts with the method they would merge into and their rows."""
+    return audits.payment_method_spellings(read_bronze(spark, tables_dir, "orders"))
+
+
 def unparsed_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-date texts that neither accepted format reads, with counts."""
     return audits.unparsed_order_dates(read_bronze(spark, tables_dir, "orders"))

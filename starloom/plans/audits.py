@@ -90,11 +90,16 @@ def duplicate_keys(silver: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def spellings(df: DataFrame, column: str, raw_name: str, norm_name: str) -> DataFrame:
+    """Each raw text of a column, compared exactly (NULL is one group), with the
+    trimmed lower-case form it would merge into and its row count."""
+    return (df.groupBy(F.col(column).alias(raw_name)).agg(F.count(F.lit(1)).alias("n_rows"))
+            .select(raw_name, normalize_text(raw_name).alias(norm_name), "n_rows"))
+
+
 def status_spellings(orders: DataFrame) -> DataFrame:
-    """Each raw status text, compared exactly, with its normalised status and rows."""
-    return (orders.groupBy(F.col("Status").alias("raw_status"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select("raw_status", normalize_text("raw_status").alias("status"), "n_rows"))
+    """Each raw status text with the normalised status and its rows."""
+    return spellings(orders, "Status", "raw_status", "status")
 
 
 def category_spellings(products: DataFrame) -> DataFrame:
@@ -103,9 +108,12 @@ def category_spellings(products: DataFrame) -> DataFrame:
     Reports keep categories as delivered, so case and spacing split groups;
     this shows which spellings would merge and how many rows each holds.
     """
-    return (products.groupBy(F.col("Category").alias("raw_category"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select("raw_category", normalize_text("raw_category").alias("category"), "n_rows"))
+    return spellings(products, "Category", "raw_category", "category")
+
+
+def payment_method_spellings(orders: DataFrame) -> DataFrame:
+    """Raw payment method texts with the normalised method they would merge into."""
+    return spellings(orders, "PaymentMethod", "raw_payment_method", "payment_method")
 
 
 def unparsed_order_dates(orders: DataFrame) -> DataFrame:

@@ -74,6 +74,10 @@ CATEGORY_SPELLINGS_SQL = f"""
 SELECT Category AS raw_category, {sql_norm('Category')} AS category, count(*) AS n_rows
 FROM bronze_products GROUP BY Category"""
 
+PAYMENT_METHOD_SPELLINGS_SQL = f"""
+SELECT PaymentMethod AS raw_payment_method, {sql_norm('PaymentMethod')} AS payment_method, count(*) AS n_rows
+FROM bronze_orders GROUP BY PaymentMethod"""
+
 UNPARSED_ORDER_DATES_SQL = f"""
 SELECT OrderDate AS order_date_text, count(*) AS n_rows FROM bronze_orders
 WHERE OrderDate IS NOT NULL AND {sql_date('OrderDate')} IS NULL GROUP BY OrderDate"""

@@ -19,6 +19,7 @@ KEYS = {
     "batch_reconciliation": ["entity", "batch_id"],
     "status_spellings": ["raw_status"],
     "category_spellings": ["raw_category"],
+    "payment_method_spellings": ["raw_payment_method"],
     "unparsed_order_dates": ["order_date_text"],
     "unparsed_prices": ["price_text"],
     "null_key_report": ["entity", "batch_id", "column_name"],

@@ -56,6 +56,7 @@ CASES = {
     "latest_batch": (jobs.latest_batch, listing_sql.LATEST_BATCH_SQL),
     "landing_delays": (jobs.landing_delays, listing_sql.LANDING_DELAYS_SQL),
     "category_spellings": (jobs.category_spellings, audits_sql.CATEGORY_SPELLINGS_SQL),
+    "payment_method_spellings": (jobs.payment_method_spellings, audits_sql.PAYMENT_METHOD_SPELLINGS_SQL),
 }
 
 # Jobs that write to storage are slower; they are checked on the odd tables only.
