@@ -22,7 +22,8 @@ DEFAULT_POLL = "30 seconds"
 
 
 def _trigger(writer, trigger: str | None):
-    """``None`` runs until caught up (availableNow); otherwise a processing-time poll."""
+    """``None`` runs until caught up (availableNow); otherwise a processing-time poll
+    such as ``DEFAULT_POLL``."""
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
