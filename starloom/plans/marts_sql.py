@@ -63,3 +63,57 @@ RAW_ROW_COUNTS_SQL = """
 SELECT 'customers' AS table_name, count(*) AS row_count FROM bronze_customers WHERE CustomerID IS NOT NULL
 UNION ALL SELECT 'products', count(*) FROM bronze_products WHERE ProductID IS NOT NULL
 UNION ALL SELECT 'orders', count(*) FROM bronze_orders WHERE OrderID IS NOT NULL AND CustomerID IS NOT NULL"""
+
+
+def _trend_sql() -> str:
+    from starloom.sources.listing_sql import BATCH_MANIFEST_SQL
+
+    checks = [
+        ("dim_customers", "customer_key", "unique"), ("dim_customers", "customer_key", "not_null"),
+        ("dim_customers", "customer_id", "unique"), ("dim_customers", "customer_id", "not_null"),
+        ("dim_customers", "email", "not_null"), ("dim_products", "product_key", "unique"),
+        ("dim_products", "product_key", "not_null"), ("dim_products", "product_id", "unique"),
+        ("dim_products", "product_id", "not_null"), ("fact_orders", "order_key", "unique"),
+        ("fact_orders", "order_key", "not_null"), ("fact_orders", "customer_key", "not_null"),
+        ("fact_orders", "customer_key", "relationships"), ("fact_orders", "product_key", "not_null"),
+        ("fact_orders", "product_key", "relationships"), ("fact_orders", "total_amount", "not_null"),
+    ]
+    tables = {"dim_customers": "dc", "dim_products": "dp", "fact_orders": "f"}
+    parts = []
+    for model, col, check in checks:
+        t = tables[model]
+        label = f"'{model}' AS model, '{col}' AS column_name, '{check}' AS check_name"
+        if check == "not_null":
+            parts.append(f"SELECT batch_id, {label}, count(*) FILTER (WHERE {col} IS NULL) AS failures "
+                         f"FROM {t} GROUP BY batch_id")
+        elif check == "unique":
+            parts.append(f"SELECT batch_id, {label}, count(*) AS failures FROM (SELECT batch_id, {col} "
+                         f"FROM {t} WHERE {col} IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY batch_id")
+        else:
+            parent = "dc" if col == "customer_key" else "dp"
+            parts.append(f"SELECT batch_id, {label}, count(*) AS failures FROM f WHERE {col} IS NOT NULL "
+                         f"AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.batch_id = f.batch_id "
+                         f"AND p.{col} = f.{col}) GROUP BY batch_id")
+    grid = ", ".join(f"('{m}', '{c}', '{k}')" for m, c, k in checks)
+    union = "\n  UNION ALL ".join(parts)
+    return f"""WITH {SILVER_ORDERS_CTE},
+{SILVER_CUSTOMERS_CTE},
+{SILVER_PRODUCTS_CTE},
+complete AS (SELECT DISTINCT batch_id FROM ({BATCH_MANIFEST_SQL}) WHERE complete),
+dc AS (SELECT batch_id, md5(customer_id) AS customer_key, customer_id, {sql_norm('email')} AS email
+       FROM silver_customers),
+dp AS (SELECT batch_id, md5(product_id) AS product_key, product_id FROM silver_products),
+f AS (SELECT o.batch_id, md5(o.order_id) AS order_key, c.customer_key, p.product_key, o.total_amount
+      FROM silver_orders o
+      LEFT JOIN dc c ON o.batch_id = c.batch_id AND o.customer_id = c.customer_id
+      LEFT JOIN dp p ON o.batch_id = p.batch_id AND o.product_id = p.product_id),
+found AS (
+  {union}),
+grid AS (SELECT b.batch_id, k.model, k.column_name, k.check_name
+         FROM complete b, (VALUES {grid}) k(model, column_name, check_name))
+SELECT g.batch_id, g.model, g.column_name, g.check_name,
+       coalesce(found.failures, 0)::BIGINT AS failures, coalesce(found.failures, 0) = 0 AS passed
+FROM grid g LEFT JOIN found USING (batch_id, model, column_name, check_name)"""
+
+
+BATCH_QUALITY_TREND_SQL = _trend_sql()

@@ -47,6 +47,7 @@ CASES = {
     "shared_emails": (jobs.shared_emails, audits_sql.SHARED_EMAILS_SQL),
     "login_before_signup": (jobs.login_before_signup, audits_sql.LOGIN_BEFORE_SIGNUP_SQL),
     "quality_report": (jobs.quality_report, marts_sql.QUALITY_REPORT_SQL),
+    "batch_quality_trend": (jobs.batch_quality_trend, marts_sql.BATCH_QUALITY_TREND_SQL),
     "run_batch": (jobs.run_batch, marts_sql.QUALITY_REPORT_SQL),
     "replay_batch": (jobs.replay_batch, marts_sql.REPLAY_BATCH_SQL),
     "land_batch": (jobs.land_batch, marts_sql.LAND_BATCH_SQL),
