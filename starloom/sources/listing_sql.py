@@ -3,7 +3,7 @@
 _FILES = """SELECT file_path,
        NULLIF(regexp_extract(file_path, '(?:^|/)raw/([^/]+)', 1), '') AS entity,
        NULLIF(regexp_extract(file_path, 'batch_id=([^/]*)', 1), '') AS batch_id,
-       n_bytes, modified_at FROM landed_files"""
+       n_bytes, modified_at AT TIME ZONE 'UTC' AS modified_at FROM landed_files"""
 
 BATCH_FILES_SQL = f"""
 SELECT file_path, entity, batch_id, (batch_id IS NOT NULL AND suffix(file_path, '.csv')) AS is_data,
@@ -27,5 +27,5 @@ SELECT batch_id, entity, count(*) AS n_files, min(modified_at) AS first_modified
        max(modified_at) AS last_modified_at,
        floor(date_diff('second', CASE WHEN regexp_full_match(batch_id, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_[0-9]{{2}}-[0-9]{{2}}')
                        THEN try_strptime(batch_id, '%Y-%m-%d_%H-%M')::TIMESTAMP END,
-                       max(modified_at)::TIMESTAMP) / 60)::BIGINT AS minutes_after_batch
+                       max(modified_at)) / 60)::BIGINT AS minutes_after_batch
 FROM ({BATCH_FILES_SQL}) WHERE is_data GROUP BY batch_id, entity"""
