@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation, no cartesian products, pruning and pushdown."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.operators.quality import check_relationship
@@ -74,3 +75,15 @@ def test_listing_edge_paths(spark):
         "s3a://b/raw/products/batch_id=2024-9-1_6-0/p.csv": ("products", "2024-9-1_6-0", True),
         "raw/customers/batch_id=b1/c.csv.bak": ("customers", "b1", False),
     }
+
+
+def test_batch_scan_reads_only_its_folder(spark, odd, tmp_path):
+    from starloom.sources.csv import batch_scan, land_batches
+    landing = str(tmp_path / "landing")
+    land_batches(spark, read_bronze(spark, odd, "products"), landing, "products")
+    one = batch_scan(spark, landing, "products", "2024-06-15_06-30")
+    files = one.inputFiles()
+    assert files and all("batch_id=2024-06-15_06-30" in f for f in files)
+    assert one.select("batch_id").distinct().collect()[0][0] == "2024-06-15_06-30"
+    every = batch_scan(spark, landing, "products")
+    assert every.where(F.col("batch_id") == "2024-06-15_06-30").count() == one.count()
