@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.synth import draw, messy_date, messy_price
 from starloom.operators.quality import quality_report as checks_report
-from starloom.operators.quality import row_count_report
+from starloom.operators.quality import quality_report_by, row_count_report
 from starloom.operators.rows import complete_orders as ops_complete_orders
 from starloom.plans import audits, history, marts, reports, staging
 from starloom.plans.pipeline import (
@@ -446,7 +446,6 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 checks for every complete batch, evaluated together in one pass."""
-    from starloom.operators.quality import quality_report_by
     now = pinned_now()
     stg = {e: staging.STAGING_MODELS[e](staging.to_raw(silver_all(spark, tables_dir, e), e))
            for e in ENTITIES}

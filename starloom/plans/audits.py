@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.batches import batch_date
 from starloom.functions.keys import composite_key
-from starloom.functions.parsing import normalize_text, parse_date, parse_money, parse_number
+from starloom.functions.parsing import normalize_text, parse_date, parse_int, parse_money, parse_number
 from starloom.functions.synth import line_total
 from starloom.operators.changes import consecutive_changes
 from starloom.operators.joins import lookup_key
@@ -135,7 +135,6 @@ def strict_scan_report(orders: DataFrame) -> DataFrame:
     def bad(c, parser):
         return F.col(c).isNotNull() & parser(F.col(c)).isNull()
 
-    from starloom.functions.parsing import parse_int
     malformed = bad("Quantity", parse_int) | bad("UnitPrice", parse_number) | bad("TotalAmount", parse_number)
     return (orders.groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(malformed).alias("n_malformed"))
