@@ -82,3 +82,28 @@ def test_snake_case_collision(spark):
     df = spark.createDataFrame([(1, 2)], "OrderID int, order_id int")
     with pytest.raises(ValueError):
         snake_case_columns(df)
+
+
+def test_batch_id_helpers(spark):
+    from starloom.functions import batch_date, extract_batch_id, format_batch_id
+    assert one(spark, dt.datetime(2024, 6, 1, 9, 5), format_batch_id, "timestamp") == "2024-06-01_09-05"
+    assert one(spark, "raw/orders/batch_id=2024-06-01_09-00/o.csv", extract_batch_id) == "2024-06-01_09-00"
+    assert one(spark, "raw/orders/batch_id=/o.csv", extract_batch_id) is None
+    assert one(spark, "raw/orders/manual_fix/o.csv", extract_batch_id) is None
+    assert one(spark, "2024-06-01_09-00", batch_date) == dt.date(2024, 6, 1)
+
+
+def test_composite_key(spark):
+    from starloom.functions import composite_key
+    df = spark.createDataFrame([("b", "x"), ("b", None), ("b\u0001x", None)], "a string, c string")
+    keys = [r[0] for r in df.select(composite_key("a", "c")).collect()]
+    assert keys[0] == "b\u0001x" and keys[1] is None and keys[2] is None
+
+
+def test_balanced_draws_are_balanced_and_stable(spark):
+    from starloom.functions.synth import spread
+    a = spark.range(0, 9000, 1, 1).select(spread(42, "status", F.col("id"), 9, 6).alias("v"))
+    b = spark.range(0, 9000, 1, 7).select(spread(42, "status", F.col("id"), 9, 6).alias("v"))
+    assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+    counts = [r["count"] for r in a.groupBy("v").count().collect()]
+    assert len(counts) == 9 and max(counts) - min(counts) <= 20
