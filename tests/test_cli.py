@@ -12,3 +12,9 @@ def test_runs_a_job(spark, odd, tmp_path, capsys):
     out = str(tmp_path / "out")
     assert main(["status_spellings", odd, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_replays_a_named_batch(spark, odd, tmp_path):
+    out = str(tmp_path / "report")
+    assert main(["replay_batch", odd, "--batch-id", "2024-06-15_06-30", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 16
