@@ -87,3 +87,12 @@ def test_batch_scan_reads_only_its_folder(spark, odd, tmp_path):
     assert one.select("batch_id").distinct().collect()[0][0] == "2024-06-15_06-30"
     every = batch_scan(spark, landing, "products")
     assert every.where(F.col("batch_id") == "2024-06-15_06-30").count() == one.count()
+
+
+def test_fact_plan_prunes_and_broadcasts_small_dimensions(spark, sf001):
+    fact = jobs.star_schema_latest(spark, sf001)["fact_orders"]
+    fact.write.format("noop").mode("overwrite").save()
+    plan = _plan(fact)
+    assert "BroadcastHashJoin" in plan
+    assert "ReadSchema: struct<CustomerID:string,batch_id:string>" in plan
+    assert "ReadSchema: struct<ProductID:string,batch_id:string>" in plan
