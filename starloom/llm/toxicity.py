@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.llm.words import PUNCTUATION, find_words, hash_spans, slices, utf8
 
 # Labelled texts used for training at most; more add nothing to a model of this size.
-MAX_TRAINING_TEXTS = 10_000
+MAX_TRAINING_TEXTS = 5_000
 # Bytes at the start of a word that stand for its stem.
 STEM_BYTES = (4, 5, 6)
 
