@@ -1,22 +1,25 @@
 """Current tables keyed by a natural id, stored as Parquet hash-bucketed by that id.
 
-An upsert reads only the buckets its keys fall into, merges them with the
-incoming rows (the latest batch wins, then the greatest row) and replaces just
-those buckets with dynamic partition overwrite.  The merge is associative and
-idempotent, so batches can be upserted one by one, all at once, late, or again.
+An upsert reads only the buckets its keys fall into, merges them with the incoming rows (the
+latest batch wins, then the greatest row) and writes the merged buckets to a new folder.  A
+small manifest, published last, names the folder of every bucket and the number of buckets.
+Readers follow the newest manifest, so a run that stops half-way leaves the table as it was.
+The merge is associative and idempotent: batches can come one by one, all at once, late or again.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.latest import latest_per_key, upsert_latest
-from starloom.sources.fs import path_exists
+from starloom.sources.fs import names_in, publish_text, read_text
 
-# Default number of hash buckets.  Size it to the table (about 1 GB per bucket):
-# more buckets narrow the rewrite of each upsert and spread the write over more tasks.
+# Number of hash buckets of a new table.  More buckets narrow what an upsert rewrites.
 DEFAULT_BUCKETS = 64
 
 
@@ -25,37 +28,42 @@ def bucket_of(key: str, n_buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
-def stored_schema(schema: T.StructType) -> T.StructType:
-    """A current table's schema plus its bucket column."""
-    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """The number of the newest manifest (0: none) and its content."""
+    last = max((int(n.removesuffix(".json")) for n in names_in(spark, f"{path}/manifests")
+                if n.endswith(".json")), default=0)
+    return last, json.loads(read_text(spark, f"{path}/manifests/{last}.json")) if last else {}
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{f}/bucket={b}" for b, f in folders.items()])
 
 
 def upsert_into(spark: SparkSession, incoming: DataFrame, path: str, key: str,
                 n_buckets: int = DEFAULT_BUCKETS) -> None:
     """Upserts rows into the current table at ``path``, keyed by ``key``.
 
-    Incoming rows are first reduced to one per key.  When the table exists, the
-    touched buckets are read and merged; the merged rows are checkpointed to the
-    shared checkpoint folder before the overwrite, so the write never reads the
-    files it replaces and a lost executor can recompute from the checkpoint.
+    ``n_buckets`` counts for a new table only; afterwards the table keeps its number.  Two
+    upserts at the same time cannot both publish: the later one fails and can be run again.
+    Folders that no manifest names any more stay until they are cleaned up from outside.
     """
-    cols = incoming.columns
-    batch = latest_per_key(incoming, key).withColumn("bucket", bucket_of(key, n_buckets))
-    if not path_exists(spark, path):
-        merged = batch
-    else:
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = (spark.read.schema(stored_schema(incoming.schema)).parquet(path)
-                   .where(F.col("bucket").isin(touched)).select(*cols))
-        merged = (upsert_latest(current, batch.select(*cols), key)
-                  .withColumn("bucket", bucket_of(key, n_buckets)).checkpoint(eager=True))
-    # One writer per bucket: without it every task would write a file into every bucket.
-    (merged.repartition(n_buckets, "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    last, manifest = _manifest(spark, path)
+    n_buckets = manifest.get("buckets", n_buckets)
+    folders = manifest.get("folders", {})
+    batch = latest_per_key(incoming, key)
+    touched = [str(r[0]) for r in batch.select(bucket_of(key, n_buckets)).distinct().collect()]
+    if not touched:
+        return
+    current = _read(spark, path, incoming.schema, {b: folders[b] for b in touched if b in folders})
+    merged = upsert_latest(current, batch, key).withColumn("bucket", bucket_of(key, n_buckets))
+    folder = f"data-{uuid.uuid4().hex}"
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+    publish_text(spark, f"{path}/manifests/{last + 1}.json",
+                 json.dumps({"buckets": n_buckets, "folders": folders | dict.fromkeys(touched, folder)}))
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored current table without its bucket column."""
-    return spark.read.schema(stored_schema(schema)).parquet(path).select(*schema.fieldNames())
+    """The stored current table."""
+    return _read(spark, path, schema, _manifest(spark, path)[1].get("folders", {}))
