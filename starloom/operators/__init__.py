@@ -1,6 +1,6 @@
 """DataFrame -> DataFrame operators shared by every model."""
 
-from starloom.operators.columns import project, snake_case_columns, to_snake_case
+from starloom.operators.columns import snake_case_columns, to_snake_case
 from starloom.operators.rows import complete_orders, require_keys, stamp_batch, stamp_dimension
 from starloom.operators.joins import lookup_key
 from starloom.operators.latest import latest_per_key, upsert_latest
@@ -17,7 +17,7 @@ from starloom.operators.quality import (
 )
 
 __all__ = [
-    "project", "snake_case_columns", "to_snake_case", "complete_orders", "require_keys",
+    "snake_case_columns", "to_snake_case", "complete_orders", "require_keys",
     "stamp_batch", "stamp_dimension", "lookup_key", "latest_per_key", "upsert_latest",
     "consecutive_changes", "STANDARD_CHECKS", "Check", "check_not_null",
     "check_relationship", "check_unique", "quality_report", "row_count", "row_count_report",

@@ -1,25 +1,23 @@
-"""Column naming and projection."""
+"""Column naming."""
 
 from __future__ import annotations
 
-import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# The two renaming patterns of the snake-case rule: a capitalised word that is not first,
-# and a capital that follows a lower-case letter or a digit.
-_WORD = re.compile(r"(.)([A-Z][a-z]+)")
-_HUMP = re.compile(r"([a-z0-9])([A-Z])")
 
 
 def to_snake_case(name: str) -> str:
     """``CustomerID`` -> ``customer_id``, ``HTTPStatus`` -> ``http_status``.
 
-    An underscore goes before a capitalised word that is not first and between
-    a lower-case letter or digit and a capital; the result is lower-cased.
+    A capital begins a new word if a lower-case letter follows it, or if a lower-case letter
+    or a digit comes before it.
     """
-    return _HUMP.sub(r"\1_\2", _WORD.sub(r"\1_\2", name)).lower()
+    words = ""
+    for before, letter, after in zip(" " + name, name, name[1:] + " "):
+        begins = letter in ascii_uppercase and (after in ascii_lowercase or before in ascii_lowercase + digits)
+        words += f"_{letter}" if begins and words else letter
+    return words.lower()
 
 
 def snake_case_columns(df: DataFrame) -> DataFrame:
@@ -28,10 +26,3 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     if len(set(names)) != len(names):
         raise ValueError(f"snake-cased column names collide: {names}")
     return df.toDF(*names)
-
-
-def project(df: DataFrame, *cols, **aliased) -> DataFrame:
-    """Selects columns in order; keyword arguments add aliased expressions."""
-    exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
-    exprs += [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in aliased.items()]
-    return df.select(*exprs)

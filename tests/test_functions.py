@@ -72,7 +72,7 @@ def test_multi_column_key_never_collides(spark):
     assert keys[0] != keys[1]
 
 
-@pytest.mark.parametrize("name,snake", [("CustomerID", "customer_id"), ("LastLoginDate", "last_login_date"),
+@pytest.mark.parametrize("name,snake", [("CustomerID", "customer_id"), ("HTTPStatus2Code", "http_status2_code"), ("ABC", "abc"), ("aB1C", "a_b1_c"), ("", ""), ("LastLoginDate", "last_login_date"),
                                         ("HTTPStatus", "http_status"), ("order_id", "order_id")])
 def test_snake_case(name, snake):
     assert to_snake_case(name) == snake
