@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from starloom import jobs
+from starloom.session import configure
 
 
 def available() -> dict:
@@ -54,8 +55,7 @@ def main(argv=None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         p.error("give a job name from --list and the tables folder")
-    spark = (SparkSession.builder.appName(f"starloom-{args.job}")
-             .config("spark.sql.session.timeZone", "UTC").getOrCreate())
+    spark = configure(SparkSession.builder.appName(f"starloom-{args.job}")).getOrCreate()
     kwargs = {"batch_id": args.batch_id} if args.batch_id else {}
     df = registry[args.job](spark, args.tables_dir, **kwargs)
     if args.out:

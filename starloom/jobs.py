@@ -535,9 +535,9 @@ def render_messy_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .alias("OrderDate"))
 
 
-def render_messy_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def render_price_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes each current product price as rupee-marked delivered text."""
     p = product_current(spark, tables_dir)
     return p.select("product_id", "price",
                     messy_price("price", draw(SEED, "price_rupee", F.col("product_id"), 2))
-                    .alias("Price"))
+                    .alias("price_text"))

@@ -189,28 +189,10 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
             .select("batch_id", "order_id", "customer_id", "product_id", missing.alias("missing")))
 
 
-# Largest batch sequence that is broadcast to every task; beyond it a shuffle join is used.
-BROADCAST_BATCHES = 100_000
-
-
 def batch_sequence(df: DataFrame) -> DataFrame:
-    """Each batch id with the one before it, as a small frame of one row per delivery.
-
-    At most ``BROADCAST_BATCHES + 1`` distinct ids are collected (one row per
-    delivery reaches the driver); within the bound the sequence is built from
-    them and marked for broadcast, so joining it never shuffles the large side
-    by batch id, which would put a whole batch in one task.  Beyond the bound it
-    stays a distributed frame.
-    """
+    """Each batch id with the one before it: one row per delivery."""
     ids = df.select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
-    few = [r[0] for r in ids.limit(BROADCAST_BATCHES + 1).collect()]
-    if len(few) <= BROADCAST_BATCHES:
-        rows = sorted(few)
-        pairs = [(b, rows[i - 1] if i else None) for i, b in enumerate(rows)]
-        spark = df.sparkSession
-        return F.broadcast(spark.createDataFrame(pairs, "batch_id string, previous_batch_id string"))
-    return ids.select("batch_id", F.lag("batch_id").over(Window.orderBy("batch_id"))
-                      .alias("previous_batch_id"))
+    return ids.withColumn("previous_batch_id", F.lag("batch_id").over(Window.orderBy("batch_id")))
 
 
 def late_orders(silver_orders: DataFrame) -> DataFrame:

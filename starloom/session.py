@@ -1,38 +1,22 @@
-"""Session settings sized for the data a job reads.
+"""Session settings that the plans rely on.
 
-Spark's defaults suit neither a laptop nor a thousand executors.  These
-helpers size shuffle and file partitions from the input size so that each task
-handles a bounded amount of data, and turn on the adaptive features the
-plans rely on: runtime broadcast of small sides, coalescing of small shuffle
-partitions and splitting of skewed join partitions (a hot key such as a
-guest-checkout customer can hold a large share of all orders).
+Adaptive execution broadcasts small sides at run time, merges small shuffle partitions and
+splits the partition of a hot key (a guest-checkout customer can hold a large share of all
+orders).  Times are read and written as UTC.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-MIB = 1024 * 1024
-# Target bytes per task: large enough to amortise scheduling, small enough to fit in memory.
-TARGET_PARTITION_BYTES = 128 * MIB
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
 
 
-def recommended_conf(input_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
-    """Settings for a job over ``input_bytes`` of input on ``cores`` executor cores."""
-    shuffle = max(cores, min(100_000, -(-input_bytes // target_bytes)))
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
-        "spark.sql.shuffle.partitions": str(shuffle),
-        "spark.sql.files.maxPartitionBytes": str(target_bytes),
-        "spark.sql.session.timeZone": "UTC",
-    }
-
-
-def configure(builder: SparkSession.Builder, input_bytes: int, cores: int) -> SparkSession.Builder:
-    """Applies ``recommended_conf`` to a session builder."""
-    for k, v in recommended_conf(input_bytes, cores).items():
-        builder = builder.config(k, v)
-    return builder
+def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Applies the settings to a session builder."""
+    return builder.config(map=SETTINGS)

@@ -58,7 +58,7 @@ def test_orders_clean_back_and_point_at_generated_ids(spark):
     assert o.select("Status").distinct().count() == 9
 
 
-def test_render_laws(spark, odd):
+def test_render_laws(spark, odd, tmp_path):
     d = jobs.render_messy_dates(spark, odd)
     assert d.where(F.col("order_date").isNull() != F.col("OrderDate").isNull()).count() == 0
     assert d.where(F.col("order_date").isNull()).count() > 0
@@ -66,8 +66,8 @@ def test_render_laws(spark, odd):
     assert back.where(~F.col("order_date").eqNullSafe(F.col("b"))).count() == 0
     nonnull = d.where(F.col("OrderDate").isNotNull())
     assert abs(_rate(nonnull, F.col("OrderDate").contains("/")) - 0.5) < 0.05
-    # The output names price and Price differ only in case; rename by position.
-    p = jobs.render_messy_prices(spark, odd).toDF("product_id", "price", "price_text")
+    p = jobs.render_price_texts(spark, odd)
+    p.write.parquet(str(tmp_path / "prices"))
     assert p.where(F.col("price").isNull() != F.col("price_text").isNull()).count() == 0
     back = p.select("price", parse_money("price_text").alias("b"))
     assert back.where(~F.col("price").eqNullSafe(F.col("b"))).count() == 0

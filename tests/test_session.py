@@ -1,11 +1,12 @@
-"""Session sizing grows with the input."""
+"""Settings reach the session builder."""
 
-from starloom.session import MIB, recommended_conf
+from starloom.session import SETTINGS, configure
 
 
-def test_partitions_scale_with_input():
-    small = recommended_conf(10 * MIB, 8)
-    big = recommended_conf(100 * 1024**4, 8000)
-    assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100_000
-    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+class _Builder:
+    def config(self, map):
+        return map
+
+
+def test_settings_are_applied():
+    assert configure(_Builder()) == SETTINGS
