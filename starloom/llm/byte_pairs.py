@@ -26,7 +26,7 @@ from starloom.llm.words import slices
 # The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces that a task remembers, for the texts still to come; beyond that it starts anew.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 300_000
 
 _PART_CHARS = 1 << 20
 _SPACES = re.compile(r"\s\s")
@@ -181,7 +181,7 @@ def encode(spark: SparkSession, text: Column | str, ranks: dict[bytes, int],
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
         for part in texts:
-            rows = [row for few in slices(part, 8 << 20)
+            rows = [row for few in slices(part)
                     for row in encoder.encode([t or "" for t in few.to_pylist()])]
             ends = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
