@@ -103,7 +103,7 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None =
             .select(F.col("path").alias("leaf"), "epochs", F.col("slice").alias("end"), "last"))
     row = F.struct(*columns)
     taken = (docs.select(row.alias("row"), path.alias("path"), order.alias("order")).withColumn("slice", slice_of)
-             .join(cuts, F.col("path") == F.col("leaf"))
+             .join(F.broadcast(cuts), F.col("path") == F.col("leaf"))  # one row per leaf of the tree
              .withColumn("more", F.expr("`end` is not null and (slice < `end` or (slice = `end` and order <= last))").cast("int")))
     copies = F.col("epochs") + F.coalesce("more", F.lit(0))
     return (taken.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
