@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import queries, repeats, simhash, toxicity
-from starloom.sources.tables import job_root, read_table
+from starloom.sources.tables import job_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each stage's rows are kept in the cluster's shared checkpoint folder.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_texts(spark, sf_dir, "documents")
     root = job_root(spark, "corpus")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")

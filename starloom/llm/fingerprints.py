@@ -52,6 +52,20 @@ def likeness_of(a: str | None, b: str | None) -> float:
     return len(a & b) / min(len(a), len(b))
 
 
+def compare(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprints of several texts (``fingerprints``) and the likeness of the first to each of
+    the others (``likeness``), made in one pass so that a task needs one Python process."""
+    def made(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for texts in columns:
+            prints = [sketch(part) for part in texts]
+            rows = [{"fingerprints": own, "likeness": [likeness_of(own[0], other) for other in own[1:]]}
+                    for own in zip(*prints)]
+            yield pa.array(rows, pa.struct([("fingerprints", pa.list_(pa.string())),
+                                            ("likeness", pa.list_(pa.float64()))]))
+
+    return F.arrow_udf(made, "fingerprints array<string>, likeness array<double>")(text, *others)
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a text column; equal texts have equal fingerprints."""
     def sketches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -19,6 +19,14 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The share of tokens that each language gets; sources share by what they hold.
 LANGUAGE_WEIGHTS = {("all", "en"): 0.55, ("all", "de"): 0.15, ("all", "fr"): 0.15, ("all", "es"): 0.15}
 MAX_EPOCHS = 2
+BATCH_ROWS = 1_000
+
+
+def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of texts.  Spark hands rows to Python in batches sized for short rows; texts can
+    be long, so the session's batches are made smaller."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return read_table(spark, tables_dir, name)
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:
@@ -33,13 +41,13 @@ def fold(column: str, folds: int) -> Column:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.FactorizationMachine:
     """Trained on the labelled documents outside fold 0 of 5."""
-    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
-    return toxicity.fit(read_table(spark, tables_dir, "documents"), labels)
+    labels = read_texts(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    return toxicity.fit(read_texts(spark, tables_dir, "documents"), labels)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, from a model that has not seen the held-out fold."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_texts(spark, tables_dir, "documents")
     score = toxicity.toxicity("text", toxicity_model(spark, tables_dir))
     return (docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
@@ -48,28 +56,25 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_edits(edits: DataFrame) -> DataFrame:
     """Fingerprints of ``text`` and ``edited_text``, and the likeness of the first to the
     second and to that of ``next_text``."""
-    made = edits.select(
+    made = fingerprints.compare("text", "edited_text", "next_text")
+    return edits.select(
         "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.fingerprint("text").alias("fingerprint"),
-        fingerprints.fingerprint("edited_text").alias("edited_fingerprint"),
-        fingerprints.fingerprint("next_text").alias("next_fingerprint"))
-    return made.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), made.alias("made")).select(
+        "doc_id", "n_chars", "edited_sha256", F.col("made.fingerprints")[0].alias("fingerprint"),
+        F.col("made.fingerprints")[1].alias("edited_fingerprint"),
+        F.col("made.likeness")[0].alias("near_edited"), F.col("made.likeness")[1].alias("near_next"))
 
 
 def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document earlier documents have in runs of 13, and a digest of the rest."""
-    done = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    done = repeats.remove_repeats(read_texts(spark, tables_dir, "documents"))
     return done.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash of every document and the smallest id in its group of near-duplicates."""
     job_root(spark, "near-duplicates")
-    done = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), max_bits=4, shingle_words=4)
+    done = simhash.near_duplicates(read_texts(spark, tables_dir, "documents"), max_bits=4, shingle_words=4)
     return done.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -95,25 +100,25 @@ def token_digests(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
-    return token_digests(spark, read_table(spark, tables_dir, "documents"))
+    return token_digests(spark, read_texts(spark, tables_dir, "documents"))
 
 
 def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors found for each vector whose id is divisible by 50."""
-    vectors = read_table(spark, tables_dir, "embeddings")
+    vectors = read_texts(spark, tables_dir, "embeddings")
     return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), neighbours.fit(vectors), k=5)
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
-    pages = read_table(spark, tables_dir, "pages")
+    pages = read_texts(spark, tables_dir, "pages")
     return (pages.select("page_id", "url", page_text.extract("html").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, from a model that has not seen fold 1 of 3."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_texts(spark, tables_dir, "documents")
     held_out = fold("doc_id", 3) == 1
     found = language.identify("text", language.fit(docs.where(~held_out)))
     return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
@@ -128,7 +133,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id, language, source and epoch of every document that the mixture takes."""
-    return mix_documents(read_table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
+    return mix_documents(read_texts(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:

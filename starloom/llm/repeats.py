@@ -41,6 +41,18 @@ def windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return text, place, hash_shingles(words, window)[at] if len(at) else anchors, anchors
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Puts small batches together; the more texts are seen at once, the fewer windows go on."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= _READ_BYTES:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _rows(bucket, key, doc_id, place, hashes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket, pa.int32()), pa.array(key, pa.binary()), pa.array(doc_id, pa.binary()),
@@ -72,7 +84,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     buckets = max(64, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             at = 0
             for part in slices(batch["text"], _READ_BYTES):
                 keys, ids = (batch[c].slice(at, len(part)).to_numpy() for c in ("key", "doc"))

@@ -30,4 +30,6 @@ def test_columns(docs_of, none_of):
         assert by_text.setdefault(r.text, r.f) == r.f
     assert by_text[None] == by_text[""] == "" and by_text["one"] != ""
     assert docs.select(fingerprints.likeness(fingerprints.fingerprint("text"), fingerprints.fingerprint("text")).alias("x")).where("x <> 1").count() == 0
+    made = docs.select("text", fingerprints.fingerprint("text").alias("f"), fingerprints.compare("text", "lang").alias("c")).collect()
+    assert all(r.c.fingerprints[0] == r.f and r.c.likeness == [fingerprints.likeness_of(*r.c.fingerprints)] for r in made)
     assert none_of.select(fingerprints.fingerprint("text")).count() == 0
