@@ -29,6 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_REMEMBERED = 300_000
 
 _PART_CHARS = 1 << 20
+# Bytes of text that are encoded together; their words and places are in memory at once.
+_SLICE_BYTES = 1 << 20
 _SPACES = re.compile(r"\s\s")
 
 
@@ -181,7 +183,7 @@ def encode(spark: SparkSession, text: Column | str, ranks: dict[bytes, int],
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
         for part in texts:
-            rows = [row for few in slices(part)
+            rows = [row for few in slices(part, _SLICE_BYTES)
                     for row in encoder.encode([t or "" for t in few.to_pylist()])]
             ends = np.cumsum([0, *map(len, rows)]) // 4
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
