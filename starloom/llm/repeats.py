@@ -31,8 +31,9 @@ def windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.nd
     """For every window: its text, its first word there, its hash and its anchor's hash."""
     words, first = hash_words(texts)
     counts = np.maximum(np.diff(first) - window + 1, 0)
-    text = np.repeat(np.arange(len(texts)), counts)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+    place = np.arange(len(text), dtype=np.int32)
+    place -= np.repeat((np.cumsum(counts) - counts).astype(np.int32), counts)
     at = first[text] + place
     seeds = hash_shingles(words, min(SEED_WORDS, window))
     anchors = seeds[at]
