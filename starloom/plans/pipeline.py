@@ -136,7 +136,7 @@ def backfill_silver(spark: SparkSession, bronze: DataFrame, entity: str, layout:
     if missing:
         ts = pinned_now(now)
         todo = bronze.where(F.col("batch_id").isin(missing))
-        write_batch(clean(todo, entity, None, ts), layout.silver(entity))
+        write_batch(clean(todo, entity, None, ts), layout.silver(entity), covered=missing)
         counts = (read_silver(spark, layout, entity).where(F.col("batch_id").isin(missing))
                   .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")))
         present = {r["batch_id"]: r["rows"] for r in counts.collect()}
@@ -150,17 +150,13 @@ def quarantine_and_clean(spark: SparkSession, bronze: DataFrame, entity: str, la
     """Sets aside problem rows in a quarantine table while clean rows flow on to Silver.
 
     The quarantine (delivered text unchanged, with reasons) is written partitioned
-    by batch, replacing only the batches it holds; the Silver backfill runs side
-    by side, so a quarantined row never holds back the clean ones.
+    by batch, replacing the batches that were delivered: one whose rows have all been
+    corrected is emptied.  The Silver backfill runs side by side, so a quarantined row never holds back the clean ones.
     """
     rows = quarantine(bronze, entity)
     path = layout.quarantine(entity)
 
-    def write_quarantine():
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-
-    in_parallel(write_quarantine, lambda: backfill_silver(spark, bronze, entity, layout, now))
+    in_parallel(lambda: write_batch(rows, path, covered=batch_ids(bronze)), lambda: backfill_silver(spark, bronze, entity, layout, now))
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -179,14 +175,17 @@ def read_raw(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
 
 def load_raw(spark: SparkSession, layout: Layout, entity: str,
              batches: list[str] | None = None) -> DataFrame:
-    """Loads Silver batches into the Raw table by column name, each replacing its batch."""
+    """Loads Silver batches (default: all) into the Raw table by column name.
+
+    Each replaces its batch; a batch that Silver no longer has any rows of is emptied.
+    """
     table = ensure_raw_table(spark, layout, entity)
     silver = read_silver(spark, layout, entity)
     if batches is None:
         load_by_name(spark, silver, table)
-    else:
-        for b in batches:
-            load_by_name(spark, silver.where(F.col("batch_id") == b), table, b)
+        batches = sorted(set(batch_ids(spark.table(table))) - set(batch_ids(silver)))  # emptied since
+    for b in batches:
+        load_by_name(spark, silver.where(F.col("batch_id") == b), table, b)
     spark.catalog.refreshTable(table)
     return read_raw(spark, layout, entity)
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.fs import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +23,15 @@ def partition_dir(path: str, batch_id: str) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: str | None = None,
-                overwrite: str = "dynamic") -> int:
+                overwrite: str = "dynamic", covered: Collection[str] = ()) -> int:
     """Writes Silver partitioned by batch and returns the rows written.
 
     With a batch id, the frame is that batch and replaces exactly its partition
     folder, also when it is empty; other batches are untouched.  Without one,
     every batch in the frame replaces its own partition (``dynamic``), or, with
     ``overwrite='static'``, the whole Silver folder is replaced by the frame.
-    The row count is observed during the write, not by a second scan.
+    ``covered`` names the batches that the frame speaks for: those without rows in
+    it are emptied if they were stored before.  The row count is observed during the write, not by a second scan.
     """
     if overwrite not in ("dynamic", "static"):
         raise ValueError(f"overwrite must be 'dynamic' or 'static', not {overwrite!r}")
@@ -38,13 +41,27 @@ def write_batch(df: DataFrame, path: str, batch_id: str | None = None,
         body = counted.drop("batch_id")
         body.write.mode("overwrite").parquet(partition_dir(path, batch_id))
     else:
+        stored = _stored_batches(df.sparkSession, path, covered)
         (counted.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
          .partitionBy("batch_id").parquet(path))
+        for b in sorted(stored - _batches_of(df, stored)):
+            df.where(F.lit(False)).drop("batch_id").write.mode("overwrite").parquet(partition_dir(path, b))
     n = int(obs.get.get("rows", 0))
     log.info("wrote %d rows to %s (batch %s)", n, path, batch_id)
     return n
 
 
+def _batches_of(df: DataFrame, wanted: Collection[str]) -> set[str]:
+    """Those of the wanted batches that have rows; one row per delivery reaches the driver."""
+    if not wanted:
+        return set()
+    return {r[0] for r in df.where(F.col("batch_id").isin(*wanted)).select("batch_id").distinct().collect()}
+
+
+def _stored_batches(spark: SparkSession, path: str, wanted: Collection[str]) -> set[str]:
+    return {b for b in wanted if path_exists(spark, partition_dir(path, b))}
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  merge_schema: bool = False) -> DataFrame:
     """All Parquet under a prefix; a declared schema keeps ``batch_id`` as text."""

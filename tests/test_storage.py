@@ -182,3 +182,49 @@ def test_backfill_recovers_a_half_written_batch(spark, odd, layout):
     want = bronze.where(F.col("OrderID").isNotNull() & F.col("CustomerID").isNotNull())
     assert out.count() == want.count()
     assert out.where(F.col("batch_id") == ids[2]).count() == want.where(F.col("batch_id") == ids[2]).count()
+
+
+def test_emptied_batches_leave_no_old_rows(spark, odd, layout):
+    from starloom.sources.silver_store import write_batch
+    silver = backfill_silver(spark, read_bronze(spark, odd, "products"), "products", layout, NOW)
+    load_raw(spark, layout, "products")
+    ids = batch_ids(silver)
+    # The first batch turns out to hold nothing, the second is not spoken for.
+    rest = spark.createDataFrame(silver.where(F.col("batch_id").isin(ids[2:])).collect(), silver.schema)
+    write_batch(rest, layout.silver("products"), covered=[ids[0], *ids[2:]])
+    assert batch_ids(read_silver(spark, layout, "products")) == ids[1:]
+    assert batch_ids(load_raw(spark, layout, "products")) == ids[1:]
+
+
+def test_corrected_rows_leave_the_quarantine(spark, odd, layout):
+    from starloom.plans.pipeline import quarantine_and_clean
+    bronze = read_bronze(spark, odd, "products")
+    first = quarantine_and_clean(spark, bronze, "products", layout, NOW)
+    assert first.count() > 0
+    fixed = bronze.withColumn("Price", F.lit("10.5")).withColumn("ProductID", F.lit("PROD_0001"))
+    fixed = fixed.withColumn("StockQuantity", F.lit("1"))
+    assert quarantine_and_clean(spark, fixed, "products", layout, NOW).count() == 0
+
+
+@pytest.mark.parametrize("price, good", [("1e3", True), (" 12.5 ", True), ("12d", False), ("NaN", False), ("0x1p3", False)])
+def test_strict_scan_reads_numbers_as_the_report_does(spark, tmp_path, price, good):
+    from starloom.plans.audits import strict_scan_report
+    from starloom.schemas import ORDERS_TYPED_SCHEMA
+    path = str(tmp_path / "o" / "o.csv")
+    _write_csv(path, ",".join(ORDERS_TYPED_SCHEMA.fieldNames())
+               + f"\nORD_1,CUST_1,PROD_1,2024-01-01,2,{price},21.0,shipped,UPI,Pune\n")
+    report = strict_scan_report(csv_scan(spark, path, BRONZE_SCHEMAS["orders"]).withColumn("batch_id", F.lit("b")))
+    assert report.first()["passed"] == good
+    if good:
+        assert csv_scan_strict(spark, path, ORDERS_TYPED_SCHEMA).first()["UnitPrice"] == float(price)
+    else:
+        with pytest.raises(Exception, match="malformed UnitPrice"):
+            validate_full_width(csv_scan_strict(spark, path, ORDERS_TYPED_SCHEMA))
+
+
+def test_landed_text_keeps_its_line_breaks(spark, tmp_path):
+    names = BRONZE_SCHEMAS["products"].fieldNames()
+    row = {n: "x" for n in names} | {"ProductName": 'two\nlines, "quoted"', "batch_id": "2024-01-01_00-00"}
+    bronze = spark.createDataFrame([tuple(row.values())], list(row))
+    back = land_batches(spark, bronze, str(tmp_path / "landing"), "products")
+    assert [r.asDict() for r in back.select(*row).collect()] == [row]
