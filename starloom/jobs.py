@@ -3,13 +3,14 @@
 The folder holds ``bronze_customers``, ``bronze_products``, ``bronze_orders``
 (every field as delivered text, plus the delivering ``batch_id``) and
 ``landed_files`` (the listing of the Bronze object store), one Parquet table
-each.  Jobs that write keep their outputs in a fresh folder under the session's
-shared checkpoint folder (see ``job_root``) and return what they wrote, read
-back.  All other jobs are lazy DataFrames over the tables.
+each.  Jobs that write return what they wrote, read back.  They keep it under
+``root``, where later runs find and update it; without one, each run has a fresh folder
+under the session's shared checkpoint folder (see ``job_root``).  All other jobs are lazy DataFrames over the tables.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ from starloom.schemas import ENTITIES, NATURAL_KEY, SILVER_SCHEMAS
 from starloom.sources import listing as lst
 from starloom.sources import synth
 from starloom.sources.catalog import materialize_table, materialize_view
-from starloom.sources.csv import land_batches
+from starloom.sources.csv import batch_scan, land_batches
 from starloom.sources.current_store import read_current, upsert_into
 from starloom.sources.tables import job_root, read_all_bronze, read_bronze, read_listing
 
@@ -88,8 +89,8 @@ def star_schema_latest(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
     return marts.star_schema(staged_batch(spark, tables_dir, latest_order_batch(spark, tables_dir), now), now)
 
 
-def _layout(spark: SparkSession, name: str) -> Layout:
-    return Layout(job_root(spark, name))
+def _layout(spark: SparkSession, name: str, root: str | None = None) -> Layout:
+    return Layout(root.rstrip("/") if root else job_root(spark, name))
 
 
 # ---------------------------------------------------------------- reports
@@ -244,24 +245,24 @@ def login_before_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.login_before_signup(customer_current(spark, tables_dir))
 
 
-def _quarantine(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    layout = _layout(spark, f"quarantine-{entity}")
+def _quarantine(spark: SparkSession, tables_dir: str, entity: str, root: str | None = None) -> DataFrame:
+    layout = _layout(spark, f"quarantine-{entity}", root)
     return quarantine_and_clean(spark, read_bronze(spark, tables_dir, entity), entity, layout)
 
 
-def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Writes and returns every orders row cleaning drops or cannot parse, with reasons."""
-    return _quarantine(spark, tables_dir, "orders")
+    return _quarantine(spark, tables_dir, "orders", root)
 
 
-def quarantine_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Writes and returns customers rows without an id or with unreadable dates."""
-    return _quarantine(spark, tables_dir, "customers")
+    return _quarantine(spark, tables_dir, "customers", root)
 
 
-def quarantine_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Writes and returns products rows without an id or with unreadable price or stock."""
-    return _quarantine(spark, tables_dir, "products")
+    return _quarantine(spark, tables_dir, "products", root)
 
 
 # ---------------------------------------------------------------- listing
@@ -299,59 +300,63 @@ def land_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- Silver
 
-def _silver_latest(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    layout = _layout(spark, f"silver-{entity}")
+def _silver_latest(spark: SparkSession, tables_dir: str, entity: str, root: str | None = None) -> DataFrame:
+    layout = _layout(spark, f"silver-{entity}", root)
     bid = latest_order_batch(spark, tables_dir)
     clean_batch(spark, read_bronze(spark, tables_dir, entity), entity, layout, bid)
     return read_silver(spark, layout, entity, bid)
 
 
-def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans the latest orders batch into its Silver partition and returns it."""
-    return _silver_latest(spark, tables_dir, "orders")
+    return _silver_latest(spark, tables_dir, "orders", root)
 
 
-def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans the latest batch's customers into their Silver partition and returns them."""
-    return _silver_latest(spark, tables_dir, "customers")
+    return _silver_latest(spark, tables_dir, "customers", root)
 
 
-def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans the latest batch's products into their Silver partition and returns them."""
-    return _silver_latest(spark, tables_dir, "products")
+    return _silver_latest(spark, tables_dir, "products", root)
 
 
-def replay_silver_orders(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH) -> DataFrame:
+def replay_silver_orders(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH,
+                         root: str | None = None) -> DataFrame:
     """Re-cleans one named orders batch, replacing only its Silver partition."""
-    layout = _layout(spark, "replay-silver-orders")
+    layout = _layout(spark, "replay-silver-orders", root)
     clean_batch(spark, read_bronze(spark, tables_dir, "orders"), "orders", layout, batch_id)
     return read_silver(spark, layout, "orders", batch_id)
 
 
-def _backfill(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    layout = _layout(spark, f"backfill-{entity}")
+def _backfill(spark: SparkSession, tables_dir: str, entity: str, root: str | None = None) -> DataFrame:
+    layout = _layout(spark, f"backfill-{entity}", root)
     return backfill_silver(spark, read_bronze(spark, tables_dir, entity), entity, layout)
 
 
-def backfill_silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_silver_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans every orders batch into Silver, resuming where a stopped run left off."""
-    return _backfill(spark, tables_dir, "orders")
+    return _backfill(spark, tables_dir, "orders", root)
 
 
-def backfill_silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_silver_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans every customers batch into Silver, resuming where a stopped run left off."""
-    return _backfill(spark, tables_dir, "customers")
+    return _backfill(spark, tables_dir, "customers", root)
 
 
-def backfill_silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_silver_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Cleans every products batch into Silver, resuming where a stopped run left off."""
-    return _backfill(spark, tables_dir, "products")
+    return _backfill(spark, tables_dir, "products", root)
 
 
 # ---------------------------------------------------------------- Raw and staging
 
-def _raw_loaded(spark: SparkSession, tables_dir: str, entities: list[str], name: str) -> Layout:
-    layout = Layout(job_root(spark, name), raw_ns=f"raw_{name.replace('-', '_')}")
+def _raw_loaded(spark: SparkSession, tables_dir: str, entities: list[str], name: str,
+                root: str | None = None) -> Layout:
+    layout = _layout(spark, name, root)
+    if root is None:  # a table of this run alone
+        layout = replace(layout, raw_ns=f"raw_{name.replace('-', '_')}")
 
     def one(e):
         backfill_silver(spark, read_bronze(spark, tables_dir, e), e, layout)
@@ -361,21 +366,21 @@ def _raw_loaded(spark: SparkSession, tables_dir: str, entities: list[str], name:
     return layout
 
 
-def load_raw_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_raw_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Backfills and loads every orders batch into the Raw table by column name."""
-    layout = _raw_loaded(spark, tables_dir, ["orders"], "load-orders")
+    layout = _raw_loaded(spark, tables_dir, ["orders"], "load-orders", root)
     return read_raw(spark, layout, "orders")
 
 
-def load_raw_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_raw_customers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Backfills and loads every customers batch into the Raw table by column name."""
-    layout = _raw_loaded(spark, tables_dir, ["customers"], "load-customers")
+    layout = _raw_loaded(spark, tables_dir, ["customers"], "load-customers", root)
     return read_raw(spark, layout, "customers")
 
 
-def load_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_raw_products(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Backfills and loads every products batch into the Raw table by column name."""
-    layout = _raw_loaded(spark, tables_dir, ["products"], "load-products")
+    layout = _raw_loaded(spark, tables_dir, ["products"], "load-products", root)
     return read_raw(spark, layout, "products")
 
 
@@ -460,25 +465,25 @@ def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report_by(star, "batch_id", complete)
 
 
-def _upsert_current(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
-    path = f"{job_root(spark, f'current-{entity}')}/{entity}"
+def _upsert_current(spark: SparkSession, tables_dir: str, entity: str, root: str | None = None) -> DataFrame:
+    path = f"{_layout(spark, f'current-{entity}', root).root}/current/{entity}"
     upsert_into(spark, silver_all(spark, tables_dir, entity), path, NATURAL_KEY[entity])
     return read_current(spark, path, SILVER_SCHEMAS[entity])
 
 
-def merge_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_order_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Upserts every orders batch into the stored order history and returns it."""
-    return _upsert_current(spark, tables_dir, "orders")
+    return _upsert_current(spark, tables_dir, "orders", root)
 
 
-def merge_customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_customer_current(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Upserts every customers snapshot into the stored current table and returns it."""
-    return _upsert_current(spark, tables_dir, "customers")
+    return _upsert_current(spark, tables_dir, "customers", root)
 
 
-def merge_product_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_product_current(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Upserts every products snapshot into the stored current table and returns it."""
-    return _upsert_current(spark, tables_dir, "products")
+    return _upsert_current(spark, tables_dir, "products", root)
 
 
 def fact_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,16 +494,24 @@ def fact_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold(spark, "fact_orders_history", f)
 
 
-def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Takes one batch (default: the latest) from Bronze to Gold and returns its checks."""
-    layout = _layout(spark, "run-batch")
-    return run_pipeline(spark, read_all_bronze(spark, tables_dir), read_listing(spark, tables_dir),
-                        layout, batch_id)
+def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
+              root: str | None = None, landed: bool = False, strict: bool = False) -> DataFrame:
+    """Takes one batch (default: the latest) from Bronze to Gold and returns its checks.
 
+    With ``landed``, the folder holds landed CSV files instead of tables.  With ``strict``,
+    a batch whose orders hold malformed numbers is refused before anything is written.
+    """
+    if landed:
+        bronze, listing = {e: batch_scan(spark, tables_dir, e) for e in ENTITIES}, lst.list_files(spark, tables_dir)
+    else:
+        bronze, listing = read_all_bronze(spark, tables_dir), read_listing(spark, tables_dir)
+    return run_pipeline(spark, bronze, listing, _layout(spark, "run-batch", root), batch_id, strict=strict)
 
-def replay_batch(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH) -> DataFrame:
+
+def replay_batch(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BATCH,
+                 root: str | None = None, landed: bool = False, strict: bool = False) -> DataFrame:
     """Reprocesses one named batch end to end and returns its quality report."""
-    return run_batch(spark, tables_dir, batch_id)
+    return run_batch(spark, tables_dir, batch_id, root, landed, strict)
 
 
 # ---------------------------------------------------------------- generated data

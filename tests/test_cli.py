@@ -1,5 +1,7 @@
 """The command-line entry lists and runs jobs."""
 
+import pytest
+
 from starloom.__main__ import available, main
 
 
@@ -18,3 +20,8 @@ def test_replays_a_named_batch(spark, odd, tmp_path):
     out = str(tmp_path / "report")
     assert main(["replay_batch", odd, "--batch-id", "2024-06-15_06-30", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 16
+
+
+def test_refuses_an_option_that_the_job_does_not_take(odd):
+    with pytest.raises(SystemExit):
+        main(["daily_revenue", odd, "--strict"])
