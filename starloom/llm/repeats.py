@@ -24,7 +24,7 @@ from starloom.llm.words import hash_shingles, hash_words, slices
 WINDOW_WORDS = 13
 SEED_WORDS = 5
 # Bytes of text whose windows a task looks at together.
-_READ_BYTES = 16 << 20
+_READ_BYTES = 4 << 20
 
 
 def windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
