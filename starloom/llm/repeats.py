@@ -131,7 +131,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     return (docs.select("key", "doc", "text")
             .mapInArrow(seed, "bucket int, key binary, doc binary, place binary, hashes binary")
-            .repartition(buckets, "bucket").mapInArrow(extend, "key long, places binary"))
+            .repartitionById(buckets, "bucket").mapInArrow(extend, "key long, places binary"))
 
 
 def _cut(text: bytes, places: list[bytes], window: int) -> tuple[bytes, int, int]:
