@@ -59,9 +59,16 @@ def silver_all(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     return clean(read_bronze(spark, tables_dir, entity), entity, None, pinned_now())
 
 
-def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest delivered version of every order, computed in the plan."""
-    return history.merge_order_history(silver_all(spark, tables_dir, "orders"))
+def order_history(spark: SparkSession, tables_dir: str, last: str | None = None) -> DataFrame:
+    """The latest delivered version of every order, computed in the plan.
+
+    With ``last``, only the columns up to that one are merged: later columns only decide
+    between versions that are equal in all of these.
+    """
+    orders = silver_all(spark, tables_dir, "orders")
+    if last is not None:
+        orders = orders.select(*orders.columns[:orders.columns.index(last) + 1], "batch_id")
+    return history.merge_order_history(orders)
 
 
 def customer_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,18 +104,18 @@ def _layout(spark: SparkSession, name: str, root: str | None = None) -> Layout:
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and order value per order date, over the merged order history."""
-    return reports.daily_revenue(order_history(spark, tables_dir))
+    return reports.daily_revenue(order_history(spark, tables_dir, "total_amount"))
 
 
 def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, units and value per month and product category as delivered."""
-    return reports.monthly_revenue_by_category(order_history(spark, tables_dir),
+    return reports.monthly_revenue_by_category(order_history(spark, tables_dir, "total_amount"),
                                                product_current(spark, tables_dir))
 
 
 def revenue_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, value and share of value per payment method text."""
-    return reports.revenue_by_payment_method(order_history(spark, tables_dir))
+    return reports.revenue_by_payment_method(order_history(spark, tables_dir, "payment_method"))
 
 
 def revenue_by_shipping_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,28 +125,28 @@ def revenue_by_shipping_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten customers with the greatest order value, ties by id."""
-    return reports.top_customers_by_revenue(order_history(spark, tables_dir))
+    return reports.top_customers_by_revenue(order_history(spark, tables_dir, "total_amount"))
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products with the most units ordered, with their current name."""
-    return reports.top_products_by_quantity(order_history(spark, tables_dir),
+    return reports.top_products_by_quantity(order_history(spark, tables_dir, "quantity"),
                                             product_current(spark, tables_dir))
 
 
 def status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and value per month and normalised status."""
-    return reports.status_mix_by_month(order_history(spark, tables_dir))
+    return reports.status_mix_by_month(order_history(spark, tables_dir, "status"))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: orders, value, first and last order dates."""
-    return reports.customer_order_summary(order_history(spark, tables_dir))
+    return reports.customer_order_summary(order_history(spark, tables_dir, "total_amount"))
 
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by first-order month, with their activity in each later month."""
-    return reports.customer_cohorts(order_history(spark, tables_dir))
+    return reports.customer_cohorts(order_history(spark, tables_dir, "total_amount"))
 
 
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
