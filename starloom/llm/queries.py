@@ -66,9 +66,11 @@ def compare_edits(edits: DataFrame) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document earlier documents have in runs of 13, and a digest of the rest."""
+    """How many words of each document earlier documents have in runs of 13, and a digest of the
+    other words, joined by one space."""
     done = repeats.remove_repeats(read_texts(spark, tables_dir, "documents"))
-    return done.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("kept_text", r"[\t\n\x0B\f\r ]+", " "))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

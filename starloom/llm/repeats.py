@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import hash_shingles, hash_words, slices
+from starloom.llm.words import find_words, hash_shingles, hash_words, slices
 
 WINDOW_WORDS = 13
 SEED_WORDS = 5
@@ -135,14 +135,29 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _cut(text: bytes, places: list[bytes], window: int) -> tuple[bytes, int, int]:
-    """The kept words joined by one space, how many words there were, how many were cut."""
-    words = text.split()
-    covered = np.zeros(len(words) + 1, np.int64)
+    """The text without its covered words, how many words there were, how many were cut.
+
+    Of the white space in and around a run of cut words, the piece with the most line breaks
+    stays, so words that stood on different lines still do.
+    """
+    if not places:
+        return text, len(text.split()), 0
+    starts, ends, _ = find_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    covered = np.zeros(len(starts) + 1, np.int64)
     begins = np.frombuffer(b"".join(places), np.int32)
     np.add.at(covered, begins, 1)
     np.add.at(covered, begins + window, -1)
-    kept = [w for w, c in zip(words, np.cumsum(covered).tolist()) if not c]
-    return b" ".join(kept), len(words), len(words) - len(kept)
+    kept = np.flatnonzero(np.cumsum(covered)[:-1] == 0)
+    if not len(kept):
+        return b"", len(starts), len(starts)
+    out, at = [text[: starts[0]]], kept[0]
+    for i in np.flatnonzero(np.diff(kept) > 1):
+        last, following = kept[i], kept[i + 1]
+        spaces = [text[a:b] for a, b in zip(ends[last:following], starts[last + 1: following + 1])]
+        out += [text[starts[at]: ends[last]], max(spaces, key=lambda s: s.count(b"\n"))]
+        at = following
+    out += [text[starts[at]: ends[kept[-1]]], text[ends[-1]:]]
+    return b"".join(out), len(starts), len(starts) - len(kept)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id",
@@ -150,9 +165,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str =
     """All rows of ``docs`` with ``kept_text``, ``n_words`` and ``n_removed``.
 
     A word is cut if it lies in a run of ``window`` words that also stands in a document with a
-    smaller id.  ``kept_text`` joins the other words by one space; words end at ASCII white
-    space.  Null texts have no words; rows with a null id count as the earliest.  Columns of
-    ``docs`` with one of the new names are replaced.
+    smaller id.  ``kept_text`` is the text without these words, its other line breaks and spacing
+    as they were; it is empty if no word is left.  Words end at ASCII white space.  Null texts
+    have no words; rows with a null id count as the earliest.  Columns of ``docs`` with one of
+    the new names are replaced.
     """
     new = ("kept_text", "n_words", "n_removed")
     pack = F.arrow_udf(_pack, "binary")

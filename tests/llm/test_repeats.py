@@ -34,8 +34,19 @@ def test_matches_brute_force(docs_of):
     for window in (7, 13):
         done = repeats.remove_repeats(docs, window)
         assert done.columns == ["doc_id", "text", "lang", "source", "score", "kept_text", "n_words", "n_removed"]
-        found = [(str(r.doc_id), r.text, r.kept_text, r.n_words, r.n_removed) for r in done.collect()]
+        cut = done.collect()
+        found = [(str(r.doc_id), r.text, b" ".join(r.kept_text.encode().split()).decode(), r.n_words, r.n_removed) for r in cut]
         assert sorted(found, key=repr) == _expected(rows, window)
+        assert all(r.kept_text == (r.text or "") for r in cut if not r.n_removed)
+
+
+def test_what_stays_keeps_its_lines(docs_of):
+    first = " ".join(f"w{i}" for i in range(13))
+    lines = first.replace("w6 ", "w6\n\n")
+    texts = [first, f" Title\n\n  own\tline {first}\n\nNext  line\n", f"{first}\nend", f"top\n\n{first}\n", f"a {lines} b", f"c {first} d", lines]
+    docs = docs_of(texts).where("text like '%w0%'").dropDuplicates(["doc_id"])
+    kept = [r.kept_text for r in repeats.remove_repeats(docs).orderBy("doc_id").collect()]
+    assert kept == [first, " Title\n\n  own\tline\n\nNext  line\n", "end", "top\n", "a\n\nb", "c d", ""]
 
 
 def test_no_rows(none_of):
