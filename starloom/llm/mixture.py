@@ -64,13 +64,15 @@ def share_out(budget: float, room: Mapping[tuple, float], weights: Mapping[tuple
 
 def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None = None,
         max_epochs: int = 1, seed: int = 0, domain: Column | None = None,
-        tokens: Column | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        tokens: Column | None = None, id_column: str = "doc_id", text_column: str = "text",
+        even_sources: bool = False) -> DataFrame:
     """The rows of ``docs`` that the mixture takes, with their ``epoch`` (from 0).
 
     ``domain`` defaults to one domain for all rows, ``tokens`` to the number of words, and
-    ``budget`` to all tokens there are.  Null levels are a leaf of their own.  A document is
-    taken whole as long as the documents before it leave room.  A column of ``docs`` named
-    ``epoch`` is replaced.
+    ``budget`` to all tokens there are.  With ``even_sources``, every source that ``weights``
+    does not name has weight 1.  Null levels are a leaf of their own.  A document is taken whole
+    as long as the documents before it leave room.  A column of ``docs`` named ``epoch`` is
+    replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "epoch"]
     if domain is None:
@@ -86,6 +88,8 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None =
     sums = sizes.groupBy("path", "slice").agg(F.sum("tokens").alias("tokens")).checkpoint()
     # One row per leaf: the tree, whose size does not follow the number of documents.
     held = {tuple(r.path): float(r.tokens) for r in sums.groupBy("path").agg(F.sum("tokens").alias("tokens")).collect()}
+    if even_sources:
+        weights = dict.fromkeys(held, 1.0) | dict(weights)
     shares = share_out(sum(held.values()) if budget is None else budget,
                        {p: n * max_epochs for p, n in held.items()}, weights)
     leaves = docs.sparkSession.createDataFrame(

@@ -16,7 +16,7 @@ from starloom.llm import (byte_pairs, chat, fingerprints, language, mixture, nei
 from starloom.sources.tables import job_root, read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# The share of tokens that each language gets; sources share by what they hold.
+# The share of tokens that each language gets; the sources of a language get equal shares of it.
 LANGUAGE_WEIGHTS = {("all", "en"): 0.55, ("all", "de"): 0.15, ("all", "fr"): 0.15, ("all", "es"): 0.15}
 MAX_EPOCHS = 2
 BATCH_ROWS = 1_000
@@ -128,9 +128,9 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The documents of a mixture by language, as long as all tokens there are."""
+    """The documents of a mixture by language and source, as long as all tokens there are."""
     job_root(docs.sparkSession, "mixture")
-    return mixture.mix(docs, LANGUAGE_WEIGHTS, max_epochs=MAX_EPOCHS, seed=11)
+    return mixture.mix(docs, LANGUAGE_WEIGHTS, max_epochs=MAX_EPOCHS, seed=11, even_sources=True)
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

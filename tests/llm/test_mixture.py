@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from starloom.llm.mixture import mix, share_out
+from starloom.llm.queries import mix_documents
 
 
 def test_shortage_goes_to_siblings_before_ancestors():
@@ -28,3 +29,11 @@ def test_leaves_give_a_prefix_of_whole_epochs(docs_of, none_of):
     assert again.count() == 0 and taken.where("epoch = 1").count() > 0
     assert sorted(map(repr, mix(docs, weights, max_epochs=2).collect())) == sorted(map(repr, taken.collect()))
     assert mix(none_of, weights).count() == 0
+
+
+def test_a_large_source_gets_no_more_than_the_others(docs_of):
+    """Of 4,000 words in one language, "big" holds 2,400, "mid" 1,400 and "small" 200."""
+    source = F.expr("case when doc_id % 20 < 12 then 'big' when doc_id % 20 < 19 then 'mid' else 'small' end")
+    docs = docs_of(["w " * 10] * 420).where("doc_id >= 20 and doc_id < 420").dropDuplicates(["doc_id"]).withColumn("source", source)
+    got = {r.source: 10 * r["count"] for r in mix_documents(docs).groupBy("source").count().collect()}
+    assert got == {"big": 1800, "mid": 1800, "small": 400}
