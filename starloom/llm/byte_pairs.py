@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
 import numpy as np
@@ -192,13 +192,18 @@ def encode(spark: SparkSession, text: Column | str, ranks: dict[bytes, int],
     return F.arrow_udf(ids, "array<int>")(text)
 
 
+def token_bytes(ids: pa.Array, tokens: Mapping[int, bytes]) -> Iterator[bytes]:
+    """The bytes that each array of token ids stands for; null and no ids give no bytes."""
+    for own in ids:
+        yield b"".join(map(tokens.__getitem__, np.asarray(own.values).tolist() if own.is_valid else ()))
+
+
 def decode(spark: SparkSession, ids: Column | str, ranks: dict[bytes, int]) -> Column:
     """The bytes that a column of token ids stands for; null and no ids give no bytes."""
     shared = spark.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
     def data(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
         for part in arrays:
-            yield pa.array([b"".join(map(token, own or ())) for own in part.to_pylist()], pa.binary())
+            yield pa.array(list(token_bytes(part, shared.value)), pa.binary())
 
     return F.arrow_udf(data, "binary")(ids)

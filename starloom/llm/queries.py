@@ -84,11 +84,10 @@ def _digests(tokens: dict[int, bytes]):
     def digests(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
             rows = [np.asarray(ids.values, dtype="<u4") if ids.is_valid else np.empty(0, "<u4") for ids in part]
-            texts = [b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows]
             yield pa.StructArray.from_arrays(
                 [pa.array([len(ids) for ids in rows], pa.int64()),
                  pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in rows]),
-                 pa.array([hashlib.sha256(text).hexdigest() for text in texts])],
+                 pa.array([hashlib.sha256(text).hexdigest() for text in byte_pairs.token_bytes(part, tokens)])],
                 ["n_tokens", "ids_sha256", "decoded_sha256"])
     return F.arrow_udf(digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 

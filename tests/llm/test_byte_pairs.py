@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -33,3 +34,8 @@ def test_long_texts_are_cut_where_pieces_end(monkeypatch, ranks):
     whole = byte_pairs.Encoder(byte_pairs.Merges(ranks)).encode(_texts())
     monkeypatch.setattr(byte_pairs, "_PART_CHARS", 40)
     assert byte_pairs.Encoder(byte_pairs.Merges(ranks)).encode(_texts()) == whole
+
+
+def test_bytes_of_a_part_of_an_array():
+    ids = pa.array([[0], [1, 0], None, []], pa.list_(pa.int32()))
+    assert list(byte_pairs.token_bytes(ids[1:], {0: b"a", 1: b"b"})) == [b"ba", b"", b""]
