@@ -1,8 +1,7 @@
-"""Document fingerprints: threshold-scaled sketches of word shingles.
+"""Document fingerprints: the hashes of all word shingles.
 
-A fingerprint keeps every shingle hash below a fixed fraction of the hash range.  Its size
-follows the text, so a short passage can be found in a text a thousand times as long, and
-the fingerprint of a merged text is the union of the fingerprints of its parts.
+A fingerprint's size follows the text, so a short passage can be found in a text a thousand
+times as long, and short texts are compared as exactly as long ones.
 """
 
 from __future__ import annotations
@@ -18,38 +17,37 @@ from pyspark.sql import functions as F
 from starloom.llm.words import hash_words, shingles_by_text, slices
 
 SHINGLE_WORDS = 5
-SCALE_BITS = 3  # one hash in 2 ** 3 is kept
-_LAST = "~"  # marks the one hash of a text that has none below the threshold
 
 
 def sketch(texts: pa.Array) -> list[str]:
     """The fingerprint of each text; null and empty texts have the empty fingerprint.
 
-    Kept hashes are written in ascending order, 48 bits in eight characters each.  A text too
-    short to have any keeps its smallest hash, marked, so that equal short texts still match.
+    Hashes are written in ascending order, 48 bits in eight characters each.
     """
     out = []
     for part in slices(texts):
         hashes, first = shingles_by_text(*hash_words(part), SHINGLE_WORDS)
         for a, b in zip(first, first[1:]):
-            own = np.unique(hashes[a:b])
-            kept = own[: np.searchsorted(own, np.uint64(1 << (64 - SCALE_BITS)))]
-            short = bool(a < b and not len(kept))
-            values = np.unique((own[:1] if short else kept) >> np.uint64(0 if short else 16 - SCALE_BITS))
-            data = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 0 if short else 2:]
-            out.append(_LAST * short + base64.b64encode(data.tobytes()).decode())
+            values = np.unique(hashes[a:b] >> np.uint64(16))
+            data = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+            out.append(base64.b64encode(data.tobytes()).decode())
     return out
 
 
+def _hashes(fingerprint: str) -> np.ndarray:
+    data = np.frombuffer(base64.b64decode(fingerprint), np.uint8).reshape(-1, 6)
+    return np.pad(data, ((0, 0), (2, 0))).view(">u8").ravel().astype(np.uint64)
+
+
 def likeness_of(a: str | None, b: str | None) -> float:
     """The share of the smaller fingerprint that the larger one contains, 0 to 1."""
     a, b = a or "", b or ""
     if a == b:
         return 1.0
-    if not a or not b or _LAST in (a[0], b[0]):
+    if not a or not b:
         return 0.0
-    a, b = ({x[i: i + 8] for i in range(0, len(x), 8)} for x in (a, b))
-    return len(a & b) / min(len(a), len(b))
+    a, b = _hashes(a), _hashes(b)
+    return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
 def compare(text: Column | str, *others: Column | str) -> Column:
@@ -76,7 +74,7 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
-    """The estimated containment of the smaller of two fingerprinted texts in the larger."""
+    """The containment of the smaller of two fingerprinted texts in the larger."""
     def shares(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in pairs:
             yield pa.array(map(likeness_of, left.to_pylist(), right.to_pylist()), pa.float64())

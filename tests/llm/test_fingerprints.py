@@ -22,6 +22,16 @@ def test_likeness_is_near_containment_for_unequal_texts():
     assert abs(fingerprints.likeness_of(a, b) - exact) < 0.08
 
 
+def test_likeness_of_short_texts_is_containment():
+    rng = random.Random(3)
+    for size in range(8, 51):
+        text = [f"w{i}" for i in rng.choices(range(5000), k=size)]
+        edited = text[: size - size // 4] + ["new"] * (size // 4)
+        a, b = _shingles(" ".join(text)), _shingles(" ".join(edited))
+        found = fingerprints.likeness_of(*fingerprints.sketch(pa.array([" ".join(text), " ".join(edited)])))
+        assert found == len(a & b) / min(len(a), len(b))
+
+
 def test_columns(docs_of, none_of):
     docs = docs_of(["a b c d e f g h"])
     rows = docs.select("text", fingerprints.fingerprint("text").alias("f")).collect()
