@@ -3,14 +3,17 @@
 Markup is stripped to lines, one for each block element.  Text lengths are summed over a window
 that slides over the lines.  Where the sum surges, a body of text begins; where it dives to
 nothing, the body ends; the lines in between are kept.  Elements that hold no article text
-(menus, forms, adverts, comments and the like) leave empty lines, at which the sum dives.
+(menus, forms, adverts, comments and the like) leave empty lines, at which the sum dives.  What
+follows them in the same container as a body of text is kept with it, however short.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,40 +36,77 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that hold pieces of a text; any other block element is a container of such pieces.
+PIECES = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
+                   "table thead tbody tfoot tr td th".split())
+
+
+class _Element(NamedTuple):
+    tag: str
+    dropped: bool
+    article: int  # whether it lies in an article element
+    container: int
+
+
+class _Line(NamedTuple):
+    text: str
+    article: int
+    container: int
+
+
+_EMPTY = _Line("", 0, -1)
 
 
 class _Lines(HTMLParser):
-    """Strips markup to lines of text; each knows whether it lies in an article element."""
+    """Strips markup to lines of text; each knows its container and whether it lies in an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[_Line] = []
         self.parts: list[str] = []
-        self.dropped: str | None = None  # the element being left out
-        self.depth = 0  # how many elements of that name are open
-        self.articles = 0
+        self.open = [_Element("", False, 0, 0)]
+        self.around = [0]  # the container around each container; the first is the page
 
     def break_line(self, empty: int = 0) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.lines.append((text, self.articles > 0))
-        self.lines += [("", False)] * empty
+            self.lines.append(_Line(text, self.open[-1].article, self.open[-1].container))
+        self.lines += [_EMPTY] * empty
+
+    def _enter(self, tag: str, article: int) -> None:
+        container = self.open[-1].container
+        if tag not in PIECES:
+            self.around.append(container)
+            container = len(self.around) - 1
+        self.open.append(_Element(tag, False, article, container))
+
+    def _leave(self, at: int) -> None:
+        """Closes the open elements from a place on."""
+        if not self.open[-1].dropped and any(e.tag not in INLINE for e in self.open[at:]):
+            self.break_line()
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
-            self.depth += tag == self.dropped
-        elif tag == "br":
-            self.parts.append(" ")
-        elif tag not in VOID and self._drops(tag, attrs):
+        now = self.open[-1]
+        if tag in VOID:
+            if tag == "br" and not now.dropped:
+                self.parts.append(" ")
+            elif tag not in INLINE and not now.dropped:
+                self.break_line()
+        elif now.dropped:
+            self.open.append(now._replace(tag=tag))
+        elif self._drops(tag, attrs):
             self.break_line(WINDOW_LINES)
-            self.dropped, self.depth = tag, 1
-        elif tag not in INLINE:
+            self.open.append(now._replace(tag=tag, dropped=True))
+        elif tag in INLINE:
+            self.open.append(now._replace(tag=tag))
+        else:
             self.break_line()
-            self.articles += tag in ARTICLE
+            self._enter(tag, now.article or 2 * (tag in ARTICLE))
 
     def _drops(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED or (tag == "header" and not self.articles):
+        if tag in DROPPED or (tag == "header" and not self.open[-1].article):
             return True
         if tag in ("html", "body", *ARTICLE) and not any("comment" in (v or "") for _, v in attrs):
             return False
@@ -76,23 +116,29 @@ class _Lines(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
-        elif not self.dropped and tag not in INLINE:
+        elif not self.open[-1].dropped and tag not in INLINE:
             self.break_line()
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            self.depth -= tag == self.dropped
-            if not self.depth:
-                self.dropped = None
-        elif tag not in INLINE and tag not in VOID:
-            self.break_line()
-            if tag in ARTICLE:
-                self.articles = max(0, self.articles - 1)
+        for at in range(len(self.open) - 1, 0, -1):
+            own = self.open[at].tag
+            if own == tag:
+                self._leave(at)
+                return
+            if tag in INLINE and own not in INLINE and own not in PIECES:
+                return
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
+        if not self.open[-1].dropped:
             self.parts.append(data)
 
+    def homes(self) -> list[_Line]:
+        """The lines; a container of one line only counts as a piece of the one around it."""
+        held = Counter(line.container for line in self.lines)
+        return [line._replace(container=self.around[line.container])
+                if line.text and held[line.container] == 1 and self.around[line.container] else line
+                for line in self.lines]
+
 
 def main_text(html: str | None) -> str:
     """The article text of a page, its blocks joined by one space; empty if there is none."""
@@ -100,22 +146,21 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.break_line()
-    lines = page.lines
-    if any(inside for _, inside in lines):  # then what lies outside is no article text
-        lines = [line if line[1] else ("", False) for line in lines]
-    sums = [sum(len(text) for text, _ in lines[max(0, i - WINDOW_LINES + 1): i + 1]) for i in range(len(lines))]
+    lines = page.homes()
+    if any(line.article == 2 for line in lines):  # then what lies outside is no article text
+        lines = [line if line.article == 2 else _EMPTY for line in lines]
+    sums = [sum(len(line.text) for line in lines[max(0, i - WINDOW_LINES + 1): i + 1]) for i in range(len(lines))]
     sums.append(0)
     bar = SURGE_SHARE * max(sums)
-    kept, begin = [], None
+    kept, begin = set(), None  # the containers of all bodies of text
     for i, total in enumerate(sums):
         if begin is None and total:
             begin = i
         elif begin is not None and not total:
-            body = lines[begin:i]
-            if max(sums[begin:i]) >= bar or any(inside for _, inside in body):
-                kept += [text for text, _ in body if text]
+            if max(sums[begin:i]) >= bar or any(line.article for line in lines[begin:i]):
+                kept.update(line.container for line in lines[begin:i] if line.text)
             begin = None
-    return " ".join(kept)
+    return " ".join(line.text for line in lines if line.text and line.container in kept)
 
 
 def extract(html: Column | str) -> Column:

@@ -16,6 +16,7 @@ BODY = "A long enough first paragraph of the story that is told here. " * 3
      "<div class='reader-comments'><p>First!</p></div><form>Name</form>", f"Title {BODY.strip()} End."),
     (f"<p>{BODY}</p><article class=comment>no</article>", BODY.strip()),
     ("<article>un<b>clos", "unclos"),
+    (f"<div id=story><p>{BODY * 5}</p><div class=ad>Buy</div><p>The end.</p></div><form>Name</form><div>(c)</div>", f"{(BODY * 5).strip()} The end."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
