@@ -32,6 +32,8 @@ DROPPED_NAMES = frozenset(
     "notice alert popup modal sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead comment comments disqus share sharing social related newsletter subscribe "
     "signup login search widget complementary contentinfo pagination".split())
+# Names that say what a layout has beside the text, such as "has-sidebar".
+_LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,7 +46,7 @@ PIECES = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote p
 class _Element(NamedTuple):
     tag: str
     dropped: bool
-    article: int  # whether it lies in an article element
+    article: int  # 2 in an article element, 1 if that lies in an element that is left out
     container: int
 
 
@@ -84,7 +86,7 @@ class _Lines(HTMLParser):
     def _leave(self, at: int) -> None:
         """Closes the open elements from a place on."""
         if not self.open[-1].dropped and any(e.tag not in INLINE for e in self.open[at:]):
-            self.break_line()
+            self.break_line(WINDOW_LINES * self.open[at - 1].dropped)
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,6 +96,8 @@ class _Lines(HTMLParser):
                 self.parts.append(" ")
             elif tag not in INLINE and not now.dropped:
                 self.break_line()
+        elif now.dropped and tag in ARTICLE and not now.article and not self._drops(tag, attrs):
+            self._enter(tag, 2 if tag == "main" else 1)
         elif now.dropped:
             self.open.append(now._replace(tag=tag))
         elif self._drops(tag, attrs):
@@ -111,6 +115,7 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", *ARTICLE) and not any("comment" in (v or "") for _, v in attrs):
             return False
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        named = _LAYOUT.sub("", named)
         return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -149,6 +154,10 @@ def main_text(html: str | None) -> str:
     lines = page.homes()
     if any(line.article == 2 for line in lines):  # then what lies outside is no article text
         lines = [line if line.article == 2 else _EMPTY for line in lines]
+    elif any(line.article for line in lines):  # the story, or teasers and the like beside it
+        most = [max((len(line.text) for line in lines if line.article == n), default=0) for n in (0, 1)]
+        if most[1] < most[0]:
+            lines = [_EMPTY if line.article else line for line in lines]
     sums = [sum(len(line.text) for line in lines[max(0, i - WINDOW_LINES + 1): i + 1]) for i in range(len(lines))]
     sums.append(0)
     bar = SURGE_SHARE * max(sums)
