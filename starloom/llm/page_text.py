@@ -42,6 +42,17 @@ ARTICLE = frozenset(("article", "main"))
 PIECES = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
                    "table thead tbody tfoot tr td th".split())
 
+# Start tags that end an open element whose end tag may be left out: which, and up to where.
+_CELLS = frozenset(("td", "th"))
+_ENDS = {"li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
+         **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))),
+         **dict.fromkeys(_CELLS, (_CELLS, frozenset(("tr", "table")))),
+         "tr": (_CELLS | {"tr"}, frozenset(("table",))), "body": (frozenset(("head",)), frozenset())}
+_ENDS_P = frozenset("address article aside blockquote center details dialog div dl dt dd fieldset figcaption "
+                    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre search section "
+                    "table ul".split())
+_P = (frozenset(("p",)), frozenset(("button", "object", "table", "td", "th")))
+
 
 class _Element(NamedTuple):
     tag: str
@@ -89,7 +100,21 @@ class _Lines(HTMLParser):
             self.break_line(WINDOW_LINES * self.open[at - 1].dropped)
         del self.open[at:]
 
+    def _end_before(self, tags: frozenset[str], bounds: frozenset[str]) -> None:
+        found = 0
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag in bounds:
+                break
+            if self.open[at].tag in tags:
+                found = at
+        if found:
+            self._leave(found)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _ENDS_P:
+            self._end_before(*_P)
+        if tag in _ENDS:
+            self._end_before(*_ENDS[tag])
         now = self.open[-1]
         if tag in VOID:
             if tag == "br" and not now.dropped:

@@ -16,6 +16,9 @@ BODY = "A long enough first paragraph of the story that is told here. " * 3
      "<div class='reader-comments'><p>First!</p></div><form>Name</form>", f"Title {BODY.strip()} End."),
     (f"<p>{BODY}</p><article class=comment>no</article>", BODY.strip()),
     ("<article>un<b>clos", "unclos"),
+    ("<div><p class=notice>text<p>Story</div>", "Story"),
+    ("<ul><li class=ad>Buy<li>Story</ul>", "Story"),
+    ("<div><div><p class=notice>text</div><b>Story</b></div>", "Story"),
     ("<div class='content has-sidebar no-comments'><p>Story</p></div>", "Story"),
     ("<div class='notice'><p>x</p><article>Story</article></div>", "Story"),
     (f"<div><p>{BODY}</p></div><div class=related><article>Other</article></div>", BODY.strip()),
