@@ -1,9 +1,8 @@
 """Substring dedup: word sequences that an earlier document has already are cut out.
 
-Seeds are winnowed: of the short shingles in every window of ``window`` words, the one with
-the smallest hash is its anchor.  Equal windows have equal anchors, so documents are joined on
-anchors, and a match is extended from its anchor to both sides by comparing the windows around
-it.  Matches that overlap make up one maximal repeat.
+Every run of ``window`` words is hashed, and equal hashes are repeats.  Windows that overlap make
+up one maximal repeat.  Of the short shingles in a window, the one with the smallest hash is its
+anchor.  Equal windows have equal anchors, which choose the task that compares them.
 
 Two measures keep the join small whatever is repeated.  Within the rows that a task reads, only
 the first document with a window goes on to the join; the others are repeats already.  And the
