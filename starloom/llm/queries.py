@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (byte_pairs, chat, fingerprints, language, mixture, neighbours, page_text,
-                          repeats, simhash, toxicity)
-from starloom.sources.tables import job_root, read_table
+from starloom.llm import (byte_pairs, chat, filter_audit, fingerprints, language, minhash, mixture, neighbours,
+                          page_text, phrases, repeats, simhash, toxicity)
+from starloom.sources.tables import job_root, read_table, table_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The share of tokens that each language gets; the sources of a language get equal shares of it.
@@ -137,6 +137,25 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_documents(read_texts(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
 
 
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every language, in every order of the filters."""
+    counts = filter_audit.count_failures(spark, table_path(tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                                         job_root(spark, "filter-audit"))
+    return filter_audit.effects(counts)
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document whose word shingles are nearly those of another, and whether it is kept."""
+    job_root(spark, "similar-documents")
+    return minhash.near_duplicates(read_texts(spark, tables_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    job_root(spark, "phrases")
+    return phrases.top_phrases(phrases.shards_of(read_texts(spark, tables_dir, "documents")))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Formats conversations and reads them back: digests of all turns and of what is learned.
 

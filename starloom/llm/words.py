@@ -60,6 +60,11 @@ def slices(texts: pa.Array, max_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.Arr
         at = to
 
 
+def lower_case(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case.  To be called on whole arrays, before they are sliced."""
+    return pc.ascii_lower(texts.cast(pa.large_string()))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each begins and ends in them; nulls are empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
