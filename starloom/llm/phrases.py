@@ -13,6 +13,7 @@ counted earlier or in vain.  Phrases are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from starloom.llm.words import find_words, hash_shingles, hash_spans, lower_case
 MIN_COUNT = 30
 MAX_WORDS = 4
 COVERED_PERCENT = 80
-SHARDS = 4
+SHARDS = 2
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 
@@ -33,9 +34,6 @@ _SLOT_BITS = 24
 _NEVER = 255
 _BITMAP = 32_768  # bits that Spark packs into one row
 _READ_BYTES = 8 << 20
-_COLUMNS = "key long, lang string, length int, part_a long, part_b long, start int, n long"
-_SCHEMA = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("length", pa.int32()), ("part_a", pa.int64()),
-                     ("part_b", pa.int64()), ("start", pa.int32()), ("n", pa.int64())])
 
 
 def shards_of(docs: DataFrame, n: int = SHARDS) -> list[DataFrame]:
@@ -61,7 +59,7 @@ class _Phrases:
         cut = np.zeros(256, np.int64)
         cut[list(PIECE_ENDS)] = 1
         piece = np.concatenate([[0], np.cumsum(cut[self.data])])[self.starts]
-        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        self.text_of = text = np.repeat(np.arange(len(texts)), np.diff(first))
         new = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
         self.piece = np.concatenate([np.zeros(min(1, len(text)), np.int64), np.cumsum(new)])
         self.words = hash_spans(self.data, self.starts, self.ends)
@@ -106,38 +104,30 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Phrases]:
 
 
 def _scan(shard: DataFrame, since: np.ndarray, step: int, cycle: int) -> DataFrame:
-    """Counts of the phrases that are active in this step, and of all words per language (length 0)."""
+    """Counts of the phrases that are active in this step, and the step in which each became so."""
     shared = shard.sparkSession.sparkContext.broadcast(since)
 
-    def rows(seen: _Phrases, at: np.ndarray, keys: np.ndarray, length: int, shorter, start) -> pa.RecordBatch:
+    def counted(keys: np.ndarray, length: int, start: np.ndarray) -> pa.RecordBatch:
         keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-        at = at[first]
-        parts = [pa.nulls(len(at), pa.int64())] * 2 if shorter is None else [
-            pa.array(shorter[at + i].view(np.int64)) for i in (0, 1)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(seen.langs, pa.string()).take(pa.array(seen.lang[at])),
-             pa.array(np.full(len(at), length, np.int32)), *parts, pa.array(start[first].astype(np.int32)),
-             pa.array(n)], schema=_SCHEMA)
+            [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), length, np.int32)),
+             pa.array(start[first].astype(np.int32)), pa.array(n)], ["key", "length", "start", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = shared.value
         for seen in _read(batches):
             shorter = seen.keys(1)
-            every = np.arange(len(seen.words))
             if step < cycle:
-                none = np.zeros(len(every), np.int32)
-                yield rows(seen, every, mix(seen.salt)[seen.lang], 0, None, none)
-                yield rows(seen, every, shorter, 1, None, none)
+                yield counted(shorter, 1, np.zeros(len(shorter), np.int32))
             for length in range(2, MAX_WORDS + 1):
                 at = seen.whole(length)
                 reached = since[_slot(shorter)]
                 start = np.maximum(reached[at], reached[at + 1]).astype(np.int64)
                 active = (start <= step) & (step < start + cycle)
-                longer = seen.keys(length)
-                yield rows(seen, at[active], longer[at[active]], length, shorter, start[active])
-                shorter = longer
+                shorter = seen.keys(length)
+                yield counted(shorter[at[active]], length, start[active])
 
-    return shard.mapInArrow(count, _COLUMNS)
+    return shard.mapInArrow(count, "key long, length int, start int, n long")
 
 
 def _reached(phrases: DataFrame) -> np.ndarray:
@@ -154,87 +144,108 @@ def _reached(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def count_phrases(shards: list[DataFrame], min_count: int = MIN_COUNT) -> DataFrame:
-    """Every phrase of up to four words that occurs ``min_count`` times in its language.
+def count_phrases(shards: list[DataFrame], root: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """The ``key``, ``length`` and number (``n``) of every phrase of up to four words that occurs
+    ``min_count`` times in its language.
 
-    ``shards`` have columns ``text`` and ``lang``.  ``part_a`` and ``part_b`` are the keys of the
-    phrase without its last and its first word.  Rows of length 0 hold the number of all words.
+    ``shards`` have columns ``text`` and ``lang``.  The counts so far are written under ``root``.
     """
-    shards = [s.select("text", F.coalesce("lang", F.lit("und")).alias("lang")) for s in shards]
-    cycle = len(shards)
+    spark, cycle = shards[0].sparkSession, len(shards)
     since = np.full(1 << _SLOT_BITS, _NEVER, np.uint8)
-    total, step, last = None, 0, cycle
+    step, last = 0, cycle
     while step < last:
         found = _scan(shards[step % cycle], since, step, cycle)
-        total = found if total is None else total.union(found)
-        done = f"start + {cycle - 1} <= {step}"
-        total = (total.groupBy("key", "lang", "length", "part_a", "part_b", "start").agg(F.sum("n").alias("n"))
-                 .where(f"length = 0 or n >= {min_count} or not ({done})").checkpoint())
+        if step:
+            found = found.union(spark.read.parquet(f"{root}/counts-{step - 1}"))
+        # Phrases that have had their whole cycle stay only if there are enough of them.
+        (found.groupBy("key", "length", "start").agg(F.sum("n").alias("n"))
+         .where(f"n >= {min_count} or start + {cycle - 1} > {step}").write.parquet(f"{root}/counts-{step}"))
+        total = spark.read.parquet(f"{root}/counts-{step}").where(f"n >= {min_count}")
         step += 1
-        new = _reached(total.where(f"length between 1 and {MAX_WORDS - 1} and n >= {min_count}")) & (since == _NEVER)
+        new = _reached(total.where(f"length < {MAX_WORDS}")) & (since == _NEVER)
         if new.any():
             since[new] = step
             last = step + cycle
-    return total.where(f"length = 0 or n >= {min_count}")
-
-
-def _scored(counts: DataFrame) -> DataFrame:
-    """Phrases of two words or more with their weakest cut, without those that a longer one covers."""
-    known = (counts.where("length = 1").withColumns({
-        "heads": F.array().cast("array<long>"), "tails": F.array().cast("array<long>"), "inner": F.array().cast("array<long>")}))
-    made = None
-    for length in range(2, MAX_WORDS + 1):
-        a, b = (known.select(F.col("key").alias(part), F.concat(F.array("n"), side).alias(name), F.col("inner").alias(f"{part}_inner"))
-                for part, side, name in (("part_a", "heads", "heads"), ("part_b", "tails", "tails")))
-        inner = F.concat(F.array("part_a", "part_b"), "part_a_inner", "part_b_inner") if length > 2 else F.array().cast("array<long>")
-        known = (counts.where(F.col("length") == length).join(a, "part_a").join(b, "part_b")
-                 .select(*counts.columns, "heads", "tails", inner.alias("inner")).checkpoint())
-        made = known if made is None else made.union(known)
-    longest = made.select(F.explode("inner").alias("key"), F.col("n").alias("around")).groupBy("key").agg(F.max("around").alias("around"))
-    # ``heads`` and ``tails`` hold the counts of the first and last words, from the longest part down.
-    cuts = F.expr("""array_min(transform(zip_with(reverse(heads), tails, (l, r) -> struct(l, r)), (cut, i) -> struct(
-        (cast(2000000 as decimal(19, 0)) * cast(n as decimal(19, 0))) div (cut.l + cut.r) as score, i, cut.l as l, cut.r as r)))""")
-    return (made.join(longest, "key", "left").where(f"around is null or 100 * around < {COVERED_PERCENT} * n")
-            .withColumn("cut", cuts).select("key", "lang", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"))
+    return total.select("key", "length", "n")
 
 
-def _name(shards: list[DataFrame], phrases: DataFrame) -> DataFrame:
-    """Adds the text of each phrase, found by reading the shards once more."""
+def _names(shards: list[DataFrame], phrases: DataFrame) -> DataFrame:
+    """The language and text of each phrase, and rows without a key for the number of all words."""
     wanted = phrases.sparkSession.sparkContext.broadcast(_reached(phrases))
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seen in _read(batches):
+            rows = [(None, lang, None, int(n)) for lang, n in zip(seen.langs, np.bincount(seen.lang, minlength=len(seen.langs)))]
             for length in range(2, MAX_WORDS + 1):
                 at = seen.whole(length)
                 keys = seen.keys(length)[at]
                 near = wanted.value[_slot(keys)]
                 keys, first = np.unique(keys[near], return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array([seen.text(i, length) for i in at[near][first]], pa.string())],
-                    ["key", "phrase"])
+                at = at[near][first]
+                rows += [(key, seen.langs[seen.lang[i]], seen.text(i, length), 0) for key, i in zip(keys.view(np.int64).tolist(), at.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _NAMED.types)], schema=_NAMED)
+
+    texts = [shard.mapInArrow(names, "key long, lang string, phrase string, n long") for shard in shards]
+    return reduce(DataFrame.union, texts).groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
+
 
-    texts = None
-    for shard in shards:
-        found = (shard.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInArrow(names, "key long, phrase string"))
-        texts = found if texts is None else texts.union(found)
-    return phrases.join(texts.groupBy("key").agg(F.min("phrase").alias("phrase")), "key")
+_NAMED = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
-def top_phrases(shards: list[DataFrame], k: int = 2_000, min_count: int = MIN_COUNT) -> DataFrame:
+def _parts(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The keys of a phrase without its last and without its first word."""
+    for phrases, langs in pairs:
+        seen = _Phrases(phrases, langs) if len(phrases) else None
+        first = np.flatnonzero(np.diff(seen.text_of, prepend=-1)) if seen else np.empty(0, int)
+        sizes = np.diff([*first, len(seen.words)]) if seen else first
+        parts = np.zeros((2, len(first)), np.uint64)
+        for length in range(1, MAX_WORDS):
+            own = sizes == length + 1
+            if own.any():
+                keys = seen.keys(length)
+                parts[:, own] = keys[first[own]], keys[first[own] + 1]
+        yield pa.StructArray.from_arrays([pa.array(p.view(np.int64)) for p in parts], ["part_a", "part_b"])
+
+
+def _scored(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """Phrases of two words or more with their weakest cut, without those that a longer one covers."""
+    none = F.array().cast("array<long>")
+    named = (counts.where("length > 1").join(names.drop("n"), "key")
+             .withColumn("parts", F.arrow_udf(_parts, "part_a long, part_b long")("phrase", "lang"))
+             .select("key", "length", "n", "lang", "phrase", "parts.*").checkpoint())
+    known = counts.where("length = 1").withColumns({"heads": none, "tails": none, "inner": none})
+    made = []
+    for length in range(2, MAX_WORDS + 1):
+        a, b = (known.select(F.col("key").alias(part), F.concat(F.array("n"), side).alias(side), F.col("inner").alias(f"{part}_inner"))
+                for part, side in (("part_a", "heads"), ("part_b", "tails")))
+        inner = F.concat(F.array("part_a", "part_b"), "part_a_inner", "part_b_inner") if length > 2 else none
+        known = (named.where(F.col("length") == length).join(a, "part_a").join(b, "part_b")
+                 .select("key", "n", "lang", "phrase", "heads", "tails", inner.alias("inner")).checkpoint())
+        made.append(known)
+    made = reduce(DataFrame.union, made)
+    longest = made.select(F.explode("inner").alias("key"), F.col("n").alias("around")).groupBy("key").agg(F.max("around").alias("around"))
+    # ``heads`` and ``tails`` hold the counts of the first and last words, from the longest part down.
+    cuts = F.expr("""array_min(transform(zip_with(reverse(heads), tails, (l, r) -> struct(l, r)), (cut, i) -> struct(
+        (cast(2000000 as decimal(19, 0)) * cast(n as decimal(19, 0))) div (cut.l + cut.r) as score, i, cut.l as l, cut.r as r)))""")
+    return (made.join(longest, "key", "left").where(f"around is null or 100 * around < {COVERED_PERCENT} * n")
+            .withColumn("cut", cuts).select("lang", "phrase", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"))
+
+
+def top_phrases(shards: list[DataFrame], root: str, k: int = 2_000, min_count: int = MIN_COUNT) -> DataFrame:
     """The ``k`` best phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
     ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, ``n`` all words of the
     language.  The score is 2,000,000 a / (l + r), rounded down: a million if the parts occur
     only together.  Phrases lie within one piece of a text, between marks such as commas and line
     ends; A-Z count as lower-case.  Ties go to the greater ``a``, then to the smaller text.  Null texts
-    have no words; those with a null language are in the language ``und``.
+    have no words; those with a null language are in the language ``und``.  ``root`` is a new folder
+    in storage that the cluster shares.
     """
-    counts = count_phrases(shards, min_count)
-    order = [F.desc("score"), F.desc("a")]
-    # Ties at the end are all kept until their texts are known.
-    best = (_scored(counts).withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order)))
-            .where(F.col("rank") <= k).drop("rank").checkpoint())
-    sizes = counts.where("length = 0").select("lang", "n")
-    return (_name(shards, best).join(sizes, "lang")
-            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order, "phrase")))
-            .where(F.col("rank") <= k).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
+    shards = [s.select("text", F.coalesce("lang", F.lit("und")).alias("lang")) for s in shards]
+    counts = count_phrases(shards, root, min_count)
+    _names(shards, counts.where("length > 1")).write.parquet(f"{root}/names")
+    names = counts.sparkSession.read.parquet(f"{root}/names")
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return (_scored(counts, names.where("key is not null")).withColumn("rank", F.row_number().over(best).cast("long"))
+            .where(F.col("rank") <= k).join(names.where("key is null").select("lang", "n"), "lang")
+            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

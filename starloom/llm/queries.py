@@ -152,8 +152,8 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
-    job_root(spark, "phrases")
-    return phrases.top_phrases(phrases.shards_of(read_texts(spark, tables_dir, "documents")))
+    shards = phrases.shards_of(read_texts(spark, tables_dir, "documents"))
+    return phrases.top_phrases(shards, job_root(spark, "phrases"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
