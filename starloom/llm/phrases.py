@@ -33,7 +33,7 @@ SPACES = b" \t"
 _SLOT_BITS = 24
 _NEVER = 255
 _BITMAP = 32_768  # bits that Spark packs into one row
-_READ_BYTES = 8 << 20
+_READ_BYTES = 3 << 20
 
 
 def shards_of(docs: DataFrame, n: int = SHARDS) -> list[DataFrame]:
@@ -56,9 +56,9 @@ class _Phrases:
         named = pc.dictionary_encode(langs)
         self.langs = named.dictionary.to_pylist()
         self.lang = np.repeat(named.indices.to_numpy(), np.diff(first))
-        cut = np.zeros(256, np.int64)
-        cut[list(PIECE_ENDS)] = 1
-        piece = np.concatenate([[0], np.cumsum(cut[self.data])])[self.starts]
+        ends = np.zeros(256, bool)
+        ends[list(PIECE_ENDS)] = True
+        piece = np.searchsorted(np.flatnonzero(ends[self.data]), self.starts)
         self.text_of = text = np.repeat(np.arange(len(texts)), np.diff(first))
         new = (piece[1:] != piece[:-1]) | (text[1:] != text[:-1])
         self.piece = np.concatenate([np.zeros(min(1, len(text)), np.int64), np.cumsum(new)])
