@@ -20,10 +20,11 @@ from starloom.functions.synth import draw, messy_date, messy_price
 from starloom.operators.quality import quality_report as checks_report
 from starloom.operators.quality import quality_report_by, row_count_report
 from starloom.operators.rows import complete_orders as ops_complete_orders
-from starloom.plans import audits, history, marts, reports, staging
+from starloom.plans import audits, customers, history, marts, reports, staging, versions
 from starloom.plans.pipeline import (
     Layout,
     backfill_silver,
+    batch_ids,
     clean_batch,
     in_parallel,
     load_raw,
@@ -154,6 +155,30 @@ def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.new_customers_by_month(customer_current(spark, tables_dir))
 
 
+def monthly_revenue_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's orders and value as known after every batch, to explain changed figures."""
+    orders = silver_all(spark, tables_dir, "orders")
+    return history.monthly_revenue_restated(orders, batch_ids(orders))
+
+
+def linked_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of current accounts that share an email address or phone number."""
+    job_root(spark, "linked-customers")
+    return customers.linked_customers(customer_current(spark, tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and value of their orders."""
+    job_root(spark, "rfm-scores")
+    return customers.customer_rfm_scores(order_history(spark, tables_dir, "total_amount"))
+
+
+def cross_sell_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the five others that most of its customers also ordered."""
+    job_root(spark, "cross-sell")
+    return customers.cross_sell_products(order_history(spark, tables_dir, "product_id"))
+
+
 # ---------------------------------------------------------------- audits
 
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,6 +526,23 @@ def fact_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _gold(spark, "fact_orders_history", f)
 
 
+def dim_customers_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns every version of each customer with the batches between which it held."""
+    return _gold(spark, "dim_customers_history", versions.dim_customers_history(silver_all(spark, tables_dir, "customers")))
+
+
+def dim_products_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns every version of each product with the batches between which it held."""
+    return _gold(spark, "dim_products_history", versions.dim_products_history(silver_all(spark, tables_dir, "products")))
+
+
+def fact_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns an order fact linked to the versions valid at each order's first delivery."""
+    dims = in_parallel(lambda: dim_customers_history(spark, tables_dir), lambda: dim_products_history(spark, tables_dir))
+    return _gold(spark, "fact_orders_point_in_time",
+                 versions.fact_orders_point_in_time(silver_all(spark, tables_dir, "orders"), *dims))
+
+
 def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
               root: str | None = None, landed: bool = False, strict: bool = False) -> DataFrame:
     """Takes one batch (default: the latest) from Bronze to Gold and returns its checks.

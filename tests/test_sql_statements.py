@@ -3,7 +3,7 @@
 import pytest
 
 from starloom import jobs
-from starloom.plans import audits_sql, marts_sql, reports_sql, silver_sql
+from starloom.plans import audits_sql, customers_sql, marts_sql, reports_sql, silver_sql, versions_sql
 from starloom.sources import listing_sql
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,13 @@ CASES = {
     "batch_files": (jobs.batch_files, listing_sql.BATCH_FILES_SQL),
     "batch_manifest": (jobs.batch_manifest, listing_sql.BATCH_MANIFEST_SQL),
     "latest_batch": (jobs.latest_batch, listing_sql.LATEST_BATCH_SQL),
+    "dim_customers_history": (jobs.dim_customers_history, versions_sql.DIM_CUSTOMERS_HISTORY_SQL),
+    "dim_products_history": (jobs.dim_products_history, versions_sql.DIM_PRODUCTS_HISTORY_SQL),
+    "fact_orders_point_in_time": (jobs.fact_orders_point_in_time, versions_sql.FACT_ORDERS_POINT_IN_TIME_SQL),
+    "monthly_revenue_restated": (jobs.monthly_revenue_restated, customers_sql.MONTHLY_REVENUE_RESTATED_SQL),
+    "linked_customers": (jobs.linked_customers, customers_sql.LINKED_CUSTOMERS_SQL),
+    "customer_rfm_scores": (jobs.customer_rfm_scores, customers_sql.CUSTOMER_RFM_SCORES_SQL),
+    "cross_sell_products": (jobs.cross_sell_products, customers_sql.CROSS_SELL_PRODUCTS_SQL),
     "landing_delays": (jobs.landing_delays, listing_sql.LANDING_DELAYS_SQL),
     "category_spellings": (jobs.category_spellings, audits_sql.CATEGORY_SPELLINGS_SQL),
     "payment_method_spellings": (jobs.payment_method_spellings, audits_sql.PAYMENT_METHOD_SPELLINGS_SQL),
