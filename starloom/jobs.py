@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starloom.functions.synth import draw, messy_date, messy_price
 from starloom.operators.quality import quality_report as checks_report
 from starloom.operators.quality import quality_report_by, row_count_report
 from starloom.operators.rows import complete_orders as ops_complete_orders
-from starloom.plans import audits, customers, history, marts, reports, staging, versions
+from starloom.plans import audits, customers, history, ingest, marts, reports, staging, versions
 from starloom.plans.pipeline import (
     Layout,
     backfill_silver,
@@ -40,7 +41,7 @@ from starloom.schemas import ENTITIES, NATURAL_KEY, SILVER_SCHEMAS
 from starloom.sources import listing as lst
 from starloom.sources import synth
 from starloom.sources.catalog import materialize_table, materialize_view
-from starloom.sources.csv import batch_scan, land_batches
+from starloom.sources.csv import batch_scan, header_matches, land_batches
 from starloom.sources.current_store import read_current, upsert_into
 from starloom.sources.tables import job_root, read_all_bronze, read_bronze, read_listing
 
@@ -382,6 +383,23 @@ def backfill_silver_products(spark: SparkSession, tables_dir: str, root: str | N
     return _backfill(spark, tables_dir, "products", root)
 
 
+def strict_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, landed: bool = False) -> DataFrame:
+    """Cleans every delivery without a corrupt record into Silver and refuses the others whole.
+
+    With ``landed``, the folder holds landed CSV files, whose headers must be as declared too.
+    """
+    layout = _layout(spark, "strict-ingest", root)
+
+    def one(entity: str) -> DataFrame:
+        if not landed:
+            return ingest.ingest(spark, read_bronze(spark, tables_dir, entity), entity, layout)
+        bronze = batch_scan(spark, tables_dir, entity)
+        wrong = [b for b in batch_ids(bronze) if not header_matches(spark, tables_dir, entity, b)]
+        return ingest.ingest(spark, bronze, entity, layout, wrong)
+
+    return reduce(DataFrame.unionByName, in_parallel(*[lambda e=e: one(e) for e in ENTITIES]))
+
+
 # ---------------------------------------------------------------- Raw and staging
 
 def _raw_loaded(spark: SparkSession, tables_dir: str, entities: list[str], name: str,
@@ -548,10 +566,17 @@ def run_batch(spark: SparkSession, tables_dir: str, batch_id: str | None = None,
     """Takes one batch (default: the latest) from Bronze to Gold and returns its checks.
 
     With ``landed``, the folder holds landed CSV files instead of tables.  With ``strict``,
-    a batch whose orders hold malformed numbers is refused before anything is written.
+    a batch that holds malformed numbers, or files with another header than declared, is
+    refused before anything is written.
     """
     if landed:
         bronze, listing = {e: batch_scan(spark, tables_dir, e) for e in ENTITIES}, lst.list_files(spark, tables_dir)
+        if strict:
+            batch_id = batch_id or lst.latest_batch_id(listing)
+            lst.require_complete(lst.batch_manifest(listing), batch_id)
+            wrong = [e for e in ENTITIES if not header_matches(spark, tables_dir, e, batch_id)]
+            if wrong:
+                raise audits.MalformedBatchError(f"batch {batch_id}: unexpected header in {wrong}")
     else:
         bronze, listing = read_all_bronze(spark, tables_dir), read_listing(spark, tables_dir)
     return run_pipeline(spark, bronze, listing, _layout(spark, "run-batch", root), batch_id, strict=strict)

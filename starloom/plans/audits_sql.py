@@ -170,3 +170,17 @@ LOGIN_BEFORE_SIGNUP_SQL = f"""{WITH_ALL}
 SELECT customer_id, signup_date, last_login_date,
        date_diff('day', last_login_date, signup_date)::INTEGER AS days_early
 FROM customer_current WHERE last_login_date < signup_date"""
+
+
+def _delivery(entity: str, key: str, numbers: dict[str, str]) -> str:
+    corrupt = " OR ".join(f"({c} <> '' AND {v} IS NULL)" for c, v in numbers.items()) or "false"
+    return f"""SELECT '{entity}' AS entity, batch_id, count(*) AS n_rows, count(*) FILTER ({corrupt}) AS n_corrupt,
+  count(*) FILTER ({key}) AS n_clean FROM bronze_{entity} GROUP BY batch_id"""
+
+
+STRICT_INGEST_SQL = f"""SELECT entity, batch_id, n_rows, n_corrupt, n_corrupt = 0 AS accepted,
+  CASE WHEN n_corrupt = 0 THEN n_clean ELSE 0 END AS silver_rows
+FROM ({_delivery("customers", "CustomerID IS NOT NULL", {})}
+UNION ALL {_delivery("products", "ProductID IS NOT NULL", {"StockQuantity": sql_int("StockQuantity")})}
+UNION ALL {_delivery("orders", "OrderID IS NOT NULL AND CustomerID IS NOT NULL",
+                     {"Quantity": sql_int("Quantity"), "UnitPrice": sql_number("UnitPrice"), "TotalAmount": sql_number("TotalAmount")})})"""

@@ -18,13 +18,12 @@ from pyspark.sql import types as T
 
 from starloom.operators.quality import STANDARD_CHECKS, quality_report
 from starloom.plans import marts, staging
-from starloom.plans.audits import require_well_formed
 from starloom.plans.silver import clean, quarantine
 from starloom.schemas import ENTITIES, RAW_SCHEMAS, SILVER_COLUMNS, SILVER_SCHEMAS
 from starloom.sources.catalog import create_table, load_by_name, materialize_table, materialize_view
 from starloom.sources.fs import path_exists
 from starloom.sources.listing import batch_manifest, latest_batch_id, require_complete
-from starloom.sources.silver_store import parquet_scan, write_batch
+from starloom.sources.silver_store import read_batches, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -98,16 +97,13 @@ def batch_ids(df: DataFrame) -> list[str]:
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str,
                 batch_id: str | None = None) -> DataFrame:
-    """Silver rows of an entity, or of one batch (pruned to its partition folder)."""
-    df = parquet_scan(spark, layout.silver(entity), SILVER_SCHEMAS[entity])
-    if batch_id is not None:
-        df = df.where(F.col("batch_id") == batch_id)
-    return df.select(*SILVER_COLUMNS[entity])
+    """Silver rows of an entity, or of one batch (only its folder is read)."""
+    return read_batches(spark, layout.silver(entity), SILVER_SCHEMAS[entity], batch_id).select(*SILVER_COLUMNS[entity])
 
 
 def clean_batch(spark: SparkSession, bronze: DataFrame, entity: str, layout: Layout,
                 batch_id: str, now=None) -> int:
-    """Cleans one batch into its Silver partition, replacing only that partition."""
+    """Cleans one batch into Silver, replacing only that batch, once all of it is written."""
     rows = write_batch(clean(bronze, entity, batch_id, pinned_now(now)), layout.silver(entity), batch_id)
     log.info("silver %s batch %s: %d rows", entity, batch_id, rows)
     return rows
@@ -126,8 +122,7 @@ def backfill_silver(spark: SparkSession, bronze: DataFrame, entity: str, layout:
     """Cleans every batch into Silver, each batch into its own partition.
 
     A ledger records finished batches.  The batches still missing are cleaned
-    in one distributed job (one scan of Bronze, dynamic partition overwrite), so
-    each partition holds exactly its batch's rows, the job commits all of them
+    in one distributed job (one scan of Bronze), which publishes all of them
     at once, and a re-run after a stop cleans only what is still missing; a
     complete re-run writes nothing.
     """
@@ -157,7 +152,7 @@ def quarantine_and_clean(spark: SparkSession, bronze: DataFrame, entity: str, la
     path = layout.quarantine(entity)
 
     in_parallel(lambda: write_batch(rows, path, covered=batch_ids(bronze)), lambda: backfill_silver(spark, bronze, entity, layout, now))
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_batches(spark, path, rows.schema).select(*rows.columns)
 
 
 def ensure_raw_table(spark: SparkSession, layout: Layout, entity: str) -> str:
@@ -196,7 +191,7 @@ def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: Dat
     """Takes one batch from Bronze to Gold and returns its quality report.
 
     Picks the latest batch unless one is named, refuses an incomplete batch
-    (and, with ``strict``, one whose orders hold malformed integer or money text),
+    (and, with ``strict``, one that holds malformed integer or money text),
     writes the batch's Silver partitions, replaces its Raw partitions, publishes
     the staging views over that batch and rebuilds the three Gold tables.  Every
     other batch in Silver and Raw is left as it was, and a re-run gives the same
@@ -205,7 +200,8 @@ def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: Dat
     bid = batch_id or latest_batch_id(listing)
     require_complete(batch_manifest(listing), bid)
     if strict:
-        require_well_formed(bronze["orders"], bid)
+        from starloom.plans.ingest import require_accepted  # builds on this module
+        require_accepted(bronze, bid)
     ts = pinned_now(now)
     in_parallel(*[lambda e=e: clean_batch(spark, bronze[e], e, layout, bid, ts) for e in ENTITIES])
     in_parallel(*[lambda e=e: load_raw(spark, layout, e, [bid]) for e in ENTITIES])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,12 +123,32 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Publishes a model as a table fully rebuilt on every run."""
-    spark = df.sparkSession
-    ns = name.rsplit(".", 1)[0] if "." in name else None
+    """Publishes a model as a table fully rebuilt on every run.
+
+    The rows go to a new folder under ``location``; only then does the catalog's table point to
+    it.  Until that moment, and after a run that stops half-way, readers see the rows before.
+    """
+    return publish_tables(df.sparkSession, {name: write_version(df, location)})[name]
+
+
+def write_version(df: DataFrame, location: str) -> tuple[str, T.StructType]:
+    """Writes rows to a new folder under ``location`` that no table points to yet."""
+    folder = f"{location.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder, df.schema
+
+
+def publish_tables(spark: SparkSession, versions: dict[str, tuple[str, T.StructType]]) -> dict[str, DataFrame]:
+    """Points tables to their new folders, one right after the other, and returns them."""
     with _DDL_LOCK:
-        if ns:
-            create_namespace(spark, ns, location.rstrip("/").rsplit("/", 1)[0])
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
-    return spark.read.schema(df.schema).parquet(location)
+        for name, (folder, schema) in versions.items():
+            if spark.catalog.tableExists(name) and _columns(spark.table(name).schema) == _columns(schema):
+                spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+                spark.catalog.refreshTable(name)
+            else:
+                create_table(spark, name, schema, folder, replace=True)
+    return {name: spark.read.schema(schema).parquet(folder) for name, (folder, schema) in versions.items()}
+
+
+def _columns(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema]

@@ -1,69 +1,59 @@
-"""Current tables keyed by a natural id, stored as Parquet hash-bucketed by that id.
+"""Current tables keyed by a natural id, merged when they are read.
 
-An upsert reads only the buckets its keys fall into, merges them with the incoming rows (the
-latest batch wins, then the greatest row) and writes the merged buckets to a new folder.  A
-small manifest, published last, names the folder of every bucket and the number of buckets.
-Readers follow the newest manifest, so a run that stops half-way leaves the table as it was.
-The merge is associative and idempotent: batches can come one by one, all at once, late or again.
+An upsert writes only the rows that it brings, to a folder of their own, and then publishes a
+manifest that names it after the others.  Readers take the latest row of every id from all
+folders: that of the greatest batch, then the greatest row.  ``compact`` puts the folders together
+and changes no result.  The merge is associative and idempotent: batches can come one by one, all
+at once, late or again.  A run that stops half-way leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.latest import latest_per_key, upsert_latest
-from starloom.sources.fs import names_in, publish_text, read_text
+from starloom.operators.latest import latest_per_key
+from starloom.sources import manifests
 
-# Number of hash buckets of a new table.  More buckets narrow what an upsert rewrites.
-DEFAULT_BUCKETS = 64
 
-
-def bucket_of(key: str, n_buckets: int):
-    """The hash bucket of a key value."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
-
-
-def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """The number of the newest manifest (0: none) and its content."""
-    last = max((int(n.removesuffix(".json")) for n in names_in(spark, f"{path}/manifests")
-                if n.endswith(".json")), default=0)
-    return last, json.loads(read_text(spark, f"{path}/manifests/{last}.json")) if last else {}
+def _write(rows: DataFrame, path: str) -> str:
+    folder = f"data-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{path}/{folder}")
+    return folder
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, folders: dict[str, str]) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, folders: list[str], key: str | None) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/{f}/bucket={b}" for b, f in folders.items()])
+    rows = spark.read.schema(schema).parquet(*[f"{path}/{f}" for f in folders])
+    return rows if len(folders) == 1 else latest_per_key(rows, key)  # one folder holds every id once
 
 
-def upsert_into(spark: SparkSession, incoming: DataFrame, path: str, key: str,
-                n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upserts rows into the current table at ``path``, keyed by ``key``.
+def upsert_into(spark: SparkSession, incoming: DataFrame, path: str, key: str, compact_after: int | None = None) -> None:
+    """Upserts rows into the current table at ``path``, keyed by ``key``; writes only these rows.
 
-    ``n_buckets`` counts for a new table only; afterwards the table keeps its number.  Two
+    With ``compact_after``, the table is compacted when it has more folders than that.  Two
     upserts at the same time cannot both publish: the later one fails and can be run again.
     Folders that no manifest names any more stay until they are cleaned up from outside.
     """
-    last, manifest = _manifest(spark, path)
-    n_buckets = manifest.get("buckets", n_buckets)
-    folders = manifest.get("folders", {})
-    batch = latest_per_key(incoming, key)
-    touched = [str(r[0]) for r in batch.select(bucket_of(key, n_buckets)).distinct().collect()]
-    if not touched:
-        return
-    current = _read(spark, path, incoming.schema, {b: folders[b] for b in touched if b in folders})
-    merged = upsert_latest(current, batch, key).withColumn("bucket", bucket_of(key, n_buckets))
-    folder = f"data-{uuid.uuid4().hex}"
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
-    publish_text(spark, f"{path}/manifests/{last + 1}.json",
-                 json.dumps({"buckets": n_buckets, "folders": folders | dict.fromkeys(touched, folder)}))
+    last, manifest = manifests.newest(spark, path)
+    folders = [*manifest.get("folders", []), _write(latest_per_key(incoming, key), path)]
+    manifests.publish(spark, path, last + 1, {"key": key, "folders": folders})
+    if compact_after and len(folders) > compact_after:
+        compact(spark, path, incoming.schema)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Puts the table's folders together into one, so that readers need not merge them."""
+    last, manifest = manifests.newest(spark, path)
+    if len(manifest.get("folders", [])) > 1:
+        whole = _write(_read(spark, path, schema, manifest["folders"], manifest["key"]), path)
+        manifests.publish(spark, path, last + 1, manifest | {"folders": [whole]})
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored current table."""
-    return _read(spark, path, schema, _manifest(spark, path)[1].get("folders", {}))
+    """The stored current table: one row per id."""
+    manifest = manifests.newest(spark, path)[1]
+    return _read(spark, path, schema, manifest.get("folders", []), manifest.get("key"))

@@ -83,31 +83,35 @@ def stream_batch_counts(spark: SparkSession, landing_root: str, out_dir: str, ch
     return _trigger(w, trigger).start()
 
 
+# Folders of the history that readers merge before it is compacted.
+MAX_FOLDERS = 20
+
+
 def merge_into_history(spark: SparkSession, incoming: DataFrame, history_dir: str,
-                       n_buckets: int) -> None:
+                       compact_after: int = MAX_FOLDERS) -> None:
     """Upserts cleaned orders into the history, keyed by order id (see ``upsert_into``).
 
     Replaying a micro-batch, or a late file of an older batch, never overwrites
     newer rows: per order the row of the greatest batch (then the greatest row) wins.
     """
     upsert_into(spark, incoming.select(*SILVER_SCHEMAS["orders"].fieldNames()), history_dir,
-                "order_id", n_buckets)
+                "order_id", compact_after)
 
 
 def stream_order_history(spark: SparkSession, landing_root: str, history_dir: str,
-                         checkpoint: str, trigger: str | None = None, n_buckets: int = 64,
+                         checkpoint: str, trigger: str | None = None, compact_after: int = MAX_FOLDERS,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upserts arriving orders files into the order history."""
     src = read_bronze_stream(spark, landing_root, "orders", max_files_per_trigger)
     cleaned = clean(src, "orders", None, None)
 
     def merge(df: DataFrame, epoch_id: int) -> None:
-        merge_into_history(df.sparkSession, df, history_dir, n_buckets)
+        merge_into_history(df.sparkSession, df, history_dir, compact_after)
 
     w = cleaned.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, trigger).start()
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The stored order history without its bucket column."""
+    """The stored order history."""
     return read_current(spark, history_dir, SILVER_SCHEMAS["orders"])

@@ -19,9 +19,9 @@ def test_backfill_and_replay_share_a_folder(spark, odd, tmp_path):
     assert _stamps(jobs.backfill_silver_orders(spark, odd, root=root)) == first
     files = {f: f.stat().st_mtime_ns for f in (tmp_path / "warehouse/silver/orders").rglob("*.parquet")}
     jobs.replay_silver_orders(spark, odd, "2024-06-15_06-30", root=root)
-    left = [f for f in files if f.exists()]
-    assert {f.parent.name for f in files.keys() - set(left)} == {"batch_id=2024-06-15_06-30"}
-    assert all(f.stat().st_mtime_ns == files[f] for f in left)
+    assert all(f.stat().st_mtime_ns == changed for f, changed in files.items())
+    new = set((tmp_path / "warehouse/silver/orders").rglob("*.parquet")) - files.keys()
+    assert {r[0] for r in spark.read.parquet(*map(str, new)).select("batch_id").distinct().collect()} == {"2024-06-15_06-30"}
     after = _stamps(read_silver(spark, Layout(root), "orders"))
     assert {b: n for b, (n, _) in after.items()} == {b: n for b, (n, _) in first.items()}
 

@@ -85,7 +85,7 @@ def test_stored_upserts_one_batch_at_a_time(spark, odd, tmp_path):
     ids = sorted(r[0] for r in silver.select("batch_id").distinct().collect())
     path = str(tmp_path / "current")
     for b in ids[3:] + ids[:3] + ids[5:6]:
-        upsert_into(spark, silver.where(F.col("batch_id") == b), path, "customer_id", n_buckets=4)
+        upsert_into(spark, silver.where(F.col("batch_id") == b), path, "customer_id", compact_after=4)
     got = read_current(spark, path, SILVER_SCHEMAS["customers"])
     once = upsert_latest(None, silver, "customer_id")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)

@@ -14,9 +14,9 @@ NOW = "2024-06-02 09:30:00"
 
 
 def _gold(spark, layout, name):
-    cols = [c for c in spark.read.parquet(layout.gold_location(name)).columns
+    cols = [c for c in spark.table(layout.gold_table(name)).columns
             if c not in ("created_at", "updated_at", "processed_at")]
-    return sorted(map(tuple, spark.read.parquet(layout.gold_location(name)).select(*cols).collect()), key=repr)
+    return sorted(map(tuple, spark.table(layout.gold_table(name)).select(*cols).collect()), key=repr)
 
 
 def test_rerun_gives_same_tables_and_keeps_other_batches(spark, odd, tmp_path):
@@ -89,7 +89,7 @@ def test_generated_delivery_passes_every_check(spark, tmp_path):
                     marts_ns=f"m_{uuid.uuid4().hex[:8]}")
     report = run_batch(spark, bronze, list_files(spark, landing), layout, None, NOW)
     assert report.count() == 16 and report.where(~F.col("passed")).count() == 0
-    assert spark.read.parquet(layout.gold_location("fact_orders")).count() == 5000
+    assert spark.table(layout.gold_table("fact_orders")).count() == 5000
 
 
 def test_strict_run_refuses_malformed_orders(spark, odd, tmp_path):

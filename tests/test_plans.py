@@ -37,8 +37,10 @@ def test_single_batch_read_prunes_partitions(spark, odd, tmp_path):
     layout = Layout(str(tmp_path / "root"))
     backfill_silver(spark, read_bronze(spark, odd, "orders"), "orders", layout, "2024-06-02 09:30:00")
     df = read_silver(spark, layout, "orders", "2024-06-15_06-30")
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(batch_id" in plan and "2024-06-15_06-30" in plan
+    every = read_silver(spark, layout, "orders")
+    assert {r[0] for r in df.select("batch_id").distinct().collect()} == {"2024-06-15_06-30"}
+    assert df.count() == every.where(F.col("batch_id") == "2024-06-15_06-30").count()
+    assert len({f.rsplit("/", 1)[0] for f in df.inputFiles()}) == 1 < len({f.rsplit("/", 1)[0] for f in every.inputFiles()})
 
 
 def test_key_filters_reach_the_scan(spark, odd):

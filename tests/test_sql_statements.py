@@ -62,6 +62,7 @@ CASES = {
     "linked_customers": (jobs.linked_customers, customers_sql.LINKED_CUSTOMERS_SQL),
     "customer_rfm_scores": (jobs.customer_rfm_scores, customers_sql.CUSTOMER_RFM_SCORES_SQL),
     "cross_sell_products": (jobs.cross_sell_products, customers_sql.CROSS_SELL_PRODUCTS_SQL),
+    "strict_ingest": (jobs.strict_ingest, audits_sql.STRICT_INGEST_SQL),
     "landing_delays": (jobs.landing_delays, listing_sql.LANDING_DELAYS_SQL),
     "category_spellings": (jobs.category_spellings, audits_sql.CATEGORY_SPELLINGS_SQL),
     "payment_method_spellings": (jobs.payment_method_spellings, audits_sql.PAYMENT_METHOD_SPELLINGS_SQL),

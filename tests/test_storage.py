@@ -228,3 +228,37 @@ def test_landed_text_keeps_its_line_breaks(spark, tmp_path):
     bronze = spark.createDataFrame([tuple(row.values())], list(row))
     back = land_batches(spark, bronze, str(tmp_path / "landing"), "products")
     assert [r.asDict() for r in back.select(*row).collect()] == [row]
+
+
+def test_a_stopped_replay_keeps_the_old_rows(spark, odd, layout, monkeypatch):
+    """Whether it stops while rows are written or just before they are published."""
+    from starloom.plans import pipeline
+    from starloom.sources import silver_store
+    bronze = read_bronze(spark, odd, "orders")
+    before = _rows(backfill_silver(spark, bronze, "orders", layout, NOW), drop=())
+    batch = batch_ids(bronze)[2]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    broken = bronze.withColumn("OrderID", F.when(F.col("OrderID").isNotNull(), F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        clean_batch(spark, broken, "orders", layout, batch, NOW)
+    with monkeypatch.context() as patched:
+        patched.setattr(silver_store.manifests, "publish", stop)
+        with pytest.raises(RuntimeError):
+            clean_batch(spark, bronze, "orders", layout, batch, NOW)
+    assert _rows(read_silver(spark, layout, "orders"), drop=()) == before
+    assert _rows(pipeline.backfill_silver(spark, bronze, "orders", layout, NOW), drop=()) == before
+
+
+def test_a_stopped_rebuild_keeps_the_published_table(spark, tmp_path):
+    from starloom.sources.catalog import materialize_table
+    name, path = f"gold_{uuid.uuid4().hex[:8]}.t", str(tmp_path / "t")
+    materialize_table(spark.range(3), name, path)
+    with pytest.raises(Exception, match="stopped"):
+        materialize_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(
+            F.raise_error(F.lit("stopped")).cast("long")).alias("id")), name, path)
+    assert spark.table(name).count() == 3
+    materialize_table(spark.range(5), name, path)
+    assert spark.table(name).count() == 5
