@@ -139,6 +139,9 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, root: str,
     own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     own.conf.set("spark.sql.streaming.stateStore.providerClass",
                  "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Every partition has a small store; none should reserve disk, nor be copied whole each time.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     # A stream takes a folder or a pattern, so a pattern also serves tables that are a single file.
     docs = (own.readStream.schema(table.schema)
             .option("maxFilesPerTrigger", max(1, math.ceil(files / micro_batches))).parquet(f"{path[:-1]}[{path[-1]}]")
