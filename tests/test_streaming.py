@@ -25,7 +25,7 @@ def test_ingest_and_history_streams_survive_restart(spark, tmp_path):
     for i, b in enumerate(["2024-03-15_06-00", "2024-02-01_06-00"]):
         land_batches(spark, bronze.where(F.col("batch_id") == b), landing, "orders")
         ingest.ingest_new_files(spark, landing, "orders", f"{out}/silver", f"{out}/ck1").awaitTermination()
-        ingest.stream_order_history(spark, landing, f"{out}/hist", f"{out}/ck2", n_buckets=4).awaitTermination()
+        ingest.stream_order_history(spark, landing, f"{out}/hist", f"{out}/ck2", compact_after=2).awaitTermination()
         ingest.stream_batch_counts(spark, landing, f"{out}/counts", f"{out}/ck3").awaitTermination()
     silver = spark.read.schema(SILVER_SCHEMAS["orders"]).parquet(f"{out}/silver")
     want = clean(bronze, "orders", None, None)
