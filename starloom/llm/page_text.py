@@ -10,7 +10,8 @@ follows them in the same container as a body of text is kept with it, however sh
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -32,6 +33,12 @@ DROPPED_NAMES = frozenset(
     "notice alert popup modal sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
     "header masthead comment comments disqus share sharing social related newsletter subscribe "
     "signup login search widget complementary contentinfo pagination".split())
+# What may stand beside such a word in a longer name, as in "share-buttons"; "share-price" is text.
+_BESIDE = frozenset(
+    "area articles bar block body bottom box btn button buttons column container content desktop field footer form global "
+    "group head icons inner input item items js left link links list local main mobile module outer overlay page panel post "
+    "posts primary right secondary section site slot small sticky stories text thread toggle top unit widget wrap wrapper".split())
+_ALL_NAMES = DROPPED_NAMES | _BESIDE
 # Names that say what a layout has beside the text, such as "has-sidebar".
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s "
@@ -40,7 +47,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 ARTICLE = frozenset(("article", "main"))
 # Elements that hold pieces of a text; any other block element is a container of such pieces.
 PIECES = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
-                   "table thead tbody tfoot tr td th".split())
+                   "table thead tbody tfoot tr td th section".split())
 
 # Start tags that end an open element whose end tag may be left out: which, and up to where.
 _CELLS = frozenset(("td", "th"))
@@ -78,6 +85,8 @@ class _Lines(HTMLParser):
         self.lines: list[_Line] = []
         self.parts: list[str] = []
         self.open = [_Element("", False, 0, 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag is open
+        self.bounds = [0]  # open elements that an inline element does not reach beyond
         self.around = [0]  # the container around each container; the first is the page
 
     def break_line(self, empty: int = 0) -> None:
@@ -87,28 +96,34 @@ class _Lines(HTMLParser):
             self.lines.append(_Line(text, self.open[-1].article, self.open[-1].container))
         self.lines += [_EMPTY] * empty
 
+    def _push(self, element: _Element) -> None:
+        self.places[element.tag].append(len(self.open))
+        if element.tag not in INLINE and element.tag not in PIECES:
+            self.bounds.append(len(self.open))
+        self.open.append(element)
+
     def _enter(self, tag: str, article: int) -> None:
         container = self.open[-1].container
         if tag not in PIECES:
             self.around.append(container)
             container = len(self.around) - 1
-        self.open.append(_Element(tag, False, article, container))
+        self._push(_Element(tag, False, article, container))
 
     def _leave(self, at: int) -> None:
         """Closes the open elements from a place on."""
         if not self.open[-1].dropped and any(e.tag not in INLINE for e in self.open[at:]):
             self.break_line(WINDOW_LINES * self.open[at - 1].dropped)
+        for element in self.open[at:]:
+            self.places[element.tag].pop()
+        while self.bounds[-1] >= at:
+            self.bounds.pop()
         del self.open[at:]
 
     def _end_before(self, tags: frozenset[str], bounds: frozenset[str]) -> None:
-        found = 0
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in bounds:
-                break
-            if self.open[at].tag in tags:
-                found = at
-        if found:
-            self._leave(found)
+        bound = max((self.places[tag][-1] for tag in bounds if self.places[tag]), default=0)
+        first = [own[at] for own in map(self.places.__getitem__, tags) if (at := bisect(own, bound)) < len(own)]
+        if first:
+            self._leave(min(first))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _ENDS_P:
@@ -124,12 +139,12 @@ class _Lines(HTMLParser):
         elif now.dropped and tag in ARTICLE and not now.article and not self._drops(tag, attrs):
             self._enter(tag, 2 if tag == "main" else 1)
         elif now.dropped:
-            self.open.append(now._replace(tag=tag))
+            self._push(now._replace(tag=tag))
         elif self._drops(tag, attrs):
             self.break_line(WINDOW_LINES)
-            self.open.append(now._replace(tag=tag, dropped=True))
+            self._push(now._replace(tag=tag, dropped=True))
         elif tag in INLINE:
-            self.open.append(now._replace(tag=tag))
+            self._push(now._replace(tag=tag))
         else:
             self.break_line()
             self._enter(tag, now.article or 2 * (tag in ARTICLE))
@@ -141,7 +156,11 @@ class _Lines(HTMLParser):
             return False
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         named = _LAYOUT.sub("", named)
-        return not DROPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+        # The last word says what it is ("reader-comments"), unless it may stand beside any other.
+        for words in (re.findall("[a-z]+", name) for name in named.split()):
+            if words and (words[-1] in DROPPED_NAMES or DROPPED_NAMES.intersection(words) and _ALL_NAMES.issuperset(words)):
+                return True
+        return False
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -150,13 +169,9 @@ class _Lines(HTMLParser):
             self.break_line()
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            own = self.open[at].tag
-            if own == tag:
-                self._leave(at)
-                return
-            if tag in INLINE and own not in INLINE and own not in PIECES:
-                return
+        own = self.places[tag]
+        if own and (tag not in INLINE or own[-1] > self.bounds[-1]):
+            self._leave(own[-1])
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].dropped:

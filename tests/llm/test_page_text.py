@@ -1,5 +1,7 @@
 """Main text of small pages made up for the tests."""
 
+import time
+
 import pytest
 
 from starloom.llm.page_text import extract, main_text
@@ -32,3 +34,18 @@ def test_column(docs_of, none_of):
     docs = docs_of(["<p>x</p>"])
     assert docs.select(extract("text").alias("t")).where("t is null").count() == 0
     assert none_of.select(extract("text")).count() == 0
+
+
+def test_names_that_only_hold_a_listed_word_keep_their_text():
+    story = "word " * 200
+    for name in ("share-price-table", "alert-level", "search-and-rescue"):
+        assert main_text(f'<article><p>{story}</p><div class="{name}"><p>Kept.</p></div></article>').endswith("Kept.")
+    for name in ("share-buttons", "ad-slot-3", "main ad"):
+        assert main_text(f'<article><p>{story}</p><div class="{name}"><p>Gone.</p></div></article>').endswith("word")
+    assert main_text(f'<div><p>{story}</p><div class="ad">x</div><section><h2>End</h2><p>Short.</p></section></div>').endswith("End Short.")
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    began = time.process_time()
+    assert main_text("<article>" + "<b><p>a" * 50_000) == " ".join("a" * 50_000)
+    assert time.process_time() - began < 10
