@@ -34,6 +34,7 @@ from starloom.plans.pipeline import (
     quarantine_and_clean,
     read_raw,
     read_silver,
+    run_all_batches,
     run_pipeline,
 )
 from starloom.plans.silver import clean
@@ -588,6 +589,23 @@ def replay_batch(spark: SparkSession, tables_dir: str, batch_id: str = REPLAY_BA
     return run_batch(spark, tables_dir, batch_id, root, landed, strict)
 
 
+def run_landed_batches(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       replay: str = REPLAY_BATCH) -> DataFrame:
+    """Lands every batch as CSV, runs each complete one from there and reports what each layer holds.
+
+    All runs share one store, in batch order; then the batch ``replay`` is run again.  Batches that
+    have landed already stay as they are, so a second run on the same ``root`` continues the first.
+    """
+    layout = _layout(spark, "landed-batches", root)
+    if root is None:  # tables of this run alone
+        layout = replace(layout, raw_ns="raw_landed", marts_ns="marts_landed")
+    landing = f"{layout.root}/landing"
+    in_parallel(*[lambda e=e: land_batches(spark, read_bronze(spark, tables_dir, e), landing, e, skip_landed=True)
+                  for e in ENTITIES])
+    bronze = {e: batch_scan(spark, landing, e, multi_line=True) for e in ENTITIES}
+    return run_all_batches(spark, bronze, lst.list_files(spark, landing), layout, replay)
+
+
 # ---------------------------------------------------------------- generated data
 
 def _distinct_ids(spark: SparkSession, tables_dir: str, entity: str, col: str) -> int:

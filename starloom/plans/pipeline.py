@@ -11,6 +11,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,9 @@ class Layout:
     def gold_table(self, name: str) -> str:
         return f"{self.marts_ns}.{name}"
 
+    def reports(self) -> str:
+        return f"{self.root}/runs"
+
     def quarantine(self, entity: str) -> str:
         return f"{self.root}/quarantine/{entity}"
 
@@ -185,7 +189,7 @@ def load_raw(spark: SparkSession, layout: Layout, entity: str,
     return read_raw(spark, layout, entity)
 
 
-def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame,
+def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame | None,
                  layout: Layout, batch_id: str | None = None, now=None,
                  checks=STANDARD_CHECKS, strict: bool = False) -> DataFrame:
     """Takes one batch from Bronze to Gold and returns its quality report.
@@ -195,10 +199,11 @@ def run_pipeline(spark: SparkSession, bronze: dict[str, DataFrame], listing: Dat
     writes the batch's Silver partitions, replaces its Raw partitions, publishes
     the staging views over that batch and rebuilds the three Gold tables.  Every
     other batch in Silver and Raw is left as it was, and a re-run gives the same
-    tables.
+    tables.  Without a listing, the caller names a batch that it knows to be complete.
     """
     bid = batch_id or latest_batch_id(listing)
-    require_complete(batch_manifest(listing), bid)
+    if listing is not None:
+        require_complete(batch_manifest(listing), bid)
     if strict:
         from starloom.plans.ingest import require_accepted  # builds on this module
         require_accepted(bronze, bid)
@@ -228,3 +233,25 @@ def publish_star_schema(stg: dict[str, DataFrame], layout: Layout, now=None) ->
     fact = materialize_table(marts.fact_orders(stg["orders"], dc, dp),
                              layout.gold_table("fact_orders"), layout.gold_location("fact_orders"))
     return {"dim_customers": dc, "dim_products": dp, "fact_orders": fact}
+
+
+def run_all_batches(spark: SparkSession, bronze: dict[str, DataFrame], listing: DataFrame,
+                    layout: Layout, replay: str | None = None) -> DataFrame:
+    """Runs every complete batch in order, then ``replay`` again, and counts the rows of each layer.
+
+    Incomplete batches are left out.  Every run's quality report is added to the table of runs.
+    """
+    batches = batch_ids(batch_manifest(listing).where("complete"))
+    runs = batches + [b for b in batches if b == replay]
+    for b in runs:
+        report = run_pipeline(spark, bronze, None, layout, b)
+        (report.select(F.lit(b).alias("batch_id"), F.current_timestamp().alias("reported_at"), *report.columns)
+         .write.mode("append").parquet(layout.reports()))
+    stored = [("silver", e, read_silver(spark, layout, e)) for e in ENTITIES]
+    stored += [("raw", e, read_raw(spark, layout, e)) for e in ENTITIES]
+    if runs:
+        stored += [("gold", e, spark.table(layout.gold_table(name)).withColumn("batch_id", F.lit(runs[-1])))
+                   for e, name in zip(("customers", "products", "orders"), ("dim_customers", "dim_products", "fact_orders"))]
+    counts = [rows.groupBy("batch_id").agg(F.count("*").alias("n_rows"))
+              .select(F.lit(layer).alias("layer"), F.lit(e).alias("entity"), "batch_id", "n_rows") for layer, e, rows in stored]
+    return reduce(DataFrame.unionByName, counts)

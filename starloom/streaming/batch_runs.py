@@ -13,7 +13,7 @@ from starloom.plans.pipeline import Layout, run_pipeline
 from starloom.schemas import ENTITIES
 from starloom.sources.csv import batch_scan
 from starloom.sources.fs import path_exists
-from starloom.sources.listing import batch_files
+from starloom.streaming.arrivals import arrivals
 
 log = logging.getLogger(__name__)
 
@@ -53,42 +53,33 @@ def listing_stream_from_landing(spark: SparkSession, landing_root: str) -> DataF
                     F.col("modificationTime").alias("modified_at")))
 
 
-def ready_batches(seen: DataFrame, entities=ENTITIES) -> list[str]:
-    """Batches where every entity has at least one data file, sorted."""
-    data = batch_files(seen).where(F.col("is_data") & F.col("entity").isin(*entities))
-    ready = (data.groupBy("batch_id").agg(F.count_distinct("entity").alias("n"))
-             .where(F.col("n") == len(entities)))
-    return sorted(r[0] for r in ready.collect())
-
-
 def watch_and_run(spark: SparkSession, listing: DataFrame, bronze: dict[str, DataFrame],
                   root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Runs the whole batch job once for each batch whose three files have arrived.
 
-    Arrived objects accumulate in a ``seen`` table; each run appends its quality
-    report, tagged with the batch id, to a ``runs`` table, which is also the
-    ledger that keeps a restart or a replayed micro-batch from running a batch twice.
+    The stream's state knows which entities of a batch have arrived, so a trigger reads new
+    objects only.  Each run appends its quality report, tagged with the batch id, to a ``runs``
+    table, which is also the ledger that keeps a replayed micro-batch from running a batch twice.
     """
-    seen_dir, runs_dir = f"{root}/watch/seen", f"{root}/watch/runs"
+    runs_dir = f"{root}/watch/runs"
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
         s = df.sparkSession
-        df.select(*LISTING_SCHEMA.fieldNames()).write.mode("append").parquet(seen_dir)
-        seen = s.read.schema(LISTING_SCHEMA).parquet(seen_dir).dropDuplicates(["file_path"])
+        ready = sorted(r["batch_id"] for r in df.collect())  # one row per batch
         done = set()
         if path_exists(s, runs_dir):
             done = {r[0] for r in s.read.schema(RUN_SCHEMA).parquet(runs_dir)
                     .select("batch_id").distinct().collect()}
-        for b in ready_batches(seen):
+        for b in ready:
             if b in done:
                 continue
             layout = Layout(f"{root}/pipeline")
-            report = run_pipeline(s, bronze, seen, layout, b)
+            report = run_pipeline(s, bronze, None, layout, b)
             (report.select(F.lit(b).alias("batch_id"), *report.columns)
              .write.mode("append").parquet(runs_dir))
             log.info("ran batch %s", b)
 
-    w = listing.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    w = arrivals(listing, wait_minutes=None).writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
     return w.start()
 

@@ -5,8 +5,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.plans.pipeline import Layout, batch_ids, read_raw, read_silver
 from starloom.plans.pipeline import run_pipeline as run_batch
+from starloom.plans.silver import clean
 from starloom.sources.listing import IncompleteBatchError, latest_batch
 from starloom.sources.tables import read_all_bronze, read_listing
 
@@ -98,3 +100,20 @@ def test_strict_run_refuses_malformed_orders(spark, odd, tmp_path):
     with pytest.raises(MalformedBatchError):
         run_batch(spark, read_all_bronze(spark, odd), read_listing(spark, odd), layout, None, NOW,
                   strict=True)
+
+
+def test_landed_batches_share_one_store(spark, odd, tmp_path):
+    """Only complete batches are in the store; running everything again on it changes no count."""
+    bronze = read_all_bronze(spark, odd)
+    given = {e: {r["batch_id"]: r["count"] for r in clean(df, e, None, None).groupBy("batch_id").count().collect()}
+             for e, df in bronze.items()}
+    batches = [{r[0] for r in df.select("batch_id").distinct().collect()} for df in bronze.values()]
+    complete = sorted(set.intersection(*batches))
+    assert len(complete) < len(set.union(*batches))
+    for _ in range(2):
+        rows = {tuple(r)[:3]: r["n_rows"] for r in jobs.run_landed_batches(spark, odd, str(tmp_path)).collect()}
+        assert {k: n for k, n in rows.items() if k[0] != "gold"} == {
+            (layer, e, b): given[e][b] for layer in ("silver", "raw") for e in bronze for b in complete if b in given[e]}
+        assert {k[1:] for k in rows if k[0] == "gold"} == {(e, "2024-06-15_06-30") for e in bronze}
+    reports = spark.read.parquet(f"{tmp_path}/runs").groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in reports} == {b: 16 * (4 if b == "2024-06-15_06-30" else 2) for b in complete}
