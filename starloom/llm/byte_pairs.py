@@ -54,6 +54,9 @@ class Merges:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[p] for p in sorted(pairs)], np.int64)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        # Tokens that can be part of a pair of a lower rank than their own.
+        sides = np.concatenate([self.pairs >> 32, self.pairs & 0xFFFFFFFF])
+        self.urgent = set(sides[np.tile(self.merged, 2) < sides].tolist())
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair merges to, or -1."""
@@ -67,8 +70,9 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
 
     All pieces stand in one row of places, one byte each at first.  ``index`` is the
     inverted index: for the rank of every pair that can merge, the places where such pairs
-    begin.  The lowest rank is merged at all its places at once, but only at the first in
-    each piece: a merge may bring up a pair of a lower rank, which then goes before the rest.
+    begin.  The lowest rank is merged at all its places at once, from left to right where they
+    overlap.  If the new token may bring up a pair of a lower rank, which then goes before the
+    rest, only the first place in each piece is merged.
     """
     if not pieces:
         return []
@@ -102,14 +106,20 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
     note(np.arange(n))
     while queue:
         rank = heappop(queue)
-        here = np.sort(np.concatenate(index.pop(rank)))
+        here = np.unique(np.concatenate(index.pop(rank)))
         here = here[pair[here] == rank]
-        again = np.zeros(len(here), bool)
-        again[1:] = piece[here[1:]] == piece[here[:-1]]
-        if again.any():
-            index[rank] = [here[again]]
-            heappush(queue, rank)
-            here = here[~again]
+        if rank in merges.urgent:
+            again = np.zeros(len(here), bool)
+            again[1:] = piece[here[1:]] == piece[here[:-1]]
+            if again.any():
+                index[rank] = [here[again]]
+                heappush(queue, rank)
+                here = here[~again]
+        else:  # of places that overlap in a row, every other one
+            at = np.arange(len(here))
+            starts = np.ones(len(here), bool)
+            starts[1:] = after[here[:-1]] != here[1:]
+            here = here[(at - np.maximum.accumulate(np.where(starts, at, 0))) % 2 == 0]
         gone = after[here]
         token[here] = rank
         alive[gone] = False

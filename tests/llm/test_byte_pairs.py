@@ -17,7 +17,7 @@ def ranks():
 def _texts():
     rng = random.Random(1)
     made = ["".join(rng.choices("ab \n'.1é漢🙂stheing\x00", k=rng.randint(1, 300))) for _ in range(400)]
-    return ["a" * 200, "   a  b\n\n c ", " " * 60 + "x", "don't we'll 123,45", "word " * 5000, *made]
+    return ["-" * 20_000, "=-" * 999 + "=", "a" * 200, "   a  b\n\n c ", " " * 60 + "x", "don't we'll 123,45", "word " * 5000, *made]
 
 
 def test_ids_equal_the_library(spark, docs_of, none_of, ranks):
