@@ -112,7 +112,8 @@ def search(vectors: DataFrame, queries: DataFrame, index: ListIndex, k: int = 5,
 
     own = (vectors.select(F.col(id_column).alias("vec_id"), F.col(column).alias("vector"))
            .where("vec_id is not null").withColumn("list", F.explode(nearest(1)("vector"))))
-    chunks = own.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
+    # One row per list.  Spark cannot tell how many rows the lists' queries and vectors come to, and might send those instead.
+    chunks = F.broadcast(own.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks")))
     own = own.join(chunks, "list").select("list", F.pmod(F.xxhash64("vec_id"), "chunks").cast("int").alias("chunk"), "vec_id", "vector")
     asked = (queries.select(F.col(id_column).alias("query_id"), F.col(column).alias("vector")).distinct()
              .withColumn("list", F.explode(nearest(probes)("vector"))).join(chunks, "list")
@@ -128,8 +129,8 @@ def search(vectors: DataFrame, queries: DataFrame, index: ListIndex, k: int = 5,
             for query_id, vector in zip(left["query_id"].to_pylist(), left["vector"].to_pylist()):
                 q = np.array(vector, np.float64)
                 norm = np.sqrt((q ** 2).sum())
-                others = np.flatnonzero(ids != query_id) if query_id is not None else np.arange(len(ids))
-                near = others[scan(q / norm @ index.rotation, turned[others], k)]
+                others = ids != query_id if query_id is not None else np.ones(len(ids), bool)
+                near = np.flatnonzero(others)[scan(q / norm @ index.rotation, turned if others.all() else turned[others], k)]
                 scores = (raw[near] * q).sum(axis=1) / (norms[near] * norm)
                 order = np.lexsort((ids[near], -scores))[:k]
                 found += [(query_id, int(ids[near[i]]), float(scores[i])) for i in order]

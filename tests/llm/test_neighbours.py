@@ -1,5 +1,7 @@
 """Recall and order of the neighbours against a full comparison."""
 
+import re
+
 import numpy as np
 
 from starloom.llm import neighbours
@@ -36,3 +38,16 @@ def test_odd_vectors_take_no_part_and_ties_go_to_small_ids(spark):
     found = [(r["rank"], r.vec_id, round(r.score, 6)) for r in _search(vectors, 100, probed_share=1.0)]
     assert sorted(found) == [(1, 3, 1.0), (2, 7, 1.0), (3, 5, 0.0)]
     assert _search(vectors.where("false"), 1) == []
+
+
+def test_only_the_sizes_of_lists_are_broadcast(spark):
+    """They are so without any estimate of sizes, which leaves out that a query is repeated for every list it reads."""
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(100)], "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = neighbours.search(vectors, vectors.where("vec_id % 50 = 0"), neighbours.fit(vectors))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.findall(r"HashJoin .*(Build\w+)", plan) == ["BuildRight"] * 2
