@@ -7,7 +7,8 @@ permutations; sets that agree in a band may be alike, and links are confirmed on
 Equal sets are handled once.  Within a band's bucket, sets are compared with the smallest id
 there and never all with all.  That leaves buckets whose sets are not all connected by then; only
 there are sets of different groups compared.  Large buckets of this kind hold texts that merely
-share a passage.  They are split first, by asking for a further band in which two sets agree.
+share a passage.  They are cut into blocks, and each block is compared with every other by a task
+of its own, so that no pair is left out and no task holds a whole bucket.
 
 Before texts are fetched to confirm a link, one bit of each value of the two signatures is compared.
 Sets that are alike differ in few of these bits, so most pairs that only share a band end there.
@@ -34,6 +35,7 @@ MIN_PERCENT = 85
 BANDS = 36
 BAND_PERMUTATIONS = 4
 SMALL_BUCKET = 500
+BLOCK_SETS = 8_192  # of a larger bucket that are compared with as many others at a time
 # Alike sets are taken for different by their signatures' bits in less than one of ten million cases.
 MISSED_BY_BITS = 1e-7
 
@@ -137,24 +139,55 @@ def _grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
     return own.join(several, "bucket")
 
 
+def _between_blocks(members: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs of sets of different groups in large buckets that may be alike by their sizes and bits."""
+    bound = max_differing_bits(min_percent)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("n")
+        ids, part, n, root = rows["id"].combine_chunks(), *[rows[c].to_numpy() for c in ("part", "n", "root")]
+        bits = pc.list_flatten(rows["bits"]).to_numpy().reshape(-1, BIT_WORDS).T
+        one, other = (np.flatnonzero(part == rows[c][0].as_py()) for c in ("one", "other"))
+        same = rows["one"][0] == rows["other"][0]
+        n, root, bits, own = n[other], root[other], np.ascontiguousarray(bits[:, other]), (n[one], root[one], bits[:, one].T)
+        least = np.searchsorted(100 * n, min_percent * own[0])
+        most = np.searchsorted(min_percent * n, 100 * own[0], "right")
+        left, right = [one[:0]], [one[:0]]
+        for i, (start, end, its_root, its_bits) in enumerate(zip(least, most, *own[1:])):
+            start = i + 1 if same else start
+            differing = np.bitwise_count(bits[:, start:end] ^ its_bits[:, None]).sum(axis=0, dtype=np.uint16)
+            near = start + np.flatnonzero((differing <= bound) & (root[start:end] != its_root))
+            left.append(np.full(len(near), one[i]))
+            right.append(other[near])
+        return pa.table({"a": ids.take(pa.array(np.concatenate(left))), "b": ids.take(pa.array(np.concatenate(right)))})
+
+    parts = F.ceil(F.col("size") / BLOCK_SETS)
+    blocks = (members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+              .select("bucket", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"),
+                      "part", "id", "n", "root", "bits"))
+    kind = members.schema["id"].dataType.simpleString()
+    found = blocks.groupBy("bucket", "one", "other").applyInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _left_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of sets that share a bucket but are in different groups so far."""
-    pairs = None
-    while True:
-        open_ = _grouped(members, roots).checkpoint()
-        small = open_.where(F.col("size") <= SMALL_BUCKET).join(classes.select("id", "bits"), "id")
-        other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "bits")])
-        found = (small.join(other, "bucket").where("id < other_id and root <> other_root")
-                 .where(f"100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)")
-                 .where(_may_be_alike("bits", "other_bits", min_percent))
-                 .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
-        pairs = found if pairs is None else pairs.union(found)
-        large = open_.where(F.col("size") > SMALL_BUCKET)
-        if large.isEmpty():
-            return pairs.distinct()
-        members = (large.select("bucket", "band", "id", "n").join(classes.select("id", "bands"), "id")
-                   .select("id", "n", "bucket", F.col("band").alias("before"), F.posexplode("bands").alias("band", "key"))
-                   .where("band > before").select("id", "n", "band", F.xxhash64("bucket", "key").alias("bucket")))
+    open_ = _grouped(members, roots).checkpoint()
+
+    def with_bits(condition: str) -> DataFrame:
+        """The members of some buckets; bits are looked up once for each set, however many buckets it is in."""
+        places = F.collect_list(F.struct("bucket", "size")).alias("places")
+        return (open_.where(condition).groupBy("id", "n", "root").agg(places).join(classes.select("id", "bits"), "id")
+                .select("id", "n", "root", "bits", F.inline("places")))
+
+    small = with_bits(f"size <= {SMALL_BUCKET}")
+    other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "bits")])
+    found = (small.join(other, "bucket").where("id < other_id and root <> other_root")
+             .where(f"100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)")
+             .where(_may_be_alike("bits", "other_bits", min_percent))
+             .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
+    return found.union(_between_blocks(with_bits(f"size > {SMALL_BUCKET}"), min_percent)).distinct()
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS,
@@ -172,7 +205,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_wor
     classes = (prints.where("id is not null and n_shingles > 0").groupBy("digest")
                .agg(F.min(F.struct("id", "n_shingles", "bands", "bits")).alias("own"))
                .select("digest", "own.id", F.col("own.n_shingles").alias("n"), "own.bands", "own.bits"))
-    rows = classes.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
+    rows = classes.select("id", "n", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1")
     members = rows.join(shared.select("bucket", "least"), "bucket").checkpoint()
 

@@ -39,7 +39,8 @@ def _texts(rng):
 
 
 def test_groups_match_all_pairs(docs_of, none_of, monkeypatch):
-    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)  # so that buckets of the shared passage are split
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)  # so that buckets of the shared passage are cut
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 7)
     docs = docs_of(_texts(random.Random(3)))
     rows = minhash.near_duplicates(docs).collect()
     given = [(r.doc_id, r.text) for r in docs.collect()]
@@ -49,6 +50,22 @@ def test_groups_match_all_pairs(docs_of, none_of, monkeypatch):
     assert minhash.near_duplicates(none_of).count() == 0
 
 
+def test_large_buckets_lose_no_pair(spark, monkeypatch):
+    """Alike sets that share a single large bucket are found, whichever blocks they are in."""
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 7)
+    rng = np.random.default_rng(2)
+    bits = rng.integers(-2**63, 2**63, (30, minhash.BIT_WORDS))
+    bands = rng.integers(-2**63, 2**63, (60, minhash.BANDS))
+    rows = [(i, 100 + i % 2, bands[i].tolist(), bits[i % 30].tolist()) for i in range(60)]
+    rows.append((60, 300, bands[0].tolist(), bits[0].tolist()))  # too large to be like any other
+    classes = spark.createDataFrame(rows, "id long, n long, bands array<long>, bits array<long>")
+    members = classes.selectExpr("id", "n", "7L as bucket")
+    roots = spark.createDataFrame([(3, 3), (33, 3)], "node long, root long")  # linked already
+    pairs = minhash._left_pairs(members, roots, classes, 85).collect()
+    assert sorted(map(tuple, pairs)) == [(i, i + 30) for i in range(30) if i != 3]
+
+
 def test_keys_follow_the_set_alone():
     """Order and repeats of shingles change nothing; sets in one call do not mix."""
     texts = lower_case(pa.array(["a b c d a b c d", "c d a b c d a b c", "x y z", "A b C d a b c d"]))
