@@ -14,6 +14,8 @@ PHONE_DIGITS = 10
 GUEST_ACCOUNT = "CUST_0001"
 # Products of one customer that a task pairs with all others of that customer.
 PAIRED_PRODUCTS = 500
+# Pairs of products that a task counts.
+TASK_PAIRS = 2_000_000
 
 
 def linked_customers(current: DataFrame) -> DataFrame:
@@ -57,16 +59,20 @@ def cross_sell_products(history: DataFrame, k: int = 5) -> DataFrame:
     """For each product, the ``k`` others that most of its customers also ordered.
 
     Repeat purchases count once.  The products of a customer with very many of them are paired in
-    several tasks, each with a part of the products on one side.
+    several tasks, each with a part of the products on one side.  Pairs are many times more than orders,
+    so the number of tasks follows the number of pairs.
     """
     guest = F.upper(F.trim("customer_id")) == GUEST_ACCOUNT
     bought = history.where(F.col("product_id").isNotNull() & ~guest).select("customer_id", "product_id").distinct()
-    parts = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / PAIRED_PRODUCTS).alias("parts"))
+    parts = bought.groupBy("customer_id").agg(F.count("*").alias("n"), F.ceil(F.count("*") / PAIRED_PRODUCTS).alias("parts"))
     bought = bought.join(parts, "customer_id").checkpoint()
+    tasks = 1 + (bought.agg(F.sum("n")).first()[0] or 0) // TASK_PAIRS
     one = bought.select("customer_id", "product_id", F.pmod(F.xxhash64("product_id"), "parts").alias("part"))
     other = bought.select("customer_id", F.col("product_id").alias("other_product_id"),
                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    one, other = (side.repartition(tasks, "customer_id", "part") for side in (one, other))
     pairs = (one.join(other, ["customer_id", "part"]).where("product_id <> other_product_id")
+             .select("product_id", "other_product_id").repartition(tasks, "product_id")
              .groupBy("product_id", "other_product_id").agg(F.count("*").alias("n_customers")))
     best = Window.partitionBy("product_id").orderBy(F.desc("n_customers"), "other_product_id")
     return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -45,6 +45,14 @@ def test_products_of_one_customer_are_paired_in_parts(spark, monkeypatch):
     assert sorted(map(tuple, customers.cross_sell_products(orders).collect())) == sorted(want)
 
 
+def test_more_pairs_of_products_are_counted_by_more_tasks(spark, monkeypatch):
+    """30 products of one customer make 900 pairs, however few bytes the orders have."""
+    monkeypatch.setattr(customers, "TASK_PAIRS", 100, raising=False)
+    orders = spark.createDataFrame([("a", f"P{i:02d}") for i in range(30)], "customer_id string, product_id string")
+    found = customers.cross_sell_products(orders)
+    assert found.rdd.getNumPartitions() == 10 and found.count() == 150
+
+
 def test_rows_below_counts_ties_once_and_nulls_first(spark):
     values = [None, None, 5, 5, 5, 7, 1, *range(10, 200)]
     rows = rows_below(spark.createDataFrame([(v,) for v in values], "v int"), "v").collect()
