@@ -36,12 +36,15 @@ def fact_orders_point_in_time(silver_orders: DataFrame, customers: DataFrame, pr
 
     Later batches change the versions only of orders that they deliver with another customer or product.
     """
-    first = silver_orders.groupBy("order_id").agg(F.min("batch_id").alias("first_batch_id"))
-    orders = latest_per_key(silver_orders, "order_id").join(first, "order_id")
-    orders = lookup_version(orders, customers, "customer_id", "first_batch_id",
-                            {"customer_key": "customer_key", "version": "customer_version"})
-    orders = lookup_version(orders, products, "product_id", "first_batch_id",
-                            {"product_key": "product_key", "version": "product_version"})
+    # Versions are looked up with an order's ids alone, so that whole orders are dealt out once, by order id.
+    ids = silver_orders.select("order_id", "batch_id", "customer_id", "product_id")
+    then = (ids.where("order_id is not null").groupBy("order_id")
+            .agg(F.min("batch_id").alias("first_batch_id"), F.max(F.struct("batch_id", "customer_id", "product_id")).alias("last"))
+            .select("order_id", "first_batch_id", "last.customer_id", "last.product_id"))
+    then = lookup_version(then, products, "product_id", "first_batch_id", {"version": "product_version"}).drop("product_id")
+    then = lookup_version(then, customers, "customer_id", "first_batch_id", {"version": "customer_version"}).drop("customer_id")
+    orders = latest_per_key(silver_orders, "order_id").join(then, "order_id").withColumns({
+        f"{name}_key": F.when(F.col(f"{name}_version").isNotNull(), surrogate_key(f"{name}_id")) for name in ("customer", "product")})
     return orders.select(
         surrogate_key("order_id").alias("order_key"), "order_id", "customer_key", "customer_version", "product_key",
         "product_version", "order_date", "quantity", "unit_price", "total_amount", "status", "payment_method",
