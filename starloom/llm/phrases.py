@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.words import find_words, hash_shingles, hash_spans, lower_case, mix, slices, utf8
+from starloom.sources.fs import delete_folder
 
 MIN_COUNT = 30
 MAX_WORDS = 4
@@ -148,7 +149,8 @@ def count_phrases(shards: list[DataFrame], root: str, min_count: int = MIN_COUNT
     """The ``key``, ``length`` and number (``n``) of every phrase of up to four words that occurs
     ``min_count`` times in its language.
 
-    ``shards`` have columns ``text`` and ``lang``.  The counts so far are written under ``root``.
+    ``shards`` have columns ``text`` and ``lang``.  The counts so far are written under ``root``; those
+    of a step are deleted once the next has taken them over.
     """
     spark, cycle = shards[0].sparkSession, len(shards)
     since = np.full(1 << _SLOT_BITS, _NEVER, np.uint8)
@@ -160,6 +162,8 @@ def count_phrases(shards: list[DataFrame], root: str, min_count: int = MIN_COUNT
         # Phrases that have had their whole cycle stay only if there are enough of them.
         (found.groupBy("key", "length", "start").agg(F.sum("n").alias("n"))
          .where(f"n >= {min_count} or start + {cycle - 1} > {step}").write.parquet(f"{root}/counts-{step}"))
+        if step:
+            delete_folder(spark, f"{root}/counts-{step - 1}")
         total = spark.read.parquet(f"{root}/counts-{step}").where(f"n >= {min_count}")
         step += 1
         new = _reached(total.where(f"length < {MAX_WORDS}")) & (since == _NEVER)
