@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,9 +93,11 @@ def mix(docs: DataFrame, weights: Mapping[tuple, float], budget: float | None =
         weights = dict.fromkeys(held, 1.0) | dict(weights)
     shares = share_out(sum(held.values()) if budget is None else budget,
                        {p: n * max_epochs for p, n in held.items()}, weights)
-    leaves = docs.sparkSession.createDataFrame(
-        [(p, int(shares[p] // n) if n else max_epochs, float(shares[p] % n) if n else 0.0) for p, n in held.items()],
-        "path struct<domain:string,lang:string,source:string>, epochs int, rest double")
+    # As an Arrow table, these rows need no Python workers when they are read.
+    leaves = docs.sparkSession.createDataFrame(pa.table({
+        "path": pa.array([dict(zip(LEVELS, p)) for p in held], pa.struct([(level, pa.string()) for level in LEVELS])),
+        "epochs": pa.array([int(shares[p] // n) if n else max_epochs for p, n in held.items()], pa.int32()),
+        "rest": pa.array([float(shares[p] % n) if n else 0.0 for p, n in held.items()], pa.float64())}))
     # The slice in which each leaf's last epoch ends, and what is left for it.
     running = F.sum("tokens").over(Window.partitionBy("path").orderBy("slice"))
     ends = (sums.withColumn("upto", running).join(leaves, "path").where("upto - tokens < rest and upto >= rest")

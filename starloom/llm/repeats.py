@@ -187,7 +187,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str =
                 [pa.array(originals, pa.binary()).cast(pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
                  pa.array(words, pa.int64()), pa.array(removed, pa.int64())], [text_column, *new])
 
-    done = F.arrow_udf(cut, f"`{text_column}` string, kept_text string, n_words long, n_removed long")
+    # Filters on the results would otherwise be moved below and cut every text a second time.
+    done = F.arrow_udf(cut, f"`{text_column}` string, kept_text string, n_words long, n_removed long").asNondeterministic()
     out = rows.join(found, "key", "left").select("own", done("packed", "places").alias("cut"))
     return out.select(*[F.col("cut")[c].alias(c) if c == text_column else F.col("own")[c].alias(c)
                         for c in docs.columns if c.lower() not in new], *[F.col("cut")[c].alias(c) for c in new])

@@ -49,5 +49,11 @@ def test_what_stays_keeps_its_lines(docs_of):
     assert kept == [first, " Title\n\n  own\tline\n\nNext  line\n", "end", "top\n", "a\n\nb", "c d", ""]
 
 
+def test_texts_are_cut_once_when_results_are_filtered(docs_of):
+    cut = repeats.remove_repeats(docs_of([])).where("n_removed = 0 or kept_text <> ''")
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # one packs the texts, one cuts them
+
+
 def test_no_rows(none_of):
     assert repeats.remove_repeats(none_of).count() == 0
