@@ -6,9 +6,10 @@ permutations; sets that agree in a band may be alike, and links are confirmed on
 
 Equal sets are handled once.  Within a band's bucket, sets are compared with the smallest id
 there and never all with all.  That leaves buckets whose sets are not all connected by then; only
-there are sets of different groups compared.  Large buckets of this kind hold texts that merely
-share a passage.  They are cut into blocks, and each block is compared with every other by a task
-of its own, so that no pair is left out and no task holds a whole bucket.
+there are sets of different groups compared.  Large buckets of this kind hold texts that share a
+passage, or edited copies of one text, and most of their pairs are not alike.  Their sets are joined by
+their rarest shingles instead: alike sets share so many that they have one of the rarest in common.
+No alike pair is left out, and texts that differ by words of their own never meet.
 
 Before texts are fetched to confirm a link, one bit of each value of the two signatures is compared.
 Sets that are alike differ in few of these bits, so most pairs that only share a band end there.
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
@@ -34,8 +35,7 @@ MIN_PERCENT = 85
 # Sets with a similarity of 0.85 share one of the bands in all but one of 100,000 cases.
 BANDS = 36
 BAND_PERMUTATIONS = 4
-SMALL_BUCKET = 500
-BLOCK_SETS = 8_192  # of a larger bucket that are compared with as many others at a time
+SMALL_BUCKET = 16  # sets; only up to here are those of different groups all compared
 # Alike sets are taken for different by their signatures' bits in less than one of ten million cases.
 MISSED_BY_BITS = 1e-7
 
@@ -139,55 +139,63 @@ def _grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
     return own.join(several, "bucket")
 
 
-def _between_blocks(members: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of sets of different groups in large buckets that may be alike by their sizes and bits."""
-    bound = max_differing_bits(min_percent)
-
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("n")
-        ids, part, n, root = rows["id"].combine_chunks(), *[rows[c].to_numpy() for c in ("part", "n", "root")]
-        bits = pc.list_flatten(rows["bits"]).to_numpy().reshape(-1, BIT_WORDS).T
-        one, other = (np.flatnonzero(part == rows[c][0].as_py()) for c in ("one", "other"))
-        same = rows["one"][0] == rows["other"][0]
-        n, root, bits, own = n[other], root[other], np.ascontiguousarray(bits[:, other]), (n[one], root[one], bits[:, one].T)
-        least = np.searchsorted(100 * n, min_percent * own[0])
-        most = np.searchsorted(min_percent * n, 100 * own[0], "right")
-        left, right = [one[:0]], [one[:0]]
-        for i, (start, end, its_root, its_bits) in enumerate(zip(least, most, *own[1:])):
-            start = i + 1 if same else start
-            differing = np.bitwise_count(bits[:, start:end] ^ its_bits[:, None]).sum(axis=0, dtype=np.uint16)
-            near = start + np.flatnonzero((differing <= bound) & (root[start:end] != its_root))
-            left.append(np.full(len(near), one[i]))
-            right.append(other[near])
-        return pa.table({"a": ids.take(pa.array(np.concatenate(left))), "b": ids.take(pa.array(np.concatenate(right)))})
-
-    parts = F.ceil(F.col("size") / BLOCK_SETS)
-    blocks = (members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
-              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-              .select("bucket", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"),
-                      "part", "id", "n", "root", "bits"))
-    kind = members.schema["id"].dataType.simpleString()
-    found = blocks.groupBy("bucket", "one", "other").applyInArrow(compare, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-
-
-def _left_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (``a`` < ``b``) of sets that share a bucket but are in different groups so far."""
-    open_ = _grouped(members, roots).checkpoint()
+def _shingles(shingle_words: int):
+    def listed(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in texts:
+            sets = [s for few in slices(lower_case(part)) for s in shingle_sets(few, shingle_words)]
+            ends = np.cumsum([0, *map(len, sets)])
+            hashes = np.concatenate([np.empty(0, np.uint64), *sets])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
+    return F.arrow_udf(listed, "array<long>")
+
+
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The text of each of the ids."""
+    return docs.join(ids.distinct(), "id").groupBy("id").agg(F.max("text").alias("text"))
 
-    def with_bits(condition: str) -> DataFrame:
-        """The members of some buckets; bits are looked up once for each set, however many buckets it is in."""
-        places = F.collect_list(F.struct("bucket", "size")).alias("places")
-        return (open_.where(condition).groupBy("id", "n", "root").agg(places).join(classes.select("id", "bits"), "id")
-                .select("id", "n", "root", "bits", F.inline("places")))
 
-    small = with_bits(f"size <= {SMALL_BUCKET}")
+def _by_rare_shingles(sets: DataFrame, docs: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
+    """Pairs of sets of different groups that may be alike by the places of a shingle they share.
+
+    All sets order their shingles in the same way, the rarest first.  What two sets share cannot be more
+    than what either has from the first shared one on (``rest``), so that one stands near the beginning of both.
+    """
+    every, both = Window.partitionBy("shingle"), 100 + min_percent
+    shared = (_texts(docs, sets.select("id")).select("id", _shingles(shingle_words)("text").alias("own"))
+              .select("id", F.size("own").cast("long").alias("n"), F.explode("own").alias("shingle"))
+              .withColumn("uses", F.count("*").over(every)).where("uses > 1"))
+    # Shingles of one set alone come first in it and are never shared, so they need no place.
+    placed = (shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("own"))
+              .where(f"100 * size(own) >= {min_percent} * n").join(sets, "id")
+              .select("id", "n", "root", F.size("own").alias("size"), F.posexplode("own").alias("place", "one"))
+              .select("id", "n", "root", "one.shingle", (F.col("size") - F.col("place")).cast("long").alias("rest"))
+              .where(f"100 * rest >= {min_percent} * n"))
+    smaller = f"{both} * rest >= {2 * min_percent} * n"  # holds for the smaller set of an alike pair
+    placed = (placed.withColumn("least", F.min(F.when(F.expr(smaller), F.col("n"))).over(every))
+              .where(f"{both} * rest >= {min_percent} * (n + least)")
+              .withColumn("low", F.min("root").over(every)).withColumn("high", F.max("root").over(every))
+              .where("low < high").select("shingle", "id", "n", "root", "rest"))
+    other = placed.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "rest")])
+    return (placed.where(smaller).join(other, "shingle")
+            .where("root <> other_root and (n < other_n or n = other_n and id < other_id)")
+            .where(f"100 * n >= {min_percent} * other_n and {both} * least(rest, other_rest) >= {min_percent} * (n + other_n)")
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
+
+
+def _left_pairs(members: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, min_percent: int,
+                shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Pairs (``a`` < ``b``) of sets that may be alike and share a bucket, but are in different groups so far."""
+    open_ = _grouped(members, roots).checkpoint()
+    # Bits are looked up once for each set, however many buckets it is in.
+    small = (open_.where(f"size <= {SMALL_BUCKET}").groupBy("id", "n", "root").agg(F.collect_list("bucket").alias("buckets"))
+             .join(classes.select("id", "bits"), "id").select("id", "n", "root", "bits", F.explode("buckets").alias("bucket")))
     other = small.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "root", "bits")])
     found = (small.join(other, "bucket").where("id < other_id and root <> other_root")
              .where(f"100 * least(n, other_n) >= {min_percent} * greatest(n, other_n)")
              .where(_may_be_alike("bits", "other_bits", min_percent))
              .select(F.col("id").alias("a"), F.col("other_id").alias("b")))
-    return found.union(_between_blocks(with_bits(f"size > {SMALL_BUCKET}"), min_percent)).distinct()
+    large = open_.where(f"size > {SMALL_BUCKET}").select("id", "root").distinct()
+    return found.union(_by_rare_shingles(large, docs, min_percent, shingle_words)).distinct()
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS,
@@ -210,7 +218,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_wor
     members = rows.join(shared.select("bucket", "least"), "bucket").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").groupBy("id").agg(F.max("text").alias("text"))
+        texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
         return (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
                 .join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
                 .where(alike("a_text", "b_text", min_percent, shingle_words)).select("a", "b"))
@@ -222,7 +230,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_wor
              .where(_may_be_alike("bits_a", "bits_b", min_percent)).select("a", "b").distinct().checkpoint())
     links = linked(first).checkpoint()
     roots = connected_components(links)
-    rest = _left_pairs(members.drop("least"), roots, classes, min_percent).join(first, ["a", "b"], "left_anti")
+    rest = _left_pairs(members.drop("least"), roots, classes, docs, min_percent, shingle_words).join(first, ["a", "b"], "left_anti")
     more = linked(rest).checkpoint()
     if not more.isEmpty():
         roots = connected_components(links.union(more))

@@ -39,8 +39,7 @@ def _texts(rng):
 
 
 def test_groups_match_all_pairs(docs_of, none_of, monkeypatch):
-    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)  # so that buckets of the shared passage are cut
-    monkeypatch.setattr(minhash, "BLOCK_SETS", 7)
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)  # so that those of the shared passage are large
     docs = docs_of(_texts(random.Random(3)))
     rows = minhash.near_duplicates(docs).collect()
     given = [(r.doc_id, r.text) for r in docs.collect()]
@@ -50,22 +49,36 @@ def test_groups_match_all_pairs(docs_of, none_of, monkeypatch):
     assert minhash.near_duplicates(none_of).count() == 0
 
 
+def _one_bucket(spark, texts):
+    """Documents, their classes and the members of a single bucket that holds all of them."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    sets = minhash.shingle_sets(lower_case(pa.array(texts)))
+    keys, bits = (rows.view(np.int64).tolist() for rows in minhash.signatures(sets))
+    classes = spark.createDataFrame([(i, len(s), keys[i], bits[i]) for i, s in enumerate(sets)],
+                                    "id long, n long, bands array<long>, bits array<long>")
+    return docs, classes, classes.selectExpr("id", "n", "7L as bucket")
+
+
 def test_large_buckets_lose_no_pair(spark, monkeypatch):
-    """Alike sets that share a single large bucket are found, whichever blocks they are in."""
+    """Alike sets that share a single large bucket are found, at the very limit of similarity too."""
     monkeypatch.setattr(minhash, "SMALL_BUCKET", 4)
-    monkeypatch.setattr(minhash, "BLOCK_SETS", 7)
-    rng = np.random.default_rng(2)
-    bits = rng.integers(-2**63, 2**63, (30, minhash.BIT_WORDS))
-    bands = rng.integers(-2**63, 2**63, (60, minhash.BANDS))
-    rows = [(i, 100 + i % 2, bands[i].tolist(), bits[i % 30].tolist()) for i in range(60)]
-    rows.append((60, 300, bands[0].tolist(), bits[0].tolist()))  # too large to be like any other
-    classes = spark.createDataFrame(rows, "id long, n long, bands array<long>, bits array<long>")
-    members = classes.selectExpr("id", "n", "7L as bucket")
+    texts = [" ".join(f"w{i}x{j}" for j in range(172)) for i in range(30)]  # 170 shingles
+    texts += [f"{t} " + " ".join(f"more{i}x{j}" for j in range(i + 1)) for i, t in enumerate(texts)]  # up to 200
+    texts.append(texts[0] + "".join(f" w{j}" for j in range(200)))  # too large to be like any other
+    docs, classes, members = _one_bucket(spark, texts)
     roots = spark.createDataFrame([(3, 3), (33, 3)], "node long, root long")  # linked already
-    pairs = minhash._left_pairs(members, roots, classes, 85).collect()
+    pairs = minhash._left_pairs(members, roots, classes, docs, 85).collect()
     assert sorted(map(tuple, pairs)) == [(i, i + 30) for i in range(30) if i != 3]
 
 
+def test_texts_around_a_passage_are_not_all_compared(spark):
+    """Sets that are nearly alike, 0.83, differ by shingles of their own; no pair of them is left to compare."""
+    passage = " ".join(f"common{i}" for i in range(300))
+    docs, classes, members = _one_bucket(spark, [passage + "".join(f" own{i}x{j}" for j in range(30)) for i in range(40)])
+    roots = spark.createDataFrame([], "node long, root long")
+    assert minhash._left_pairs(members, roots, classes, docs, 85).count() == 0
+
+
 def test_keys_follow_the_set_alone():
     """Order and repeats of shingles change nothing; sets in one call do not mix."""
     texts = lower_case(pa.array(["a b c d a b c d", "c d a b c d a b c", "x y z", "A b C d a b c d"]))
