@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.plans.pipeline import Layout, run_pipeline
+from starloom.plans.pipeline import Layout, run_complete_batches
 from starloom.schemas import ENTITIES
 from starloom.sources.csv import batch_scan
 from starloom.sources.fs import path_exists
@@ -60,21 +60,19 @@ def watch_and_run(spark: SparkSession, listing: DataFrame, bronze: dict[str, Dat
     The stream's state knows which entities of a batch have arrived, so a trigger reads new
     objects only.  Each run appends its quality report, tagged with the batch id, to a ``runs``
     table, which is also the ledger that keeps a replayed micro-batch from running a batch twice.
+    Batches that are ready together are cleaned together.  Runs keep to the settings of the caller's
+    session, not to those that Spark gives a stream.
     """
     runs_dir = f"{root}/watch/runs"
 
     def on_batch(df: DataFrame, epoch_id: int) -> None:
-        s = df.sparkSession
         ready = sorted(r["batch_id"] for r in df.collect())  # one row per batch
         done = set()
-        if path_exists(s, runs_dir):
-            done = {r[0] for r in s.read.schema(RUN_SCHEMA).parquet(runs_dir)
+        if path_exists(spark, runs_dir):
+            done = {r[0] for r in spark.read.schema(RUN_SCHEMA).parquet(runs_dir)
                     .select("batch_id").distinct().collect()}
-        for b in ready:
-            if b in done:
-                continue
-            layout = Layout(f"{root}/pipeline")
-            report = run_pipeline(s, bronze, None, layout, b)
+        todo = [b for b in ready if b not in done]
+        for b, report in run_complete_batches(spark, bronze, Layout(f"{root}/pipeline"), todo):
             (report.select(F.lit(b).alias("batch_id"), *report.columns)
              .write.mode("append").parquet(runs_dir))
             log.info("ran batch %s", b)

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starloom.plans import pipeline
 from starloom.plans.silver import clean
-from starloom.schemas import BRONZE_BATCH_SCHEMAS, SILVER_SCHEMAS
+from starloom.schemas import BRONZE_BATCH_SCHEMAS, ENTITIES, SILVER_SCHEMAS
 from starloom.sources.csv import land_batches
 from starloom.streaming import batch_runs, ingest
 
@@ -88,3 +89,22 @@ def test_watch_landing_runs_each_complete_batch_once(spark, odd, tmp_path):
     batch_runs.watch_landing(spark, landing, root, f"{root}/ck").awaitTermination()
     runs = batch_runs.read_runs(spark, root)
     assert {r["batch_id"]: r["count"] for r in runs.groupBy("batch_id").count().collect()} == {first: 16, second: 16}
+
+
+def test_batches_ready_together_are_cleaned_in_one_scan(spark, odd, monkeypatch, tmp_path):
+    """Each has its own report all the same, equal to that of a run of its own."""
+    from starloom.sources.tables import read_bronze
+
+    bronze = {e: read_bronze(spark, odd, e) for e in ENTITIES}
+    batches, landed = ["2024-02-01_06-00", "2024-03-15_06-00"], str(tmp_path / "listing")
+    files = [(f"raw/{e}/batch_id={b}/{e}_000_000.csv", 1, dt.datetime(2024, 4, 1)) for e in ENTITIES for b in batches]
+    spark.createDataFrame(files, batch_runs.LISTING_SCHEMA).write.parquet(landed)
+    want = {(b, *r) for b in batches
+            for r in pipeline.run_pipeline(spark, bronze, None, pipeline.Layout(str(tmp_path / "alone")), b).collect()}
+    cleaned = []
+    monkeypatch.setattr(pipeline, "clean", lambda rows, entity, *more: cleaned.append(entity) or clean(rows, entity, *more))
+    stream = spark.readStream.schema(batch_runs.LISTING_SCHEMA).parquet(landed)
+    batch_runs.watch_and_run(spark, stream, bronze, str(tmp_path / "root"), str(tmp_path / "ck")).awaitTermination()
+    runs = batch_runs.read_runs(spark, str(tmp_path / "root")).collect()
+    assert sorted(cleaned) == sorted(ENTITIES)
+    assert len(runs) == len(want) == 32 and set(map(tuple, runs)) == want
